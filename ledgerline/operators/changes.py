@@ -197,8 +197,8 @@ def version_history(changes: DataFrame, key: str, image_columns: Sequence[str])
             .select(key, "version", *image_columns,
                     F.col("_ts").alias("valid_from"),
                     F.col("_next_ts").alias("valid_to"),
-                    ((F.col("_next_op") == OP_DELETE) & (F.col("_seq") == F.col("_last")))
-                    .alias("is_deleted"),
+                    F.coalesce((F.col("_next_op") == OP_DELETE) & (F.col("_seq") == F.col("_last")),
+                               F.lit(False)).alias("is_deleted"),
                     F.col("_next_ts").isNull().alias("is_current")))
 
 
@@ -342,3 +342,165 @@ def change_counts(changes: DataFrame, key: str) -> DataFrame:
     return d.agg(F.count_if(F.col("_op") == OP_INSERT).alias("created"),
                  F.count_if(F.col("_op") == OP_UPDATE_AFTER).alias("updated"),
                  F.count_if(F.col("_op") == OP_DELETE).alias("deleted"))
+
+
+# DuckDB statements that state the same results, used as test oracles. Each
+# is built from the table's column list.
+_HEADER_COLS = ("sales_order_id, revision_number, order_date, due_date, ship_date, status, "
+                "online_order_flag, purchase_order_number, account_number, customer_id, "
+                "ship_to_address_id, bill_to_address_id, ship_method, credit_card_approval_code, "
+                "sub_total, tax_amt, freight, comment, modified_date")
+_BUYER_COLS = ("customer_id, name_style, title, first_name, middle_name, last_name, company_name, "
+               "sales_person, email_address, phone, password_hash, password_salt, modified_date")
+_OP_RANK_SQL = ("CASE _op WHEN 'update_before' THEN 0 WHEN 'insert' THEN 1 "
+                "WHEN 'update_after' THEN 2 WHEN 'delete' THEN 3 ELSE -1 END")
+
+
+def _latest_sql(feed: str, key: str, where: str = "TRUE") -> str:
+    return f"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key}
+                                 ORDER BY _seq DESC, {_OP_RANK_SQL} DESC, _ts DESC NULLS LAST) AS rn
+    FROM {feed}
+    WHERE _op IN ('insert', 'update_after', 'delete') AND {key} IS NOT NULL AND _seq IS NOT NULL
+      AND {where}) WHERE rn = 1"""
+
+
+def _apply_sql(target: str, feed: str, key: str, cols: str) -> str:
+    return f"""
+WITH latest AS ({_latest_sql(feed, key)})
+SELECT {cols} FROM {target} t
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.{key} = t.{key})
+UNION ALL
+SELECT {cols} FROM latest WHERE _op <> 'delete'
+"""
+
+
+APPLY_ORDER_CHANGES_SQL = _apply_sql("order_headers_earlier", "order_changes", "sales_order_id",
+                                     _HEADER_COLS)
+APPLY_BUYER_CHANGES_SQL = _apply_sql("buyers", "buyer_changes", "customer_id", _BUYER_COLS)
+
+ORDER_STATE_AS_OF_SQL = f"""
+WITH latest AS ({_latest_sql("order_changes", "sales_order_id",
+                             "_ts <= TIMESTAMPTZ '2024-12-05 00:00:00+00'")})
+SELECT {_HEADER_COLS} FROM latest WHERE _op <> 'delete'
+"""
+
+_NULL_SAFE_SAME = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _HEADER_COLS.split(", "))
+_NET_IMAGE = ", ".join(f"CASE WHEN b.sales_order_id IS NULL THEN a.{c} ELSE b.{c} END AS {c}"
+                       for c in _HEADER_COLS.split(", "))
+
+NET_ORDER_CHANGES_SQL = f"""
+WITH s1 AS ({_latest_sql("order_changes", "sales_order_id",
+                         "_ts <= TIMESTAMPTZ '2024-12-05 00:00:00+00'")}),
+s2 AS ({_latest_sql("order_changes", "sales_order_id",
+                    "_ts <= TIMESTAMPTZ '2024-12-31 18:00:00+00'")}),
+a AS (SELECT * FROM s1 WHERE _op <> 'delete'),
+b AS (SELECT * FROM s2 WHERE _op <> 'delete'),
+j AS (
+  SELECT {_NET_IMAGE},
+         CASE WHEN a.sales_order_id IS NULL THEN 'insert'
+              WHEN b.sales_order_id IS NULL THEN 'delete'
+              WHEN NOT ({_NULL_SAFE_SAME}) THEN 'update_after' END AS _op
+  FROM a FULL OUTER JOIN b ON a.sales_order_id = b.sales_order_id)
+SELECT * FROM j WHERE _op IS NOT NULL
+"""
+
+DAILY_ORDER_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT ON (sales_order_id, _seq, _op) * FROM order_changes
+           WHERE sales_order_id IS NOT NULL),
+o AS (
+  SELECT sales_order_id,
+         min(_ts) FILTER (WHERE _op = 'insert') AS created,
+         bool_or(_op = 'update_after' AND status = 5) AS shipped,
+         bool_or(_op = 'delete') AS deleted
+  FROM d GROUP BY sales_order_id)
+SELECT CAST(timezone('UTC', created) AS DATE) AS order_day, count(*) AS created,
+       count(*) FILTER (WHERE coalesce(shipped, false) AND NOT deleted) AS shipped,
+       count(*) FILTER (WHERE deleted) AS cancelled,
+       count(*) - count(*) FILTER (WHERE coalesce(shipped, false) AND NOT deleted)
+                - count(*) FILTER (WHERE deleted) AS still_open
+FROM o WHERE created IS NOT NULL GROUP BY 1
+"""
+
+QUARANTINE_BAD_CHANGES_SQL = """
+WITH b AS (
+  SELECT *, CASE WHEN sales_order_id IS NULL THEN 'null_key' WHEN _seq IS NULL THEN 'null_seq'
+                 WHEN _ts IS NULL THEN 'null_ts'
+                 WHEN _op IS NULL OR _op NOT IN ('insert', 'update_before', 'update_after', 'delete')
+                 THEN 'bad_op' END AS basic
+  FROM order_changes),
+img AS (
+  SELECT sales_order_id, _seq, bool_or(_op = 'update_before') AS has_before,
+         bool_or(_op = 'update_after') AS has_after
+  FROM b WHERE basic IS NULL AND _op IN ('update_before', 'update_after') GROUP BY 1, 2)
+SELECT b.* EXCLUDE (basic),
+       coalesce(basic, CASE WHEN (b._op = 'update_before' AND NOT i.has_after)
+                              OR (b._op = 'update_after' AND NOT i.has_before)
+                            THEN 'unpaired_update' END) AS reject_reason
+FROM b LEFT JOIN img i ON b.sales_order_id = i.sales_order_id AND b._seq = i._seq
+WHERE coalesce(basic, CASE WHEN (b._op = 'update_before' AND NOT i.has_after)
+                             OR (b._op = 'update_after' AND NOT i.has_before)
+                           THEN 'unpaired_update' END) IS NOT NULL
+"""
+
+CYCLE_RECEIPTS_SQL = """
+WITH o AS (SELECT DISTINCT ON (sales_order_id, _seq, _op) *,
+                  time_bucket(INTERVAL 5 MINUTE, timezone('UTC', _ts)) AS w FROM order_changes),
+b AS (SELECT DISTINCT ON (customer_id, _seq, _op) *,
+             time_bucket(INTERVAL 5 MINUTE, timezone('UTC', _ts)) AS w FROM buyer_changes),
+bef AS (SELECT sales_order_id, _seq, bool_or(coalesce(status = 5, false)) AS was_shipped
+        FROM o WHERE _op = 'update_before' GROUP BY 1, 2),
+f AS (
+  SELECT w, 'orders_created' AS k, sales_order_id AS id FROM o WHERE _op = 'insert'
+  UNION ALL SELECT o.w, 'orders_shipped', o.sales_order_id FROM o
+    LEFT JOIN bef ON bef.sales_order_id = o.sales_order_id AND bef._seq = o._seq
+    WHERE o._op = 'update_after' AND o.status = 5 AND NOT coalesce(bef.was_shipped, false)
+  UNION ALL SELECT w, 'orders_cancelled', sales_order_id FROM o WHERE _op = 'delete'
+  UNION ALL SELECT w, 'customers_created', customer_id FROM b WHERE _op = 'insert'
+  UNION ALL SELECT w, 'customers_updated', customer_id FROM b WHERE _op = 'update_after'
+  UNION ALL SELECT w, 'any', NULL FROM o
+  UNION ALL SELECT w, 'any', NULL FROM b)
+SELECT w AS window_start, w + INTERVAL 5 MINUTE AS window_end,
+       count(DISTINCT id) FILTER (WHERE k = 'orders_created') AS orders_created,
+       count(DISTINCT id) FILTER (WHERE k = 'orders_shipped') AS orders_shipped,
+       count(DISTINCT id) FILTER (WHERE k = 'orders_cancelled') AS orders_cancelled,
+       count(DISTINCT id) FILTER (WHERE k = 'customers_created') AS customers_created,
+       count(DISTINCT id) FILTER (WHERE k = 'customers_updated') AS customers_updated
+FROM f WHERE w IS NOT NULL GROUP BY w
+"""
+
+ORDER_VERSION_HISTORY_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (sales_order_id, _seq, _op) * FROM order_changes
+           WHERE _op IN ('insert', 'update_after', 'delete') AND sales_order_id IS NOT NULL),
+s AS (
+  SELECT *, lead(_ts) OVER w AS next_ts, lead(_op) OVER w AS next_op,
+         CAST(sum(CASE WHEN _op <> 'delete' THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED
+              PRECEDING AND CURRENT ROW) AS INTEGER) AS version,
+         max(CASE WHEN _op <> 'delete' THEN _seq END) OVER (PARTITION BY sales_order_id) AS last_seq
+  FROM e WINDOW w AS (PARTITION BY sales_order_id ORDER BY _seq ASC NULLS FIRST, {_OP_RANK_SQL}))
+SELECT sales_order_id, version, status, revision_number, ship_date, sub_total, modified_date,
+       _ts AS valid_from, next_ts AS valid_to,
+       coalesce(next_op = 'delete' AND _seq = last_seq, false) AS is_deleted,
+       next_ts IS NULL AS is_current
+FROM s WHERE _op <> 'delete'
+"""
+
+BUYER_SCD2_HISTORY_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (customer_id, _seq, _op) * FROM buyer_changes
+           WHERE customer_id IS NOT NULL),
+f AS (SELECT *, row_number() OVER (PARTITION BY customer_id
+                                   ORDER BY _seq ASC NULLS FIRST, {_OP_RANK_SQL}) = 1 AS first_row
+      FROM e),
+k AS (SELECT * FROM f WHERE _op IN ('insert', 'update_after', 'delete')
+                         OR (_op = 'update_before' AND first_row)),
+s AS (
+  SELECT *, lead(_ts) OVER w AS next_ts,
+         CAST(sum(CASE WHEN _op <> 'delete' THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED
+              PRECEDING AND CURRENT ROW) AS INTEGER) AS version
+  FROM k WINDOW w AS (PARTITION BY customer_id ORDER BY _seq ASC NULLS FIRST, {_OP_RANK_SQL}))
+SELECT {_BUYER_COLS}, version,
+       CASE WHEN _op = 'update_before' THEN NULL ELSE _ts END AS valid_from,
+       next_ts AS valid_to, next_ts IS NULL AS is_current
+FROM s WHERE _op <> 'delete'
+"""

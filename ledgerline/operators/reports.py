@@ -226,12 +226,13 @@ FROM h LEFT JOIN l ON h.order_day = l.order_day GROUP BY h.order_day
 """
 
 BUYER_ORDER_SUMMARY_SQL = """
-SELECT b.customer_id, count(h.customer_id) AS orders,
-       count(*) FILTER (WHERE h.status = 1) AS pending,
-       min(h.order_date) AS first_order, max(h.order_date) AS last_order,
-       CAST(coalesce(sum(h.sub_total), 0) AS DECIMAL(38,4)) AS sub_total
-FROM buyers b LEFT JOIN order_headers h ON b.customer_id = h.customer_id
-GROUP BY b.customer_id, b.rowid
+WITH h AS (
+  SELECT customer_id, count(*) AS n, count(*) FILTER (WHERE status = 1) AS p,
+         min(order_date) AS f, max(order_date) AS l, sum(sub_total) AS s
+  FROM order_headers WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT b.customer_id, coalesce(h.n, 0) AS orders, coalesce(h.p, 0) AS pending,
+       h.f AS first_order, h.l AS last_order, CAST(coalesce(h.s, 0) AS DECIMAL(38,4)) AS sub_total
+FROM buyers b LEFT JOIN h ON b.customer_id = h.customer_id
 """
 
 FULFILMENT_DELAY_BY_METHOD_SQL = """
