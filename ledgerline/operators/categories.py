@@ -1,69 +1,89 @@
 """The self-referencing product category tree: paths, roots and tree totals.
 
-Paths are found by pointer jumping: each round joins every unresolved
+Chains are walked by pointer jumping: each round joins every unresolved
 category with the state of the ancestor it currently points at, so the
 distance covered doubles per round and a chain of depth d resolves in about
 log2(d) joins, each a join of the category table with itself. A chain that
-reaches a missing id is broken at once; one still unresolved after enough
-rounds to cover every category is in or behind a cycle. The driver only
-loops over rounds; all rows stay in Spark, and lineage is cut with
-``checkpoint()`` every few rounds.
+reaches a missing id is broken at once, and one whose walked ids repeat an
+id is in or behind a cycle. The walk keeps the ids and names met on the
+way, which give both the name paths and the ancestor pairs used to roll
+revenue up the tree. The driver only loops over segments of rounds; all
+rows stay in Spark. A round reads the previous state twice, so the plan
+doubles per round; when a segment leaves a chain open, the state is written
+to the shared scratch folder and read back, which cuts the plan.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import MONEY_SUM, line_amount
-from ledgerline.sources.sinks import checkpointed
+from ledgerline.sources.sinks import materialized, run_folder
 
-_CHECKPOINT_EVERY = 4
 PATH_SEPARATOR = " > "
+# Rounds per segment: a segment covers chains of up to 2**_SEGMENT steps.
+_SEGMENT = 3
+
+
+def _step(state: DataFrame) -> DataFrame:
+    """One pointer-jumping round: every active category adopts its ancestor's state."""
+    anc = state.select(*[F.col(c).alias(f"a_{c}") for c in state.columns])
+    joined = state.join(anc, state["ptr"] == anc["a_id"], "left")
+    active = F.col("ptr").isNotNull() & ~F.col("broken")
+    found = active & F.col("a_id").isNotNull()
+    missing = active & F.col("a_id").isNull()
+    ids = F.when(found, F.concat("a_ids", "ids")).otherwise(F.col("ids"))
+    return joined.select(
+        "id",
+        F.when(found, F.col("a_ptr")).when(missing, F.lit(None)).otherwise(F.col("ptr")).alias("ptr"),
+        ids.alias("ids"),
+        F.when(found, F.concat("a_names", "names")).otherwise(F.col("names")).alias("names"),
+        F.when(found, F.col("steps") + F.col("a_steps")).otherwise(F.col("steps")).alias("steps"),
+        F.when(found, F.col("a_root")).otherwise(F.col("root")).alias("root"),
+        # A chain that meets a category twice runs into a cycle.
+        (F.col("broken") | missing | (found & F.col("a_broken"))
+         | (F.size(F.array_distinct(ids)) < F.size(ids))).alias("broken"),
+    )
 
 
-def category_paths(categories: DataFrame) -> DataFrame:
-    """Per category: root_category_id, depth, name path from the root, is_broken."""
-    cats = categories.select(
+def _walk(categories: DataFrame) -> DataFrame:
+    """Pointer-jumping state per category once every chain has ended.
+
+    Columns: id, ids and names (the chain from the furthest ancestor reached
+    down to the category), steps, root (set once a root is reached) and
+    broken (a missing id or a cycle stopped the walk). Rounds run lazily in
+    segments of :data:`_SEGMENT`; one small job checks whether any chain is
+    still open, and only then is the state written out and walked further.
+    """
+    state = categories.select(
         F.col("product_category_id").alias("id"),
         F.col("parent_product_category_id").alias("parent"),
         F.trim(F.col("name")).alias("name"),
-    ).where(F.col("id").isNotNull()).dropDuplicates(["id"])
-    n = cats.count()
-    rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
-    # State per category: the ancestor it points at (null when resolved), the
-    # names from just below that ancestor down to the category, steps taken,
-    # and once resolved the root; broken marks a missing id or a cycle.
-    state = cats.select(
+    ).where(F.col("id").isNotNull()).dropDuplicates(["id"]).select(
         "id",
         F.col("parent").alias("ptr"),
+        F.array("id").alias("ids"),
         F.array("name").alias("names"),
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("steps"),
         F.when(F.col("parent").isNull(), F.col("id")).alias("root"),
         F.lit(False).alias("broken"),
     )
-    for i in range(rounds):
-        anc = state.select(
-            F.col("id").alias("a_id"), F.col("ptr").alias("a_ptr"), F.col("names").alias("a_names"),
-            F.col("steps").alias("a_steps"), F.col("root").alias("a_root"),
-            F.col("broken").alias("a_broken"))
-        joined = state.join(anc, state["ptr"] == anc["a_id"], "left")
-        active = F.col("ptr").isNotNull() & ~F.col("broken")
-        missing = active & F.col("a_id").isNull()
-        state = joined.select(
-            "id",
-            F.when(active & ~missing, F.col("a_ptr")).otherwise(
-                F.when(active, F.lit(None)).otherwise(F.col("ptr"))).alias("ptr"),
-            F.when(active & ~missing, F.concat("a_names", "names")).otherwise(F.col("names")).alias("names"),
-            F.when(active & ~missing, F.col("steps") + F.col("a_steps")).otherwise(F.col("steps")).alias("steps"),
-            F.when(active & ~missing, F.col("a_root")).otherwise(F.col("root")).alias("root"),
-            (F.col("broken") | missing | (active & F.coalesce(F.col("a_broken"), F.lit(False))))
-            .alias("broken"),
-        )
-        if (i + 1) % _CHECKPOINT_EVERY == 0:
-            state = checkpointed(state)
+    scratch = None
+    segment = 0
+    while True:
+        for _ in range(_SEGMENT):
+            state = _step(state)
+        if state.where(F.col("ptr").isNotNull() & ~F.col("broken")).isEmpty():
+            return state
+        scratch = scratch or run_folder(categories.sparkSession, "category_walk")
+        state = materialized(state, f"{scratch}/segment={segment}")
+        segment += 1
+
+
+def category_paths(categories: DataFrame) -> DataFrame:
+    """Per category: root_category_id, depth, name path from the root, is_broken."""
+    state = _walk(categories)
     unresolved = F.col("broken") | F.col("root").isNull()
     return state.select(
         F.col("id").alias("product_category_id"),
@@ -75,32 +95,15 @@ def category_paths(categories: DataFrame) -> DataFrame:
 
 
 def category_ancestors(categories: DataFrame) -> DataFrame:
-    """Pairs (product_category_id, ancestor_id) including each category itself.
+    """Pairs (product_category_id, ancestor_id), each category included as its own ancestor.
 
-    Breadth-first: each round follows one more parent link from the current
-    frontier; a missing parent or a revisit (cycle) ends the chain. Rounds
-    equal the longest chain, and each round only touches the frontier.
+    The ancestors are the distinct ids on the category's walked chain; a
+    missing parent or a cycle ends the chain, and a cycle's members are
+    each reached once.
     """
-    cats = categories.select(
-        F.col("product_category_id").alias("id"),
-        F.col("parent_product_category_id").alias("parent"),
-    ).where(F.col("id").isNotNull()).dropDuplicates(["id"])
-    parents = cats.where(F.col("parent").isNotNull())
-    known = cats.select(F.col("id").alias("parent"))
-    parents = parents.join(known, "parent", "left_semi").select(
-        F.col("id").alias("cur"), F.col("parent").alias("next"))
-    closure = cats.select(F.col("id").alias("product_category_id"), F.col("id").alias("ancestor_id"))
-    frontier = closure
-    for i in range(cats.count()):
-        step = (frontier.join(parents, frontier["ancestor_id"] == parents["cur"])
-                .select("product_category_id", F.col("next").alias("ancestor_id")))
-        step = step.join(closure, ["product_category_id", "ancestor_id"], "left_anti").distinct()
-        step = checkpointed(step)
-        if step.isEmpty():
-            break
-        closure = checkpointed(closure.unionByName(step))
-        frontier = step
-    return closure
+    return _walk(categories).select(
+        F.col("id").alias("product_category_id"),
+        F.explode(F.array_distinct("ids")).alias("ancestor_id"))
 
 
 def revenue_by_category_tree(lines: DataFrame, products: DataFrame,

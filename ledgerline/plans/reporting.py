@@ -85,8 +85,16 @@ def order_line_fact(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_order_line_fact(fact: DataFrame, path: str) -> str:
-    """Write the fact partitioned by order_day, replacing only the days being rebuilt."""
-    return overwrite_partitions(fact, path, ["order_day"])
+    """Write the fact partitioned by order_day, replacing only the days being rebuilt.
+
+    Rows are range-partitioned by (order_day, sales_order_id) first, so each
+    task writes a contiguous run of days: a large day is split over several
+    tasks and small days share one, giving few files per day and balanced
+    tasks instead of one file per task per day.
+    """
+    parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = fact.repartitionByRange(parts, "order_day", "sales_order_id")
+    return overwrite_partitions(laid_out, path, ["order_day"])
 
 
 def build_order_line_fact(spark: SparkSession, tables: str) -> DataFrame:

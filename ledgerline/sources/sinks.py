@@ -116,5 +116,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialized(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` once and read it back: one job, lineage cut.
+
+    Cheaper than ``checkpoint()`` for iterative jobs, which computes the
+    data once to count it and again to save it.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def one_row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
