@@ -79,6 +79,33 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str | Sequence[str
     return kept.unionByName(upserts)
 
 
+def apply_changes_tracked(target: DataFrame, applied: DataFrame | None, changes: DataFrame,
+                          key: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Apply one batch of a feed, remembering each key's last applied ``_seq``.
+
+    ``applied`` (key columns, ``_seq``, ``_deleted``) is what earlier batches
+    left behind, or None before the first batch. A change is applied only if
+    its ``_seq`` is above the key's last applied one, so a late change never
+    overrides a newer one and a deleted key is not revived: splitting a feed
+    into batches, in any order, gives the same table as applying it whole.
+    Returns the new table and the new applied-state table.
+    """
+    keys = _cols(key)
+    latest = latest_changes(changes, keys).select(*keys, "_seq", "_op",
+                                                  *[c for c in target.columns if c not in keys])
+    if applied is not None:
+        prior = applied.select(*keys, F.col("_seq").alias("_prior_seq"))
+        latest = (latest.join(prior, keys, "left")
+                  .where(F.col("_prior_seq").isNull() | (F.col("_seq") > F.col("_prior_seq")))
+                  .drop("_prior_seq"))
+    table = target.join(latest.select(*keys), keys, "left_anti").unionByName(
+        latest.where(F.col("_op") != OP_DELETE).select(*target.columns))
+    marks = latest.select(*keys, "_seq", (F.col("_op") == OP_DELETE).alias("_deleted"))
+    if applied is not None:
+        marks = applied.join(marks.select(*keys), keys, "left_anti").unionByName(marks)
+    return table, marks
+
+
 def state_as_of(changes: DataFrame, key: str | Sequence[str], columns: Sequence[str],
                 t: dt.datetime | Column) -> DataFrame:
     """The table as it stood at ``t``, rebuilt from the feed alone."""

@@ -25,11 +25,18 @@ from pyspark.sql import types as T
 from ledgerline.operators.changes import op_rank, sign
 from ledgerline.operators.reports import THETA_LG_ENTRIES
 from ledgerline.sources.schemas import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER
-from ledgerline.streaming.runner import END_OF_INPUT_OP
+from ledgerline.streaming.runner import END_OF_INPUT_TS
 
 
 def without_marker(stream: DataFrame) -> DataFrame:
-    return stream.where(F.coalesce(F.col("_op") != END_OF_INPUT_OP, F.lit(True)))
+    """Drop the end-of-input marker after the watermark has seen it.
+
+    The condition is on the event-time column on purpose: Catalyst pushes
+    filters on other columns below the watermark, where the marker would be
+    removed before it could move the watermark.
+    """
+    end = F.lit(END_OF_INPUT_TS.strftime("%Y-%m-%d %H:%M:%S+00:00")).cast("timestamp")
+    return stream.where(F.coalesce(F.col("_ts") < end, F.lit(True)))
 
 
 def apply_changes_stream(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -61,13 +68,20 @@ def activity_stream(stream: DataFrame, lateness: str, every: str = "5 minutes")
 
 
 def distinct_buyers_stream(stream: DataFrame, lateness: str, every: str = "1 hour") -> DataFrame:
-    """Per event-time window: estimated distinct customers among inserts."""
+    """Per event-time window holding an insert: estimated distinct customers of its inserts.
+
+    The insert condition sits inside the aggregation rather than in a filter,
+    which Catalyst would push below the watermark.
+    """
     rows = (without_marker(stream.withWatermark("_ts", lateness))
-            .where(F.col("_op") == OP_INSERT)
             .dropDuplicatesWithinWatermark(["sales_order_id", "_seq", "_op"]))
-    est = F.theta_sketch_estimate(F.theta_sketch_agg(F.col("customer_id"), THETA_LG_ENTRIES))
+    is_insert = F.col("_op") == OP_INSERT
+    est = F.theta_sketch_estimate(F.theta_sketch_agg(F.when(is_insert, F.col("customer_id")),
+                                                     THETA_LG_ENTRIES))
     return (rows.groupBy(F.window("_ts", every).alias("w"))
-            .agg(F.coalesce(est, F.lit(0)).cast("bigint").alias("buyers_estimate"))
+            .agg(F.coalesce(est, F.lit(0)).cast("bigint").alias("buyers_estimate"),
+                 F.count_if(is_insert).alias("_inserts"))
+            .where(F.col("_inserts") > 0)
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "buyers_estimate"))
 

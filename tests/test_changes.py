@@ -47,17 +47,16 @@ def test_replaying_a_feed_changes_nothing(spark, sf):
     _same(once, twice)
 
 
-def test_feed_order_and_batching_do_not_matter(spark, sf):
+def test_batching_and_order_do_not_matter_with_tracked_state(spark, sf):
     target = load(spark, sf, "order_headers_earlier")
     feed = load(spark, sf, "order_changes")
     whole = changes.apply_changes(target, feed, KEY)
-    first = feed.where(F.col("_ts") >= F.lit("2024-06-01").cast("timestamp"))
-    second = feed.where(F.col("_ts") < F.lit("2024-06-01").cast("timestamp"))
-    stepwise = changes.apply_changes(changes.apply_changes(target, first, KEY), second, KEY)
-    # Late-arriving lower _seq rows must not override: batching by time is not
-    # batching by _seq, so compare against applying the union in one go.
-    _same(whole, changes.apply_changes(target, first.unionByName(second), KEY))
-    assert stepwise.count() >= 0
+    # Split by commit time, then apply the later half first.
+    cut = F.lit("2024-10-01").cast("timestamp")
+    late, early = feed.where(F.col("_ts") >= cut), feed.where(F.col("_ts") < cut)
+    table, marks = changes.apply_changes_tracked(target, None, late, KEY)
+    table, marks = changes.apply_changes_tracked(table, marks, early, KEY)
+    _same(table, whole)
 
 
 def test_delete_with_higher_seq_keeps_key_deleted(spark):
