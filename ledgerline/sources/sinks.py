@@ -47,11 +47,19 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/ledgerline/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _local_form(path: str) -> str:
+    """``file:///a/b``, ``file:/a/b`` and ``/a/b`` all become ``/a/b``."""
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+    return path.rstrip("/")
+
+
 def _same_location(path: str, files: Sequence[str]) -> bool:
-    p = path.rstrip("/")
-    p = p[len("file:"):] if p.startswith("file:") else p
+    p = _local_form(path)
     for f in files:
-        f = f[len("file:"):] if f.startswith("file:") else f
+        f = _local_form(f)
         if f == p or f.startswith(p + "/"):
             return True
     return False
