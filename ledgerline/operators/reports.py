@@ -27,21 +27,26 @@ QUANTILE_ACCURACY = 10_000
 
 def database_status(buyers: DataFrame, addresses: DataFrame, headers: DataFrame,
                     lines: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One row of table counts; each table is scanned once with a partial count."""
-    c = buyers.agg(F.count(F.lit(1)).alias("total_customers"))
-    a = addresses.agg(F.count(F.lit(1)).alias("total_addresses"))
-    h = headers.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_if(F.col("status") == PENDING).alias("pending_orders"),
-        F.count_if(F.col("status") == SHIPPED).alias("shipped_orders"),
-    )
-    n = lines.agg(F.count(F.lit(1)).alias("total_order_lines"))
-    return (c.crossJoin(a).crossJoin(h).crossJoin(n)
-            .select("total_customers", "total_addresses", "total_orders",
-                    F.coalesce("pending_orders", F.lit(0)).cast("bigint").alias("pending_orders"),
-                    F.coalesce("shipped_orders", F.lit(0)).cast("bigint").alias("shipped_orders"),
-                    "total_order_lines",
-                    ntz(as_of).alias("status_time")))
+    """One row of table counts; each table is scanned once with a partial count.
+
+    Each table yields one row of counts (zeros in the other tables' columns);
+    the rows are summed, so empty inputs give 0 and no join is needed.
+    """
+    names = ["total_customers", "total_addresses", "total_orders", "pending_orders",
+             "shipped_orders", "total_order_lines"]
+
+    def counts(df: DataFrame, **cols) -> DataFrame:
+        return df.agg(*[cols.get(n, F.lit(0)).cast("bigint").alias(n) for n in names])
+
+    every = F.count(F.lit(1))
+    parts = (counts(buyers, total_customers=every)
+             .unionByName(counts(addresses, total_addresses=every))
+             .unionByName(counts(headers, total_orders=every,
+                                 pending_orders=F.count_if(F.col("status") == PENDING),
+                                 shipped_orders=F.count_if(F.col("status") == SHIPPED)))
+             .unionByName(counts(lines, total_order_lines=every)))
+    return parts.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names],
+                     ntz(as_of).alias("status_time"))
 
 
 def _sum_money(col: str) -> F.Column:

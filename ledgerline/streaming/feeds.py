@@ -86,10 +86,14 @@ def distinct_buyers_stream(stream: DataFrame, lateness: str, every: str = "1 hou
                     "buyers_estimate"))
 
 
-def status_totals_stream(stream: DataFrame, lateness: str) -> DataFrame:
-    """Signed sums: orders (inserts and deletes), pending (status 1), shipped (status 5)."""
-    rows = (stream.withWatermark("_ts", lateness)
-            .dropDuplicatesWithinWatermark(["sales_order_id", "_seq", "_op"]))
+def status_totals_stream(stream: DataFrame) -> DataFrame:
+    """Signed sums: orders (inserts and deletes), pending (status 1), shipped (status 5).
+
+    Copies are dropped against every identity seen so far (kept in the state
+    store without expiry), so the totals do not depend on how late a copy
+    arrives or how the feed is batched.
+    """
+    rows = dedupe_stream(stream, ["sales_order_id", "_seq", "_op"])
     s = sign()
     return rows.agg(
         F.coalesce(F.sum(F.when(F.col("_op").isin(OP_INSERT, OP_DELETE), s).otherwise(0)), F.lit(0))

@@ -72,25 +72,24 @@ def hourly_distinct_buyers(spark: SparkSession, feed_path: str, work: str,
 
 
 def status_totals(spark: SparkSession, feed_path: str, work: str, base_total: int = 0,
-                  base_pending: int = 0, base_shipped: int = 0, lateness: str = "2 days",
+                  base_pending: int = 0, base_shipped: int = 0,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The running totals after everything read so far, plus the base counts."""
     prefer_rocksdb_state(spark)
     feed = feed_stream(spark, feed_path, ORDER_CHANGES, max_files_per_trigger)
-    totals = status_totals_stream(feed, lateness)
+    totals = status_totals_stream(feed)
     out = BatchTable(f"{work}/totals", _schema_of(totals))
     drain(totals, f"{work}/checkpoint", out.write, output_mode="complete")
     snapshots = out.read(spark)
     last = snapshots.agg(F.max("batch_id").alias("batch_id"))
     current = snapshots.join(last, "batch_id")
-    zero = spark.range(1).select(F.lit(0).cast("bigint").alias("_z"))
-    return (zero.join(current, how="left")
-            .select((F.lit(base_total) + F.coalesce("total_orders", F.lit(0))).cast("bigint")
-                    .alias("total_orders"),
-                    (F.lit(base_pending) + F.coalesce("pending_orders", F.lit(0))).cast("bigint")
-                    .alias("pending_orders"),
-                    (F.lit(base_shipped) + F.coalesce("shipped_orders", F.lit(0))).cast("bigint")
-                    .alias("shipped_orders")))
+    return current.agg(
+        (F.lit(base_total) + F.coalesce(F.sum("total_orders"), F.lit(0))).cast("bigint")
+        .alias("total_orders"),
+        (F.lit(base_pending) + F.coalesce(F.sum("pending_orders"), F.lit(0))).cast("bigint")
+        .alias("pending_orders"),
+        (F.lit(base_shipped) + F.coalesce(F.sum("shipped_orders"), F.lit(0))).cast("bigint")
+        .alias("shipped_orders"))
 
 
 def dedupe_feed(spark: SparkSession, feed_path: str, work: str,
