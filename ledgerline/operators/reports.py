@@ -186,7 +186,9 @@ def order_line_fact(lines: DataFrame, headers: DataFrame, products: DataFrame,
     Headers meet their ship-to address first (one row per order; a hot
     address such as a house account is a skewed key that adaptive execution
     splits), then lines meet headers on the order key, which is spread
-    evenly. The catalogue and category roots are fixed-size dimensions.
+    evenly. The catalogue and category roots are small dimensions; Spark
+    broadcasts them when their measured size is under the broadcast
+    threshold and shuffles them otherwise.
     """
     head = headers.select("sales_order_id", F.to_date("order_date").alias("order_day"),
                           "customer_id", "status", "ship_to_address_id")
@@ -198,8 +200,8 @@ def order_line_fact(lines: DataFrame, headers: DataFrame, products: DataFrame,
              .dropDuplicates(["product_id"]))
     roots = category_roots.select("product_category_id", "root_category_id")
     return (lines.join(head, "sales_order_id", "inner")
-            .join(F.broadcast(prods), "product_id", "left")
-            .join(F.broadcast(roots), "product_category_id", "left")
+            .join(prods, "product_id", "left")
+            .join(roots, "product_category_id", "left")
             .select("sales_order_detail_id", "sales_order_id", "order_day", "customer_id", "status",
                     "product_id", "product_name", "product_category_id", "root_category_id",
                     "ship_country", "order_qty", "unit_price", "unit_price_discount",

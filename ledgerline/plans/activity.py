@@ -86,12 +86,15 @@ def update_orders_where(spark: SparkSession, tables: str, cutoff=SHIP_CUTOFF,
 
 def update_buyers_from(spark: SparkSession, tables: str, as_of=AS_OF) -> DataFrame:
     """Phones from each customer's newest update_after in the customer feed."""
+    from pyspark.sql import Window
     from ledgerline.operators.changes import distinct_changes
     feed = distinct_changes(load(spark, tables, "buyer_changes"), "customer_id")
-    newest = (feed.where(F.col("_op") == "update_after")
-              .groupBy("customer_id")
-              .agg(F.max_by(F.struct("phone"), F.col("_seq")).alias("_p"))
-              .select("customer_id", F.col("_p.phone").alias("phone")))
+    top = Window.partitionBy("customer_id").orderBy(F.col("_seq").desc())
+    # Every distinct phone at a customer's highest _seq is kept, so two
+    # different updates for one key reach update_from and are refused there.
+    newest = (feed.where((F.col("_op") == "update_after") & F.col("customer_id").isNotNull())
+              .withColumn("_rank", F.rank().over(top)).where(F.col("_rank") == 1)
+              .select("customer_id", "phone"))
     return mutations.update_from(load(spark, tables, "buyers"), newest, "customer_id", ["phone"],
                                  as_of=as_of)
 
@@ -187,8 +190,8 @@ def simulation_cycle(spark: SparkSession, tables: str, seed: int = SEED,
     """One activity cycle; writes new versions of all tables and returns the receipts."""
     t = _tables(spark, tables, ["buyers", "street_addresses", "buyer_address_links", "products",
                                 "order_headers", "order_lines"])
-    result = activity.run_cycle(spark, t, seed, as_of)
     out = run_folder(spark, "cycle")
+    result = activity.run_cycle(spark, t, seed, as_of, work=f"{out}/steps")
     for name in ("buyers", "street_addresses", "buyer_address_links", "order_headers",
                  "order_lines"):
         write_version(result.tables[name], f"{out}/{name}")
