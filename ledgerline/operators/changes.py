@@ -122,19 +122,34 @@ def _null_safe_equal(columns: Sequence[str], left: str, right: str) -> Column:
 
 def net_changes(changes: DataFrame, key: str, columns: Sequence[str],
                 t1: dt.datetime, t2: dt.datetime) -> DataFrame:
-    """One net change per key between the states at t1 and t2."""
+    """One net change per key between the states at t1 and t2.
+
+    Both states come from one aggregation per key (one shuffle of the feed):
+    ``max_by`` picks the winning change among rows up to t1 and among rows
+    up to t2, ignoring rows outside each bound, and the two images are
+    compared in the same row, so no join is needed.
+    """
     if not t1 < t2:
         raise ValueError("t1 must be earlier than t2")
-    s1 = state_as_of(changes, key, columns, t1)
-    s2 = state_as_of(changes, key, columns, t2)
-    j = s1.alias("a").join(s2.alias("b"), F.col(f"a.{key}") == F.col(f"b.{key}"), "full_outer")
-    a_absent = F.col(f"a.{key}").isNull()
-    b_absent = F.col(f"b.{key}").isNull()
-    same = _null_safe_equal(columns, "a", "b")
-    op = (F.when(a_absent, F.lit(OP_INSERT)).when(b_absent, F.lit(OP_DELETE))
+    usable = changes.where(F.col("_op").isin(OP_INSERT, OP_UPDATE_AFTER, OP_DELETE)
+                           & F.col(key).isNotNull() & F.col("_seq").isNotNull())
+    image = F.struct(*[F.col(c) for c in columns], F.col("_op"))
+    rank = F.struct(F.col("_seq"), op_rank(), F.col("_ts"))
+
+    def winner(t: dt.datetime) -> Column:
+        return F.max_by(image, F.when(F.col("_ts") <= instant(t), rank))
+
+    states = usable.groupBy(key).agg(winner(t1).alias("a"), winner(t2).alias("b"))
+    a_absent = F.coalesce(F.col("a._op") == OP_DELETE, F.lit(True))
+    b_absent = F.coalesce(F.col("b._op") == OP_DELETE, F.lit(True))
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    op = (F.when(a_absent & b_absent, F.lit(None))
+          .when(a_absent, F.lit(OP_INSERT)).when(b_absent, F.lit(OP_DELETE))
           .when(~same, F.lit(OP_UPDATE_AFTER)))
-    image = [F.when(b_absent, F.col(f"a.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in columns]
-    return j.select(*image, op.alias("_op")).where(F.col("_op").isNotNull())
+    out = [F.when(b_absent, F.col(f"a.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in columns]
+    return states.select(*out, op.alias("_op")).where(F.col("_op").isNotNull())
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str, seq: int,
@@ -260,23 +275,24 @@ def classify_changes(changes: DataFrame, key: str) -> DataFrame:
 
     Checks in order: null_key, null_seq, null_ts, bad_op, unpaired_update (an
     update image whose other image is absent for the same key and ``_seq``).
+    The pairing is a window over (key, ``_seq``): one shuffle, no join back.
     """
     basic = (F.when(F.col(key).isNull(), "null_key")
              .when(F.col("_seq").isNull(), "null_seq")
              .when(F.col("_ts").isNull(), "null_ts")
              .when(~F.coalesce(F.col("_op").isin(OP_INSERT, OP_UPDATE_BEFORE, OP_UPDATE_AFTER,
                                                  OP_DELETE), F.lit(False)), "bad_op"))
-    staged = changes.withColumn("_basic", basic)
-    images = (staged.where(F.col("_basic").isNull()
-                           & F.col("_op").isin(OP_UPDATE_BEFORE, OP_UPDATE_AFTER))
-              .groupBy(key, "_seq")
-              .agg(F.max((F.col("_op") == OP_UPDATE_BEFORE).cast("int")).alias("_has_before"),
-                   F.max((F.col("_op") == OP_UPDATE_AFTER).cast("int")).alias("_has_after")))
-    joined = staged.join(images, [key, "_seq"], "left")
+    pair = Window.partitionBy(key, "_seq")
+    valid_image = F.col("_basic").isNull()
+    staged = (changes.withColumn("_basic", basic)
+              .withColumn("_has_before", F.max((valid_image & (F.col("_op") == OP_UPDATE_BEFORE))
+                                               .cast("int")).over(pair))
+              .withColumn("_has_after", F.max((valid_image & (F.col("_op") == OP_UPDATE_AFTER))
+                                              .cast("int")).over(pair)))
     unpaired = (((F.col("_op") == OP_UPDATE_BEFORE) & (F.col("_has_after") == 0))
                 | ((F.col("_op") == OP_UPDATE_AFTER) & (F.col("_has_before") == 0)))
     reason = F.coalesce(F.col("_basic"), F.when(unpaired, F.lit("unpaired_update")))
-    return joined.withColumn("reject_reason", reason).select(*changes.columns, "reject_reason")
+    return staged.withColumn("reject_reason", reason).select(*changes.columns, "reject_reason")
 
 
 def reconcile(earlier: DataFrame, changes: DataFrame, current: DataFrame, key: str,
@@ -308,7 +324,8 @@ def utc_date(ts: str | Column) -> Column:
 
 def daily_outcomes(changes: DataFrame, key: str = "sales_order_id") -> DataFrame:
     """Per creation day: orders created, later shipped, cancelled and still open."""
-    per_order = (distinct_changes(changes, key).where(F.col(key).isNotNull())
+    # min and max ignore redelivered copies, so no separate dedupe is needed.
+    per_order = (changes.where(F.col(key).isNotNull())
                  .groupBy(key).agg(
                      F.min(F.when(F.col("_op") == OP_INSERT, F.col("_ts"))).alias("_created"),
                      F.max(((F.col("_op") == OP_UPDATE_AFTER) & (F.col("status") == 5)).cast("int"))
@@ -327,14 +344,14 @@ def cycle_receipts(order_changes: DataFrame, buyer_changes: DataFrame,
     """Per five-minute window of ``_ts``: the receipts of the five simulator jobs."""
     o = distinct_changes(order_changes, "sales_order_id").withColumn("_w", F.window("_ts", every))
     b = distinct_changes(buyer_changes, "customer_id").withColumn("_w", F.window("_ts", every))
-    before = (o.where(F.col("_op") == OP_UPDATE_BEFORE)
-              .select("sales_order_id", "_seq", F.col("status").alias("_before_status"))
-              .groupBy("sales_order_id", "_seq")
-              .agg(F.max(F.coalesce(F.col("_before_status") == 5, F.lit(False)).cast("int"))
-                   .alias("_before_shipped")))
-    shipped = (o.where((F.col("_op") == OP_UPDATE_AFTER) & (F.col("status") == 5))
-               .join(before, ["sales_order_id", "_seq"], "left")
-               .where(F.coalesce(F.col("_before_shipped"), F.lit(0)) == 0)
+    # A shipment is an after-image of status 5 whose before-image (same key
+    # and _seq) is absent or not yet shipped; the pairing is a window, not a join.
+    pair = Window.partitionBy("sales_order_id", "_seq")
+    was_shipped = F.max(F.when(F.col("_op") == OP_UPDATE_BEFORE,
+                               F.coalesce(F.col("status") == 5, F.lit(False)).cast("int"))).over(pair)
+    shipped = (o.withColumn("_before_shipped", was_shipped)
+               .where((F.col("_op") == OP_UPDATE_AFTER) & (F.col("status") == 5)
+                      & (F.coalesce(F.col("_before_shipped"), F.lit(0)) == 0))
                .select("_w", F.lit("orders_shipped").alias("_kind"),
                        F.col("sales_order_id").alias("_key")))
     kinds = [
