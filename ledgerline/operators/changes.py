@@ -380,6 +380,36 @@ def cycle_receipts(order_changes: DataFrame, buyer_changes: DataFrame,
                     *names))
 
 
+def pending_backlog_by_cycle(changes: DataFrame, every: str = "5 minutes",
+                             key: str = "sales_order_id") -> DataFrame:
+    """Pending orders at the end of every cycle window, from the feed alone.
+
+    pending_delta is the signed count of status-1 rows in the window (after
+    dropping redelivered copies) and pending_backlog its running total from
+    the start of the feed. The running total is a two-level prefix sum: per
+    day first (a few hundred rows per year, whatever the data volume), then
+    within each day, so no single task sees every window.
+    """
+    d = distinct_changes(changes, key).where(F.col("_ts").isNotNull())
+    s = sign()
+    per_window = (d.groupBy(F.window("_ts", every).alias("w"))
+                  .agg(F.sum(F.when(F.col("status") == 1, s).otherwise(0)).cast("bigint")
+                       .alias("pending_delta"))
+                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "pending_delta")
+                  .withColumn("_day", utc_date("window_start")))
+    day_totals = per_window.groupBy("_day").agg(F.sum("pending_delta").alias("_day_delta"))
+    before_day = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    day_offsets = day_totals.select(
+        "_day", F.coalesce(F.sum("_day_delta").over(before_day), F.lit(0)).alias("_offset"))
+    within_day = Window.partitionBy("_day").orderBy("window_start").rowsBetween(
+        Window.unboundedPreceding, 0)
+    return (per_window.join(day_offsets, "_day")
+            .withColumn("pending_backlog",
+                        (F.col("_offset") + F.sum("pending_delta").over(within_day)).cast("bigint"))
+            .select("window_start", "window_end", "pending_delta", "pending_backlog"))
+
+
 def change_counts(changes: DataFrame, key: str) -> DataFrame:
     """Receipt of a change set: rows created, updated (a pair counts once) and deleted."""
     d = distinct_changes(changes, key)
@@ -530,6 +560,19 @@ SELECT sales_order_id, version, status, revision_number, ship_date, sub_total, m
 FROM s WHERE _op <> 'delete'
 """
 
+PENDING_BACKLOG_BY_CYCLE_SQL = """
+WITH d AS (SELECT DISTINCT ON (sales_order_id, _seq, _op) * FROM order_changes WHERE _ts IS NOT NULL),
+w AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, timezone('UTC', _ts)) AS window_start,
+         CAST(sum(CASE WHEN status = 1 THEN (CASE WHEN _op IN ('insert', 'update_after') THEN 1
+                                                  ELSE -1 END) ELSE 0 END) AS BIGINT) AS pending_delta
+  FROM d GROUP BY 1)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, pending_delta,
+       CAST(sum(pending_delta) OVER (ORDER BY window_start ROWS BETWEEN UNBOUNDED PRECEDING
+                                     AND CURRENT ROW) AS BIGINT) AS pending_backlog
+FROM w
+"""
+
 BUYER_SCD2_HISTORY_SQL = f"""
 WITH e AS (SELECT DISTINCT ON (customer_id, _seq, _op) * FROM buyer_changes
            WHERE customer_id IS NOT NULL),

@@ -172,6 +172,10 @@ def daily_order_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return changes.daily_outcomes(load(spark, tables, "order_changes"))
 
 
+def pending_backlog_by_cycle(spark: SparkSession, tables: str) -> DataFrame:
+    return changes.pending_backlog_by_cycle(load(spark, tables, "order_changes"))
+
+
 def cycle_receipts(spark: SparkSession, tables: str) -> DataFrame:
     return changes.cycle_receipts(load(spark, tables, "order_changes"),
                                   load(spark, tables, "buyer_changes"))

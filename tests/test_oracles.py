@@ -46,6 +46,7 @@ CHANGE_CASES = [
     (loading.cycle_receipts, changes.CYCLE_RECEIPTS_SQL),
     (loading.order_version_history, changes.ORDER_VERSION_HISTORY_SQL),
     (loading.buyer_scd2_history, changes.BUYER_SCD2_HISTORY_SQL),
+    (loading.pending_backlog_by_cycle, changes.PENDING_BACKLOG_BY_CYCLE_SQL),
 ]
 
 

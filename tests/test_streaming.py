@@ -153,3 +153,17 @@ def test_stream_hourly_distinct_buyers_close_to_exact(spark, sf, order_parts, sc
     for r in exact:
         est = got[r.w.start]
         assert est == r.n if r.n < 100 else abs(est - r.n) <= 0.05 * r.n
+
+
+def test_stream_apply_on_odd_rows_equals_batch(spark, odd, scratch):
+    target = load(spark, odd, "order_headers_earlier")
+    got = jobs.apply_feed(spark, table_path(odd, "order_changes"), schemas.ORDER_CHANGES, target,
+                          KEY, f"{scratch}/work")
+    want = changes.apply_changes(target, load(spark, odd, "order_changes"), KEY)
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_stream_activity_on_odd_rows_equals_batch(spark, odd, scratch):
+    got = jobs.order_activity(spark, table_path(odd, "order_changes"), f"{scratch}/work")
+    want = _batch_activity(load(spark, odd, "order_changes").where(F.col("_ts").isNotNull()))
+    assert rows_of_spark(got) == rows_of_spark(want)
