@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ledgerline.operators.changes import apply_changes
 from ledgerline.sources.schemas import ORDER_CHANGES
@@ -29,17 +30,53 @@ def _schema_of(df: DataFrame) -> T.StructType:
     return df.schema
 
 
+def _latest_base(spark: SparkSession, work: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted base under ``work`` and the last batch id folded into it."""
+    try:
+        marks = spark.read.parquet(f"{work}/base").select("through_batch").distinct().collect()
+    except AnalysisException:
+        return None, -1
+    if not marks:
+        return None, -1
+    last = max(r[0] for r in marks)
+    return spark.read.parquet(f"{work}/base/through_batch={last}"), last
+
+
 def apply_feed(spark: SparkSession, feed_path: str, feed_schema: T.StructType,
                target: DataFrame, key: str, work: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep ``target`` current from the feed; returns the current table."""
+    """Keep ``target`` current from the feed; returns the current table.
+
+    The current table is the newest compacted base (or ``target`` before the
+    first compaction) with the winning changes of later micro-batches
+    applied; :func:`compact_applied_feed` folds those batches into a new base
+    so that reading the table stays proportional to the table, not the feed.
+    """
     prefer_rocksdb_state(spark)
     columns = target.columns
     stream = feed_stream(spark, feed_path, feed_schema, max_files_per_trigger)
     latest = apply_changes_stream(stream, key, columns)
     deltas = BatchTable(f"{work}/changes", _schema_of(latest))
     drain(latest, f"{work}/checkpoint", deltas.write, output_mode="update")
-    return apply_changes(target, deltas.read(spark).drop("batch_id"), key)
+    base, through = _latest_base(spark, work)
+    pending = deltas.read(spark).where(F.col("batch_id") > through).drop("batch_id")
+    return apply_changes(base.select(*columns) if base is not None else target, pending, key)
+
+
+def compact_applied_feed(spark: SparkSession, work: str, target: DataFrame, key: str) -> int:
+    """Write the current table as a new base; returns the last batch id it includes."""
+    deltas = spark.read.parquet(f"{work}/changes")
+    last = deltas.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return -1
+    base, through = _latest_base(spark, work)
+    if last <= through:
+        return through
+    start = base.select(*target.columns) if base is not None else target
+    folded = deltas.where((F.col("batch_id") > through) & (F.col("batch_id") <= last)).drop("batch_id")
+    apply_changes(start, folded, key).write.mode("overwrite").parquet(
+        f"{work}/base/through_batch={last}")
+    return last
 
 
 def _windowed(spark: SparkSession, feed_path: str, feed_schema: T.StructType, work: str,

@@ -167,3 +167,17 @@ def test_stream_activity_on_odd_rows_equals_batch(spark, odd, scratch):
     got = jobs.order_activity(spark, table_path(odd, "order_changes"), f"{scratch}/work")
     want = _batch_activity(load(spark, odd, "order_changes").where(F.col("_ts").isNotNull()))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_compaction_keeps_the_table_and_bounds_the_read(spark, sf, order_parts, scratch):
+    target = load(spark, sf, "order_headers_earlier")
+    src = f"{scratch}/src"
+    work = f"{scratch}/work"
+    staged(order_parts, src, 3)
+    jobs.apply_feed(spark, src, schemas.ORDER_CHANGES, target, KEY, work, max_files_per_trigger=1)
+    assert jobs.compact_applied_feed(spark, work, target, KEY) >= 0
+    staged(order_parts, src, 6)
+    got = jobs.apply_feed(spark, src, schemas.ORDER_CHANGES, target, KEY, work,
+                          max_files_per_trigger=1)
+    want = changes.apply_changes(target, load(spark, sf, "order_changes"), KEY)
+    assert rows_of_spark(got) == rows_of_spark(want)
