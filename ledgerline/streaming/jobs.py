@@ -22,8 +22,9 @@ from ledgerline.sources.schemas import ORDER_CHANGES
 from ledgerline.streaming.feeds import (activity_stream, apply_changes_stream, dedupe_stream,
                                         distinct_buyers_stream, required_violation,
                                         status_totals_stream)
-from ledgerline.streaming.runner import (BatchTable, drain, empty_folder_stream, feed_stream,
-                                         prefer_rocksdb_state, write_end_of_input)
+from ledgerline.streaming.runner import (CORRUPT_RECORD, BatchTable, drain, empty_folder_stream,
+                                         feed_stream, prefer_rocksdb_state, text_feed_stream,
+                                         write_end_of_input)
 
 
 def _schema_of(df: DataFrame) -> T.StructType:
@@ -142,17 +143,30 @@ def dedupe_feed(spark: SparkSession, feed_path: str, work: str,
 
 
 def land_feed(spark: SparkSession, feed_path: str, work: str, schema: T.StructType,
-              required: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bronze rows landed so far with their ``ingest_batch``; misfits go to quarantine."""
-    feed = feed_stream(spark, feed_path, schema, max_files_per_trigger)
-    reason = required_violation(schema, required)
+              required: Sequence[str], max_files_per_trigger: int | None = None,
+              fmt: str = "parquet") -> DataFrame:
+    """Bronze rows landed so far with their ``ingest_batch``; misfits go to quarantine.
+
+    Parquet files are read with the declared schema (a file with other types
+    fails the read). JSON or CSV files are read line by line: a line that
+    does not parse under the schema, or a row missing a ``required`` value,
+    goes to the quarantine table with its reason and, for text, its raw line.
+    """
+    if fmt == "parquet":
+        feed = feed_stream(spark, feed_path, schema, max_files_per_trigger)
+        unreadable = F.lit(None).cast("string")
+        raw = F.lit(None).cast("string")
+    else:
+        feed = text_feed_stream(spark, feed_path, schema, fmt, max_files_per_trigger)
+        unreadable = F.when(F.col(CORRUPT_RECORD).isNotNull(), F.lit("unreadable"))
+        raw = F.col(CORRUPT_RECORD)
+    reason = F.coalesce(unreadable, required_violation(schema, required))
     bronze = BatchTable(f"{work}/bronze", schema, batch_column="ingest_batch")
-    quarantine_schema = T.StructType(list(schema.fields)
-                                     + [T.StructField("reject_reason", T.StringType(), True)])
-    quarantine = BatchTable(f"{work}/quarantine", quarantine_schema, batch_column="ingest_batch")
+    quarantine = BatchTable(f"{work}/quarantine", _quarantine_schema(schema),
+                            batch_column="ingest_batch")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reject_reason", reason).persist()
+        tagged = batch.withColumn("reject_reason", reason).withColumn("raw_record", raw).persist()
         bronze.write(tagged.where(F.col("reject_reason").isNull()), batch_id)
         quarantine.write(tagged.where(F.col("reject_reason").isNotNull()), batch_id)
         tagged.unpersist()
@@ -161,7 +175,12 @@ def land_feed(spark: SparkSession, feed_path: str, work: str, schema: T.StructTy
     return bronze.read(spark)
 
 
+def _quarantine_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields)
+                        + [T.StructField("reject_reason", T.StringType(), True),
+                           T.StructField("raw_record", T.StringType(), True)])
+
+
 def landed_quarantine(spark: SparkSession, work: str, schema: T.StructType) -> DataFrame:
-    quarantine_schema = T.StructType(list(schema.fields)
-                                     + [T.StructField("reject_reason", T.StringType(), True)])
-    return BatchTable(f"{work}/quarantine", quarantine_schema, batch_column="ingest_batch").read(spark)
+    return BatchTable(f"{work}/quarantine", _quarantine_schema(schema),
+                      batch_column="ingest_batch").read(spark)

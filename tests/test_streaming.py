@@ -181,3 +181,22 @@ def test_compaction_keeps_the_table_and_bounds_the_read(spark, sf, order_parts,
                           max_files_per_trigger=1)
     want = changes.apply_changes(target, load(spark, sf, "order_changes"), KEY)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_stream_landing_of_text_quarantines_unreadable_lines(spark, sf, scratch):
+    import json
+    src = f"{scratch}/json"
+    os.makedirs(src)
+    rows = load(spark, sf, "order_changes").limit(50)
+    rows.write.mode("overwrite").json(f"{scratch}/good")
+    good = [p for p in os.listdir(f"{scratch}/good") if p.endswith(".json")]
+    for i, p in enumerate(good):
+        os.symlink(f"{scratch}/good/{p}", f"{src}/part-{i}.json")
+    # made-up damaged delivery: one line is cut off, one has text where a number belongs
+    with open(f"{src}/damaged.json", "w") as fh:
+        fh.write('{"sales_order_id": 1, "_op": "insert", "_seq": \n')
+        fh.write(json.dumps({"sales_order_id": "not-a-number", "_op": "insert", "_seq": 1}) + "\n")
+    bronze = jobs.land_feed(spark, src, f"{scratch}/work", schemas.ORDER_CHANGES, (), fmt="json")
+    quarantine = jobs.landed_quarantine(spark, f"{scratch}/work", schemas.ORDER_CHANGES)
+    assert bronze.count() == 50
+    assert quarantine.where(F.col("reject_reason") == "unreadable").count() == 2
