@@ -275,24 +275,27 @@ def classify_changes(changes: DataFrame, key: str) -> DataFrame:
 
     Checks in order: null_key, null_seq, null_ts, bad_op, unpaired_update (an
     update image whose other image is absent for the same key and ``_seq``).
-    The pairing is a window over (key, ``_seq``): one shuffle, no join back.
+    The image flags per (key, ``_seq``) are an aggregation, combined map-side
+    before the shuffle, so a change redelivered many times costs one row per
+    task; joining them back is a join on a possibly hot key, which adaptive
+    execution splits.
     """
     basic = (F.when(F.col(key).isNull(), "null_key")
              .when(F.col("_seq").isNull(), "null_seq")
              .when(F.col("_ts").isNull(), "null_ts")
              .when(~F.coalesce(F.col("_op").isin(OP_INSERT, OP_UPDATE_BEFORE, OP_UPDATE_AFTER,
                                                  OP_DELETE), F.lit(False)), "bad_op"))
-    pair = Window.partitionBy(key, "_seq")
-    valid_image = F.col("_basic").isNull()
-    staged = (changes.withColumn("_basic", basic)
-              .withColumn("_has_before", F.max((valid_image & (F.col("_op") == OP_UPDATE_BEFORE))
-                                               .cast("int")).over(pair))
-              .withColumn("_has_after", F.max((valid_image & (F.col("_op") == OP_UPDATE_AFTER))
-                                              .cast("int")).over(pair)))
+    staged = changes.withColumn("_basic", basic)
+    images = (staged.where(F.col("_basic").isNull()
+                           & F.col("_op").isin(OP_UPDATE_BEFORE, OP_UPDATE_AFTER))
+              .groupBy(key, "_seq")
+              .agg(F.max((F.col("_op") == OP_UPDATE_BEFORE).cast("int")).alias("_has_before"),
+                   F.max((F.col("_op") == OP_UPDATE_AFTER).cast("int")).alias("_has_after")))
+    joined = staged.join(images, [key, "_seq"], "left")
     unpaired = (((F.col("_op") == OP_UPDATE_BEFORE) & (F.col("_has_after") == 0))
                 | ((F.col("_op") == OP_UPDATE_AFTER) & (F.col("_has_before") == 0)))
     reason = F.coalesce(F.col("_basic"), F.when(unpaired, F.lit("unpaired_update")))
-    return staged.withColumn("reject_reason", reason).select(*changes.columns, "reject_reason")
+    return joined.withColumn("reject_reason", reason).select(*changes.columns, "reject_reason")
 
 
 def reconcile(earlier: DataFrame, changes: DataFrame, current: DataFrame, key: str,

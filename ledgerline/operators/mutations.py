@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timeutil import ntz
-from ledgerline.sources.sinks import checkpointed
+from ledgerline.sources.sinks import materialized, run_folder
 
 
 class DuplicateUpdateKey(ValueError):
@@ -74,8 +74,9 @@ def update_from(df: DataFrame, updates: DataFrame, key: str, columns: Sequence[s
 
 
 def fixed_key_set(keys: DataFrame, key: str) -> DataFrame:
-    """A distinct, non-null key set materialised once, so every table sees the same keys."""
-    return checkpointed(keys.select(key).where(F.col(key).isNotNull()).distinct())
+    """A distinct, non-null key set written once, so every table sees the same keys."""
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    return materialized(distinct, run_folder(keys.sparkSession, "key_set"))
 
 
 def delete_cascade(parent: DataFrame, children: Mapping[str, DataFrame], key: str,

@@ -118,17 +118,11 @@ def write_receipt(spark: SparkSession, path: str, counts: dict[str, int],
     return df
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialized(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to ``folder`` once and read it back: one job, lineage cut.
 
-    Cheaper than ``checkpoint()`` for iterative jobs, which computes the
-    data once to count it and again to save it.
+    Cheaper than ``checkpoint()``, which computes the data once to count it
+    and again to save it.
     """
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.parquet(folder)
