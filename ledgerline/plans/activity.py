@@ -9,7 +9,8 @@ from ledgerline.operators import activity, joins, keys, masking, mutations, samp
 from ledgerline.operators.quality import distinct_values
 from ledgerline.plans.defaults import AS_OF, SEED, SHIP_CUTOFF
 from ledgerline.sources import schemas
-from ledgerline.sources.sinks import run_folder, write_receipt, write_version
+from ledgerline.sources.sinks import (run_folder, table_with_appended, write_receipt,
+                                      write_version)
 from ledgerline.sources.tables import load
 from ledgerline.functions.timeutil import ntz
 
@@ -134,6 +135,9 @@ def generate_orders(spark: SparkSession, tables: str, n: int = 100, seed: int =
     write_version(made.tables["order_headers"], f"{out}/new_order_headers")
     write_version(made.tables["order_lines"], f"{out}/new_order_lines")
     headers = spark.read.parquet(f"{out}/new_order_headers")
+    lines = spark.read.parquet(f"{out}/new_order_lines")
+    table_with_appended(t["order_lines"], lines, f"{out}/order_lines")
+    table_with_appended(t["order_headers"], headers, f"{out}/order_headers")
     write_receipt(spark, f"{out}/receipts", {"OrdersCreated": headers.count()}, as_of)
     return headers
 
@@ -169,8 +173,10 @@ def generate_customers(spark: SparkSession, tables: str, seed: int = SEED, as_of
     out = run_folder(spark, "generate_customers")
     for name, df in made.tables.items():
         write_version(df, f"{out}/new_{name}")
-    write_receipt(spark, f"{out}/receipts", made.receipt, as_of)
-    return spark.read.parquet(f"{out}/new_buyers")
+        table_with_appended(t[name], spark.read.parquet(f"{out}/new_{name}"), f"{out}/{name}")
+    created = spark.read.parquet(f"{out}/new_buyers")
+    write_receipt(spark, f"{out}/receipts", {"CustomersCreated": created.count()}, as_of)
+    return created
 
 
 def cancel_pending_orders(spark: SparkSession, tables: str, seed: int = SEED,
@@ -181,8 +187,10 @@ def cancel_pending_orders(spark: SparkSession, tables: str, seed: int = SEED,
     out = run_folder(spark, "cancel_orders")
     write_version(kept_lines, f"{out}/order_lines")
     write_version(kept, f"{out}/order_headers")
-    write_receipt(spark, f"{out}/receipts", {"OrdersCancelled": chosen.count()}, as_of)
-    return spark.read.parquet(f"{out}/order_headers")
+    remaining = spark.read.parquet(f"{out}/order_headers")
+    write_receipt(spark, f"{out}/receipts",
+                  {"OrdersCancelled": headers.count() - remaining.count()}, as_of)
+    return remaining
 
 
 def simulation_cycle(spark: SparkSession, tables: str, seed: int = SEED,

@@ -18,7 +18,8 @@ from ledgerline.operators.mutations import append_rows
 from ledgerline.plans.defaults import (AS_OF, CURRENT_EXTRACT, EARLIER_EXTRACT, EXTRACT_SINCE,
                                        EXTRACT_UNTIL)
 from ledgerline.sources import schemas
-from ledgerline.sources.sinks import (append_rows_to, record_mark, run_folder, write_version)
+from ledgerline.sources.sinks import (record_mark, run_folder, stable_table, table_with_appended,
+                                      write_version)
 from ledgerline.sources.tables import load
 
 HEADER_COLUMNS = schemas.column_names(schemas.ORDER_HEADERS)
@@ -118,8 +119,7 @@ def append_order_rows(spark: SparkSession, tables: str) -> DataFrame:
                     "bill_to_address_id", "account_number", "ship_method"))
     appended = append_rows(target.limit(0), rows, HEADER_DEFAULTS, AS_OF)
     out = run_folder(spark, "order_headers_appended")
-    write_version(target, out)
-    append_rows_to(appended, out)
+    table_with_appended(target, appended, out)
     return spark.read.parquet(out)
 
 
@@ -163,7 +163,7 @@ def buyer_scd2_history(spark: SparkSession, tables: str) -> DataFrame:
     """Type-2 customer dimension, written as a new version of the dimension table."""
     history = changes.scd2_history(load(spark, tables, "buyer_changes"), "customer_id",
                                    [c for c in BUYER_COLUMNS if c != "customer_id"])
-    out = run_folder(spark, "buyer_dimension")
+    out = stable_table(spark, "buyer_dimension")
     write_version(history, out)
     return spark.read.parquet(out)
 
