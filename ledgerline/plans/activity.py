@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.timeutil import ntz
 from ledgerline.operators import activity, joins, keys, masking, mutations, sampling
-from ledgerline.operators.quality import distinct_values
+from ledgerline.operators.changes import distinct_changes
+from ledgerline.operators.quality import check_integrity, distinct_values
 from ledgerline.plans.defaults import AS_OF, SEED, SHIP_CUTOFF
-from ledgerline.sources import schemas
 from ledgerline.sources.sinks import (run_folder, table_with_appended, write_receipt,
                                       write_version)
 from ledgerline.sources.tables import load
-from ledgerline.functions.timeutil import ntz
 
 
 def sample_pending_fraction(spark: SparkSession, tables: str, percent: float = 50,
@@ -87,8 +87,6 @@ def update_orders_where(spark: SparkSession, tables: str, cutoff=SHIP_CUTOFF,
 
 def update_buyers_from(spark: SparkSession, tables: str, as_of=AS_OF) -> DataFrame:
     """Phones from each customer's newest update_after in the customer feed."""
-    from pyspark.sql import Window
-    from ledgerline.operators.changes import distinct_changes
     feed = distinct_changes(load(spark, tables, "buyer_changes"), "customer_id")
     top = Window.partitionBy("customer_id").orderBy(F.col("_seq").desc())
     # Every distinct phone at a customer's highest _seq is kept, so two
@@ -213,7 +211,6 @@ def bulk_generate_dataset(spark: SparkSession, tables: str, seed: int = SEED,
     Returns the row count of every generated table next to its integrity
     violations, which must all be zero.
     """
-    from ledgerline.operators.quality import check_integrity
     customers = load(spark, tables, "buyers", ["customer_id"]).count()
     orders = load(spark, tables, "order_headers", ["sales_order_id"]).count()
     products = load(spark, tables, "products")

@@ -10,8 +10,8 @@
   within the watermark.
 * :func:`status_totals_stream` maintains running signed totals.
 * :func:`dedupe_stream` passes each distinct change once.
-* :func:`land_stream` lands raw change files in a bronze table with the
-  micro-batch id, setting aside rows that break the declared schema.
+* :func:`required_violation` names the first missing required value, which
+  the landing job in :mod:`ledgerline.streaming.jobs` uses to quarantine rows.
 """
 
 from __future__ import annotations
