@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.sources.jdbc import key_range_predicates
+from ledgerline.sources.layout import bucketed, save_bucketed
 from ledgerline.sources.sinks import OutputOverlapsInput, write_version
 from ledgerline.sources.tables import load, table_path
 
@@ -36,3 +37,19 @@ def test_write_version_refuses_its_own_input(spark, sf, scratch):
     again = spark.read.parquet(copy)
     with pytest.raises(OutputOverlapsInput):
         write_version(again, copy)
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, sf, scratch):
+    headers = load(spark, sf, "order_headers")
+    lines = load(spark, sf, "order_lines")
+    save_bucketed(headers, "headers_by_order", "sales_order_id", 4, f"{scratch}/headers")
+    save_bucketed(lines, "lines_by_order", "sales_order_id", 4, f"{scratch}/lines")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = bucketed(spark, "lines_by_order").join(bucketed(spark, "headers_by_order"),
+                                                        "sales_order_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == lines.join(headers, "sales_order_id").count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
