@@ -132,9 +132,10 @@ def revenue_by_category_tree(lines: DataFrame, products: DataFrame,
                     F.coalesce("_tn", F.lit(0)).cast("bigint").alias("lines")))
 
 
-# DuckDB statement that states the same result, used as a test oracle.
-CATEGORY_PATHS_SQL = """
-WITH RECURSIVE cats AS (
+# DuckDB statements that state the same results, used as test oracles. The
+# category walk is a recursive common table expression shared by all three.
+CATEGORY_WALK_CTE = """
+cats AS (
   SELECT DISTINCT ON (product_category_id) product_category_id AS id,
          parent_product_category_id AS parent, trim(name) AS name
   FROM product_categories WHERE product_category_id IS NOT NULL),
@@ -146,8 +147,35 @@ walk(id, cur, steps, names, seen) AS (
   WHERE c.parent IS NOT NULL AND NOT list_contains(w.seen, c.parent)),
 roots AS (
   SELECT w.id, w.cur AS root, w.steps, w.names FROM walk w JOIN cats c ON c.id = w.cur
-  WHERE c.parent IS NULL)
-SELECT c.id AS product_category_id, r.root AS root_category_id, CAST(r.steps AS INTEGER) AS depth,
-       array_to_string(r.names, ' > ') AS path, r.id IS NULL AS is_broken
-FROM cats c LEFT JOIN roots r ON r.id = c.id
+  WHERE c.parent IS NULL),
+paths AS (
+  SELECT c.id AS product_category_id, r.root AS root_category_id,
+         CAST(r.steps AS INTEGER) AS depth, array_to_string(r.names, ' > ') AS path,
+         r.id IS NULL AS is_broken
+  FROM cats c LEFT JOIN roots r ON r.id = c.id)"""
+
+CATEGORY_PATHS_SQL = f"""
+WITH RECURSIVE {CATEGORY_WALK_CTE}
+SELECT * FROM paths
+"""
+
+REVENUE_BY_CATEGORY_TREE_SQL = f"""
+WITH RECURSIVE {CATEGORY_WALK_CTE},
+own AS (
+  SELECT p.product_category_id,
+         sum(CAST(round(CAST(l.order_qty AS DECIMAL(5,0)) * l.unit_price * (1 - l.unit_price_discount), 4)
+                  AS DECIMAL(19,4))) AS rev, count(*) AS n
+  FROM order_lines l
+  JOIN (SELECT DISTINCT ON (product_id) product_id, product_category_id FROM products) p
+    ON p.product_id = l.product_id
+  WHERE p.product_category_id IS NOT NULL GROUP BY 1),
+pairs AS (SELECT DISTINCT id AS product_category_id, unnest(seen) AS ancestor_id FROM walk),
+tree AS (SELECT pr.ancestor_id AS product_category_id, sum(o.rev) AS rev, sum(o.n) AS n
+         FROM own o JOIN pairs pr ON pr.product_category_id = o.product_category_id GROUP BY 1)
+SELECT c.id AS product_category_id,
+       CAST(coalesce(o.rev, 0) AS DECIMAL(38,4)) AS own_revenue,
+       CAST(coalesce(t.rev, 0) AS DECIMAL(38,4)) AS tree_revenue,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS lines
+FROM cats c LEFT JOIN own o ON o.product_category_id = c.id
+LEFT JOIN tree t ON t.product_category_id = c.id
 """

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import MONEY, MONEY_SUM, line_amount
 from ledgerline.functions.text import upper_trim
 from ledgerline.functions.timeutil import ntz
+from ledgerline.operators.categories import CATEGORY_WALK_CTE
 
 PENDING = 1
 SHIPPED = 5
@@ -208,7 +209,47 @@ def order_line_fact(lines: DataFrame, headers: DataFrame, products: DataFrame,
                     line_amount().alias("line_amount")))
 
 
+def touched_order_days(headers: DataFrame, lines: DataFrame, since: dt.datetime,
+                       until: dt.datetime) -> DataFrame:
+    """Order days holding a header or a line stamped in (since, until].
+
+    A changed line points to its order's day through the header; the result
+    is one row per day, so it stays small whatever the data volume.
+    """
+    lo, hi = ntz(since), ntz(until)
+    stamped = (F.col("modified_date") > lo) & (F.col("modified_date") <= hi)
+    head_days = headers.where(stamped).select(F.to_date("order_date").alias("order_day"))
+    changed_orders = lines.where(stamped).select("sales_order_id").distinct()
+    line_days = (headers.select("sales_order_id", F.to_date("order_date").alias("order_day"))
+                 .join(changed_orders, "sales_order_id", "left_semi").select("order_day"))
+    return head_days.unionByName(line_days).where(F.col("order_day").isNotNull()).distinct()
+
+
+def order_line_fact_for_days(lines: DataFrame, headers: DataFrame, products: DataFrame,
+                             category_roots: DataFrame, addresses: DataFrame,
+                             days: DataFrame) -> DataFrame:
+    """The order line fact restricted to the orders of the given days, every line of them."""
+    in_days = headers.join(days, F.to_date("order_date") == days["order_day"], "left_semi")
+    return order_line_fact(lines, in_days, products, category_roots, addresses)
+
+
 # DuckDB statements that state the same results, used as test oracles.
+ORDER_LINE_FACT_SQL = f"""
+WITH RECURSIVE {CATEGORY_WALK_CTE}
+SELECT l.sales_order_detail_id, l.sales_order_id, CAST(h.order_date AS DATE) AS order_day,
+       h.customer_id, h.status, l.product_id, p.name AS product_name, p.product_category_id,
+       pa.root_category_id, a.country_region AS ship_country, l.order_qty, l.unit_price,
+       l.unit_price_discount,
+       CAST(round(CAST(l.order_qty AS DECIMAL(5,0)) * l.unit_price * (1 - l.unit_price_discount), 4)
+            AS DECIMAL(19,4)) AS line_amount
+FROM order_lines l
+JOIN order_headers h ON h.sales_order_id = l.sales_order_id
+LEFT JOIN (SELECT DISTINCT ON (product_id) * FROM products) p ON p.product_id = l.product_id
+LEFT JOIN paths pa ON pa.product_category_id = p.product_category_id
+LEFT JOIN (SELECT DISTINCT ON (address_id) * FROM street_addresses) a
+  ON a.address_id = h.ship_to_address_id
+"""
+
 DATABASE_STATUS_SQL = """
 SELECT (SELECT count(*) FROM buyers) AS total_customers,
        (SELECT count(*) FROM street_addresses) AS total_addresses,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import categories, reports
-from ledgerline.plans.defaults import AS_OF
+from ledgerline.plans.defaults import AS_OF, EXTRACT_SINCE, EXTRACT_UNTIL
 from ledgerline.sources.sinks import overwrite_partitions, run_folder
 from ledgerline.sources.tables import load
 
@@ -104,3 +104,28 @@ def build_order_line_fact(spark: SparkSession, tables: str) -> DataFrame:
     written = spark.read.parquet(out)
     return written.select(*[F.col(c).cast("date").alias(c) if c == "order_day" else F.col(c)
                             for c in FACT_COLUMNS])
+
+
+def rebuild_order_line_fact_days(spark: SparkSession, tables: str, fact_path: str,
+                                 since=EXTRACT_SINCE, until=EXTRACT_UNTIL) -> DataFrame:
+    """Rewrite the fact's order_day partitions touched by changes in (since, until].
+
+    Only those partitions are replaced; the others stay as written. Returns
+    the rebuilt rows.
+    """
+    headers = load(spark, tables, "order_headers")
+    lines = load(spark, tables, "order_lines")
+    days = reports.touched_order_days(headers, lines, since, until)
+    roots = categories.category_paths(load(spark, tables, "product_categories"))
+    fact = reports.order_line_fact_for_days(lines, headers, load(spark, tables, "products"), roots,
+                                            load(spark, tables, "street_addresses"), days)
+    write_order_line_fact(fact, fact_path)
+    written = spark.read.parquet(fact_path)
+    rebuilt = written.join(days, written["order_day"].cast("date") == days["order_day"], "left_semi")
+    return rebuilt.select(*[F.col(c).cast("date").alias(c) if c == "order_day" else F.col(c)
+                            for c in FACT_COLUMNS])
+
+
+def order_line_fact_incremental(spark: SparkSession, tables: str) -> DataFrame:
+    """Incremental rebuild of the order line fact for the default cursor window."""
+    return rebuild_order_line_fact_days(spark, tables, run_folder(spark, "order_line_fact"))

@@ -17,6 +17,8 @@ CASES = [
     (reporting.top_products_by_revenue, reports.TOP_PRODUCTS_BY_REVENUE_SQL),
     (reporting.top_products_per_category, reports.TOP_PRODUCTS_PER_CATEGORY_SQL),
     (reporting.category_paths, categories.CATEGORY_PATHS_SQL),
+    (reporting.revenue_by_category_tree, categories.REVENUE_BY_CATEGORY_TREE_SQL),
+    (reporting.build_order_line_fact, reports.ORDER_LINE_FACT_SQL),
     (loading.price_order_lines, pricing.PRICE_ORDER_LINES_SQL),
     (loading.rollup_order_totals, pricing.ROLLUP_ORDER_TOTALS_SQL),
     (loading.audit_order_totals, pricing.AUDIT_ORDER_TOTALS_SQL),
@@ -55,3 +57,20 @@ CHANGE_CASES = [
 def test_change_jobs_match_duckdb(spark, data_root, job, sql, folder):
     path = f"{data_root}/{folder}"
     assert_same_rows(job(spark, path), duck_for(path), sql)
+
+
+def test_incremental_fact_rebuild_matches_full_build(spark, sf, scratch):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from conftest import rows_of_spark
+    full = reporting.build_order_line_fact(spark, sf)
+    fact_path = f"{scratch}/fact"
+    reporting.write_order_line_fact(reporting.order_line_fact(spark, sf), fact_path)
+    before = rows_of_spark(spark.read.parquet(fact_path).select(*full.columns))
+    rebuilt = reporting.rebuild_order_line_fact_days(
+        spark, sf, fact_path, dt.datetime(2024, 12, 1), dt.datetime(2024, 12, 31, 20))
+    days = [r[0] for r in rebuilt.select("order_day").distinct().collect()]
+    assert days
+    assert rows_of_spark(rebuilt) == rows_of_spark(full.where(F.col("order_day").isin(days)))
+    after = rows_of_spark(spark.read.parquet(fact_path).select(*full.columns))
+    assert after == before
