@@ -151,17 +151,6 @@ SELECT lower(rtrim(sales_person)) AS sales_person_key, min(sales_person) AS sale
 FROM buyers WHERE sales_person IS NOT NULL GROUP BY 1
 """
 
-VALIDATE_ORDER_LINES_SQL = """
-SELECT l.*, CASE
-  WHEN order_qty IS NULL OR order_qty <= 0 THEN 'bad_quantity'
-  WHEN unit_price IS NULL OR unit_price <= 0 THEN 'bad_price'
-  WHEN unit_price_discount IS NULL OR unit_price_discount < 0 OR unit_price_discount >= 1 THEN 'bad_discount'
-  WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id) THEN 'unknown_product'
-  WHEN NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.sales_order_id = l.sales_order_id) THEN 'orphan_line'
-  END AS reject_reason
-FROM order_lines l
-"""
-
 CHECK_INTEGRITY_SQL = """
 WITH dup AS (
   SELECT 'duplicate_key:product_categories' AS rule,

@@ -228,3 +228,115 @@ def bulk_generate_dataset(spark: SparkSession, tables: str, seed: int = SEED,
             F.lit(f"rows:{name}").alias("rule"), "violations")
         counts = c if counts is None else counts.unionByName(c)
     return counts.unionByName(checks)
+
+
+# DuckDB statements that state the same results as the ready-made jobs above
+# with their default parameters, used as test oracles. Seeded draws are
+# reproduced with the same md5 expression.
+def _draw_sql(seed: int, tag: str, *keys: str) -> str:
+    parts = ", ".join([f"'{seed}'", f"'{tag}'"] + [f"CAST({k} AS VARCHAR)" for k in keys])
+    return f"CAST(('0x' || substr(md5(concat_ws('|', {parts})), 1, 15)) AS BIGINT)"
+
+
+_HALF = 1 << 59  # draw threshold of a 50% chance
+
+SAMPLE_PENDING_FRACTION_SQL = f"""
+SELECT * FROM order_headers
+WHERE status = 1 AND {_draw_sql(SEED, "pending", "sales_order_id")} < {_HALF}
+"""
+
+SAMPLE_BUYERS_N_SQL = f"""
+SELECT * FROM buyers
+ORDER BY {_draw_sql(SEED, "buyers", "customer_id")}, customer_id NULLS FIRST
+LIMIT 20
+"""
+
+PICK_ADDRESS_PER_BUYER_SQL = f"""
+SELECT customer_id, address_id, address_type, modified_date FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY customer_id
+    ORDER BY {_draw_sql(SEED, "address", "customer_id", "address_id")},
+             customer_id NULLS FIRST, address_id NULLS FIRST) AS rn
+  FROM buyer_address_links) WHERE rn = 1
+"""
+
+EXPAND_ORDER_LINES_SQL = f"""
+SELECT sales_order_id, CAST(unnest(generate_series(1, 1 + {_draw_sql(SEED, "children", "sales_order_id")} % 5))
+                            AS INTEGER) AS line_number
+FROM order_headers
+"""
+
+MASK_BUYER_CONTACTS_SQL = f"""
+SELECT customer_id, name_style, title, first_name, middle_name, last_name, company_name,
+       sales_person,
+       CASE WHEN email_address IS NULL THEN NULL
+            ELSE sha256(lower(regexp_replace(email_address, '^\\s+|\\s+$', '', 'g'))) || '@masked.invalid'
+       END AS email_address,
+       ['415', '650', '510', '408', '925', '707', '831', '209'][
+           1 + {_draw_sql(SEED, "mask_phone:area", "customer_id")} % 8]
+       || '-' || lpad(CAST({_draw_sql(SEED, "mask_phone:mid", "customer_id")} % 1000 AS VARCHAR), 3, '0')
+       || '-' || lpad(CAST({_draw_sql(SEED, "mask_phone:last", "customer_id")} % 10000 AS VARCHAR), 4, '0')
+       AS phone,
+       modified_date
+FROM buyers
+"""
+
+SPLIT_ORDERS_BY_KEYS_SQL = """
+SELECT h.*, EXISTS (SELECT 1 FROM order_lines l WHERE l.sales_order_id = h.sales_order_id) AS in_set
+FROM order_headers h
+"""
+
+UPDATE_ORDERS_WHERE_SQL = """
+WITH m AS (SELECT *, coalesce(status = 1 AND order_date <= TIMESTAMP '2024-12-20 00:00:00', false) AS hit
+           FROM order_headers)
+SELECT sales_order_id,
+       CASE WHEN hit THEN revision_number + 1 ELSE revision_number END AS revision_number,
+       order_date, due_date,
+       CASE WHEN hit THEN TIMESTAMP '2025-01-01 00:00:00' ELSE ship_date END AS ship_date,
+       CASE WHEN hit THEN 5 ELSE status END AS status,
+       online_order_flag, purchase_order_number, account_number, customer_id, ship_to_address_id,
+       bill_to_address_id, ship_method, credit_card_approval_code, sub_total, tax_amt, freight, comment,
+       CASE WHEN hit THEN TIMESTAMP '2025-01-01 00:00:00' ELSE modified_date END AS modified_date
+FROM m
+"""
+
+DELETE_ORDERS_CASCADE_SQL = """
+WITH k AS (
+  SELECT sales_order_id FROM order_headers WHERE status NOT IN (1, 5) AND sales_order_id IS NOT NULL
+  UNION SELECT sales_order_id FROM order_changes WHERE _op = 'delete' AND sales_order_id IS NOT NULL)
+SELECT * FROM order_headers h
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.sales_order_id = h.sales_order_id)
+"""
+
+ASSIGN_SALES_PERSON_SQL = f"""
+WITH pool AS (SELECT min(sales_person) AS sp FROM buyers WHERE sales_person IS NOT NULL
+              GROUP BY lower(rtrim(sales_person))),
+numbered AS (SELECT sp, row_number() OVER (ORDER BY sp) - 1 AS idx FROM pool),
+size AS (SELECT count(*) AS m FROM pool)
+SELECT b.customer_id, n.sp AS sales_person
+FROM buyers b CROSS JOIN size
+LEFT JOIN numbered n ON size.m > 0 AND n.idx = {_draw_sql(SEED, "sales_person", "b.customer_id")} % size.m
+"""
+
+CHOOSE_SHIP_ADDRESS_SQL = f"""
+WITH links AS (
+  SELECT customer_id, address_id,
+         row_number() OVER (PARTITION BY customer_id ORDER BY address_id NULLS FIRST) - 1 AS idx,
+         count(*) OVER (PARTITION BY customer_id) AS n
+  FROM buyer_address_links WHERE customer_id IS NOT NULL),
+counts AS (SELECT DISTINCT customer_id, n FROM links),
+pool AS (SELECT address_id, row_number() OVER (ORDER BY address_id NULLS FIRST) - 1 AS idx
+         FROM street_addresses),
+size AS (SELECT count(*) AS m FROM pool),
+o AS (SELECT h.sales_order_id, h.customer_id, c.n FROM order_headers h
+      LEFT JOIN counts c ON c.customer_id = h.customer_id)
+SELECT o.sales_order_id, o.customer_id, l.address_id, false AS from_fallback
+FROM o JOIN links l ON l.customer_id = o.customer_id
+ AND l.idx = {_draw_sql(SEED, "link", "o.sales_order_id")} % o.n
+WHERE o.n IS NOT NULL
+UNION ALL
+SELECT o.sales_order_id, o.customer_id, p.address_id, true
+FROM o CROSS JOIN size
+JOIN pool p ON p.idx = {_draw_sql(SEED, "link:fallback", "o.sales_order_id")} % size.m
+WHERE o.n IS NULL
+"""

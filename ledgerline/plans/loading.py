@@ -233,3 +233,74 @@ def duplicate_buyer_emails(spark: SparkSession, tables: str) -> DataFrame:
 def distinct_sales_persons(spark: SparkSession, tables: str) -> DataFrame:
     return quality.distinct_values(load(spark, tables, "buyers", ["sales_person"]), "sales_person",
                                    "sales_person_key", "sales_person", "n_customers")
+
+
+# DuckDB statements that state the same results as the ready-made jobs above
+# with their default parameters, used as test oracles.
+def _extract_sql(table: str) -> str:
+    return (f"SELECT * FROM {table} WHERE modified_date > TIMESTAMP '{EXTRACT_SINCE:%Y-%m-%d %H:%M:%S}' "
+            f"AND modified_date <= TIMESTAMP '{EXTRACT_UNTIL:%Y-%m-%d %H:%M:%S}'")
+
+
+INCREMENTAL_EXTRACT_ORDERS_SQL = _extract_sql("order_headers")
+INCREMENTAL_EXTRACT_BUYERS_SQL = _extract_sql("buyers")
+INCREMENTAL_EXTRACT_LINES_SQL = _extract_sql("order_lines")
+
+SCAN_SELLABLE_PRODUCTS_SQL = "SELECT product_id, name, list_price FROM products WHERE list_price > 0"
+SCAN_PENDING_ORDERS_SQL = ("SELECT sales_order_id, customer_id, order_date, modified_date "
+                           "FROM order_headers WHERE status = 1")
+
+MERGE_ORDER_INCREMENT_SQL = """
+WITH inc AS (SELECT DISTINCT * FROM order_headers
+             WHERE modified_date > (SELECT max(modified_date) FROM order_headers_earlier)),
+latest AS (SELECT * EXCLUDE (rk) FROM (
+  SELECT *, rank() OVER (PARTITION BY sales_order_id ORDER BY modified_date DESC NULLS LAST) AS rk
+  FROM inc) WHERE rk = 1)
+SELECT * FROM order_headers_earlier t
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.sales_order_id = t.sales_order_id)
+UNION ALL SELECT * FROM latest
+"""
+
+_DIFF_COLS = ", ".join(HEADER_COLUMNS)
+_DIFF_SAME = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in HEADER_COLUMNS)
+
+DIFF_ORDER_SNAPSHOTS_SQL = f"""
+WITH o AS (SELECT * FROM order_headers_earlier), n AS (SELECT * FROM order_headers),
+both_keys AS (
+  SELECT o.sales_order_id FROM o JOIN n ON o.sales_order_id = n.sales_order_id WHERE NOT ({_DIFF_SAME}))
+SELECT {_DIFF_COLS}, 'insert' AS _op, CAST(1 AS BIGINT) AS _seq, TIMESTAMP '2025-01-01 00:00:00' AS _ts
+FROM n WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.sales_order_id = n.sales_order_id)
+UNION ALL
+SELECT {_DIFF_COLS}, 'delete', 1, TIMESTAMP '2025-01-01 00:00:00'
+FROM o WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.sales_order_id = o.sales_order_id)
+UNION ALL
+SELECT {_DIFF_COLS}, 'update_before', 1, TIMESTAMP '2025-01-01 00:00:00'
+FROM o WHERE sales_order_id IN (SELECT sales_order_id FROM both_keys)
+UNION ALL
+SELECT {_DIFF_COLS}, 'update_after', 1, TIMESTAMP '2025-01-01 00:00:00'
+FROM n WHERE sales_order_id IN (SELECT sales_order_id FROM both_keys)
+"""
+
+APPEND_ORDER_ROWS_SQL = f"""
+SELECT * FROM order_headers
+UNION ALL
+SELECT sales_order_id, 0, order_date, due_date, NULL, 1, true, NULL, account_number, customer_id,
+       ship_to_address_id, bill_to_address_id, ship_method, NULL, 0, 0, 0, NULL,
+       TIMESTAMP '2025-01-01 00:00:00'
+FROM order_headers_earlier e
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.sales_order_id = e.sales_order_id)
+"""
+
+VALIDATE_ORDER_LINES_SQL = """
+SELECT * FROM (
+  SELECT l.*, CASE
+    WHEN order_qty IS NULL OR order_qty <= 0 THEN 'bad_quantity'
+    WHEN unit_price IS NULL OR unit_price <= 0 THEN 'bad_price'
+    WHEN unit_price_discount IS NULL OR unit_price_discount < 0 OR unit_price_discount >= 1
+      THEN 'bad_discount'
+    WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id) THEN 'unknown_product'
+    WHEN NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.sales_order_id = l.sales_order_id)
+      THEN 'orphan_line'
+    END AS reject_reason
+  FROM order_lines l) WHERE reject_reason IS NOT NULL
+"""
