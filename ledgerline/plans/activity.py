@@ -340,3 +340,63 @@ FROM o CROSS JOIN size
 JOIN pool p ON p.idx = {_draw_sql(SEED, "link:fallback", "o.sales_order_id")} % size.m
 WHERE o.n IS NULL
 """
+
+_HEADER_SELECT = ("sales_order_id, revision_number, order_date, due_date, ship_date, status, "
+                  "online_order_flag, purchase_order_number, account_number, customer_id, "
+                  "ship_to_address_id, bill_to_address_id, ship_method, credit_card_approval_code, "
+                  "sub_total, tax_amt, freight, comment, modified_date")
+
+SHIP_PENDING_ORDERS_SQL = f"""
+WITH m AS (SELECT *, coalesce(status = 1 AND {_draw_sql(SEED, "ship", "sales_order_id")} < {_HALF}, false)
+                    AS hit FROM order_headers)
+SELECT sales_order_id,
+       CASE WHEN hit THEN revision_number + 1 ELSE revision_number END AS revision_number,
+       order_date, due_date,
+       CASE WHEN hit THEN TIMESTAMP '2025-01-01 00:00:00' ELSE ship_date END AS ship_date,
+       CASE WHEN hit THEN 5 ELSE status END AS status,
+       online_order_flag, purchase_order_number, account_number, customer_id, ship_to_address_id,
+       bill_to_address_id, ship_method, credit_card_approval_code, sub_total, tax_amt, freight, comment,
+       CASE WHEN hit THEN TIMESTAMP '2025-01-01 00:00:00' ELSE modified_date END AS modified_date
+FROM m
+"""
+
+CANCEL_PENDING_ORDERS_SQL = f"""
+WITH chosen AS (
+  SELECT sales_order_id FROM order_headers
+  WHERE status = 1 AND {_draw_sql(SEED, "cancel", "sales_order_id")} < {int(round(0.1 * (1 << 60)))})
+SELECT {_HEADER_SELECT} FROM order_headers h
+WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.sales_order_id = h.sales_order_id)
+"""
+
+_BUYER_SELECT_PHONE = ("customer_id, name_style, title, first_name, middle_name, last_name, "
+                       "company_name, sales_person, email_address, {phone} AS phone, "
+                       "password_hash, password_salt, {stamp} AS modified_date")
+
+UPDATE_CUSTOMER_PHONES_SQL = f"""
+WITH chosen AS (
+  SELECT customer_id FROM buyers
+  ORDER BY {_draw_sql(SEED, "phones", "customer_id")}, customer_id NULLS FIRST LIMIT 20),
+b AS (SELECT *, customer_id IN (SELECT customer_id FROM chosen) AS hit FROM buyers)
+SELECT {_BUYER_SELECT_PHONE.format(
+    phone="CASE WHEN hit THEN ['415', '650', '510', '408', '925', '707', '831', '209']["
+          f"1 + {_draw_sql(SEED, 'phones:new:area', 'customer_id')} % 8] || '-' || "
+          f"lpad(CAST({_draw_sql(SEED, 'phones:new:mid', 'customer_id')} % 1000 AS VARCHAR), 3, '0') "
+          f"|| '-' || lpad(CAST({_draw_sql(SEED, 'phones:new:last', 'customer_id')} % 10000 AS VARCHAR), "
+          "4, '0') ELSE phone END",
+    stamp="CASE WHEN hit THEN TIMESTAMP '2025-01-01 00:00:00' ELSE modified_date END")}
+FROM b
+"""
+
+UPDATE_BUYERS_FROM_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (customer_id, _seq, _op) * FROM buyer_changes
+           WHERE _op = 'update_after' AND customer_id IS NOT NULL),
+top AS (SELECT DISTINCT customer_id, phone FROM (
+          SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY _seq DESC) AS rk FROM f)
+        WHERE rk = 1),
+b AS (SELECT b.*, t.phone AS new_phone, t.customer_id IS NOT NULL AS hit
+      FROM buyers b LEFT JOIN top t ON t.customer_id = b.customer_id)
+SELECT {_BUYER_SELECT_PHONE.format(
+    phone="CASE WHEN hit THEN new_phone ELSE phone END",
+    stamp="CASE WHEN hit THEN TIMESTAMP '2025-01-01 00:00:00' ELSE modified_date END")}
+FROM b
+"""

@@ -63,3 +63,43 @@ def stream_land_order_changes(spark: SparkSession, tables: str) -> DataFrame:
                             run_folder(spark, "stream_land"), schemas.ORDER_CHANGES,
                             ORDER_FEED_REQUIRED)
     return bronze.select(*FEED_COLUMNS, "ingest_batch")
+
+
+# DuckDB statements that state the same results as the streaming jobs above
+# when nothing arrives later than the lateness bound, used as test oracles.
+STREAM_ORDER_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT ON (sales_order_id, _seq, _op) *,
+                  CASE WHEN _op IN ('insert', 'update_after') THEN 1 ELSE -1 END AS sgn
+           FROM order_changes WHERE _ts IS NOT NULL)
+SELECT time_bucket(INTERVAL 5 MINUTE, timezone('UTC', _ts)) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, timezone('UTC', _ts)) + INTERVAL 5 MINUTE AS window_end,
+       count(*) FILTER (WHERE _op = 'insert') AS created,
+       count(*) FILTER (WHERE _op = 'update_after' AND status = 5) AS shipped,
+       count(*) FILTER (WHERE _op = 'delete') AS cancelled,
+       CAST(coalesce(sum(CASE WHEN status = 1 THEN sgn ELSE 0 END), 0) AS BIGINT) AS pending_delta,
+       CAST(coalesce(sum(CASE WHEN status = 5 THEN sgn ELSE 0 END), 0) AS BIGINT) AS shipped_delta
+FROM d GROUP BY 1
+"""
+
+STREAM_ORDER_STATUS_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT ON (sales_order_id, _seq, _op) *,
+                  CASE WHEN _op IN ('insert', 'update_after') THEN 1 ELSE -1 END AS sgn
+           FROM order_changes
+           WHERE sales_order_id IS NOT NULL AND _seq IS NOT NULL AND _op IS NOT NULL
+           UNION ALL
+           SELECT *, CASE WHEN _op IN ('insert', 'update_after') THEN 1 ELSE -1 END
+           FROM order_changes
+           WHERE sales_order_id IS NULL OR _seq IS NULL OR _op IS NULL)
+SELECT CAST(coalesce(sum(CASE WHEN _op IN ('insert', 'delete') THEN sgn ELSE 0 END), 0) AS BIGINT)
+         AS total_orders,
+       CAST(coalesce(sum(CASE WHEN status = 1 THEN sgn ELSE 0 END), 0) AS BIGINT) AS pending_orders,
+       CAST(coalesce(sum(CASE WHEN status = 5 THEN sgn ELSE 0 END), 0) AS BIGINT) AS shipped_orders
+FROM d
+"""
+
+DEDUPE_ORDER_CHANGES_SQL = """
+SELECT DISTINCT ON (sales_order_id, _seq, _op) * FROM order_changes
+WHERE sales_order_id IS NOT NULL AND _seq IS NOT NULL AND _op IS NOT NULL
+UNION ALL
+SELECT * FROM order_changes WHERE sales_order_id IS NULL OR _seq IS NULL OR _op IS NULL
+"""

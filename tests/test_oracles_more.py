@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same_rows
 from ledgerline.operators import quality
-from ledgerline.plans import activity, loading
+from ledgerline.plans import activity, loading, streams
 
 CASES = [
     (activity.sample_pending_fraction, activity.SAMPLE_PENDING_FRACTION_SQL),
@@ -33,6 +33,13 @@ CASES = [
     (loading.append_order_rows, loading.APPEND_ORDER_ROWS_SQL),
     (loading.validate_order_lines, loading.VALIDATE_ORDER_LINES_SQL),
     (loading.distinct_sales_persons, quality.DISTINCT_SALES_PERSONS_SQL),
+    (activity.ship_pending_orders, activity.SHIP_PENDING_ORDERS_SQL),
+    (activity.cancel_pending_orders, activity.CANCEL_PENDING_ORDERS_SQL),
+    (activity.update_customer_phones, activity.UPDATE_CUSTOMER_PHONES_SQL),
+    (activity.update_buyers_from, activity.UPDATE_BUYERS_FROM_SQL),
+    (streams.stream_order_activity, streams.STREAM_ORDER_ACTIVITY_SQL),
+    (streams.stream_order_status_totals, streams.STREAM_ORDER_STATUS_TOTALS_SQL),
+    (streams.dedupe_order_changes, streams.DEDUPE_ORDER_CHANGES_SQL),
 ]
 
 
