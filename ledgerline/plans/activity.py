@@ -400,3 +400,23 @@ SELECT {_BUYER_SELECT_PHONE.format(
     stamp="CASE WHEN hit THEN TIMESTAMP '2025-01-01 00:00:00' ELSE modified_date END")}
 FROM b
 """
+
+ASSIGN_DENSE_KEYS_SQL = """
+SELECT sales_order_detail_id,
+       row_number() OVER (ORDER BY modified_date NULLS FIRST, sales_order_id NULLS FIRST,
+                                   sales_order_detail_id NULLS FIRST) AS new_id
+FROM order_lines
+"""
+
+ASSIGN_CITY_AND_STREET_SQL = f"""
+WITH c AS (SELECT customer_id,
+                  [{", ".join(f"'{s}'" for s in activity.STREETS)}][
+                      1 + {_draw_sql(SEED, "address:street", "customer_id")} % {len(activity.STREETS)}] AS street,
+                  [{", ".join(f"{{'city': '{c}', 'state': '{st}', 'zip': '{z}'}}" for c, st, z in activity.CITIES)}][
+                      1 + {_draw_sql(SEED, "address:city", "customer_id")} % {len(activity.CITIES)}] AS place,
+                  100 + {_draw_sql(SEED, "address:house", "customer_id")} % 9900 AS house
+           FROM buyers)
+SELECT customer_id, CAST(house AS VARCHAR) || ' ' || street AS address_line1, place.city AS city,
+       place.state AS state_province, place.zip AS postal_code, 'United States' AS country_region
+FROM c
+"""

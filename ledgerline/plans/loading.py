@@ -304,3 +304,35 @@ SELECT * FROM (
     END AS reject_reason
   FROM order_lines l) WHERE reject_reason IS NOT NULL
 """
+
+_RECONCILE_DIFFS = ", ".join(
+    f"CASE WHEN r.{c} IS DISTINCT FROM c.{c} THEN '{c}' END" for c in sorted(HEADER_COLUMNS))
+
+RECONCILE_FEED_WITH_SNAPSHOT_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY sales_order_id
+      ORDER BY _seq DESC, CASE _op WHEN 'update_before' THEN 0 WHEN 'insert' THEN 1
+                                   WHEN 'update_after' THEN 2 WHEN 'delete' THEN 3 ELSE -1 END DESC,
+               _ts DESC NULLS LAST) AS rn
+    FROM order_changes
+    WHERE _op IN ('insert', 'update_after', 'delete') AND sales_order_id IS NOT NULL
+      AND _seq IS NOT NULL AND _ts <= TIMESTAMPTZ '2024-12-31 18:00:00+00') WHERE rn = 1),
+r AS (
+  SELECT {_DIFF_COLS} FROM order_headers_earlier t
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.sales_order_id = t.sales_order_id)
+  UNION ALL SELECT {_DIFF_COLS} FROM latest WHERE _op <> 'delete'),
+j AS (
+  SELECT coalesce(r.sales_order_id, c.sales_order_id) AS sales_order_id,
+         r.sales_order_id IS NOT NULL AS in_r, c.sales_order_id IS NOT NULL AS in_c,
+         list_filter([{_RECONCILE_DIFFS}], lambda x: x IS NOT NULL) AS diffs
+  FROM r FULL OUTER JOIN order_headers c ON r.sales_order_id = c.sales_order_id)
+SELECT sales_order_id,
+       CASE WHEN in_r AND NOT in_c THEN 'missing_in_snapshot'
+            WHEN in_c AND NOT in_r THEN 'missing_in_replay'
+            ELSE 'values_differ' END AS mismatch,
+       CASE WHEN in_r AND in_c THEN diffs ELSE CAST([] AS VARCHAR[]) END AS differing_columns
+FROM j
+WHERE NOT (in_r AND in_c) OR len(diffs) > 0
+"""

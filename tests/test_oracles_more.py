@@ -40,6 +40,9 @@ CASES = [
     (streams.stream_order_activity, streams.STREAM_ORDER_ACTIVITY_SQL),
     (streams.stream_order_status_totals, streams.STREAM_ORDER_STATUS_TOTALS_SQL),
     (streams.dedupe_order_changes, streams.DEDUPE_ORDER_CHANGES_SQL),
+    (activity.assign_dense_keys, activity.ASSIGN_DENSE_KEYS_SQL),
+    (activity.assign_city_and_street, activity.ASSIGN_CITY_AND_STREET_SQL),
+    (loading.reconcile_feed_with_snapshot, loading.RECONCILE_FEED_WITH_SNAPSHOT_SQL),
 ]
 
 
