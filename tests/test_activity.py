@@ -179,3 +179,33 @@ def test_approx_quantiles_rank_within_tolerance(spark, sf):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert any(abs(k - target) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_cycle_receipts_match_table_changes(spark, sf, scratch):
+    names = ["buyers", "street_addresses", "buyer_address_links", "products", "order_headers",
+             "order_lines", "product_categories"]
+    t = {n: load(spark, sf, n) for n in names}
+    result = activity.run_cycle(spark, t, seed=11, as_of=AS_OF, work=f"{scratch}/cycle")
+    r, new = result.receipt, result.tables
+    before_orders = t["order_headers"].count()
+    after = new["order_headers"]
+    assert after.count() == before_orders + r["OrdersCreated"] - r["OrdersCancelled"]
+    assert new["buyers"].count() == t["buyers"].count() + r["CustomersCreated"]
+    assert 10 <= r["CustomersCreated"] <= 20 and r["CustomersUpdated"] == 20
+    # Shipped rows, new orders included, carry the cycle's stamp.
+    shipped_now = after.where((F.col("modified_date") == F.lit(AS_OF)) & (F.col("status") == 5))
+    assert shipped_now.count() == r["OrdersShipped"]
+    # No line is left without its header among the cycle's own orders, and
+    # every new order refers to existing customers and addresses.
+    assert new["order_lines"].join(after, "sales_order_id", "left_anti") \
+        .where(F.col("modified_date") == F.lit(AS_OF)).count() == 0
+    fresh = after.where(F.col("order_date") == F.lit(AS_OF))
+    assert fresh.join(new["buyers"], "customer_id", "left_anti").count() == 0
+    assert fresh.join(new["street_addresses"].withColumnRenamed("address_id", "ship_to_address_id"),
+                      "ship_to_address_id", "left_anti").count() == 0
+    before_checks = {row.rule: row.violations for row in quality.check_integrity(t).collect()}
+    after_checks = {row.rule: row.violations
+                    for row in quality.check_integrity({**t, **new}).collect()}
+    for rule, v in after_checks.items():
+        if rule.startswith("duplicate_key"):
+            assert v == before_checks[rule], rule
