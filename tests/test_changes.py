@@ -132,3 +132,13 @@ def test_reconcile_finds_only_real_disagreements(spark, sf):
     got = changes.reconcile(earlier, feed, load(spark, sf, "order_headers"), KEY, cut).collect()
     assert all(r.mismatch in ("missing_in_snapshot", "missing_in_replay", "values_differ") for r in got)
     assert all((r.mismatch == "values_differ") == (len(r.differing_columns) > 0) for r in got)
+
+
+def test_change_counts_count_an_update_pair_once(spark):
+    schema = "k long, v string, _op string, _seq long, _ts timestamp"
+    ts = dt.datetime(2024, 1, 1)
+    feed = spark.createDataFrame([(1, "a", "insert", 1, ts), (1, "a", "insert", 1, ts),
+                                  (2, "b", "update_before", 4, ts), (2, "c", "update_after", 4, ts),
+                                  (3, "d", "delete", 2, ts)], schema)
+    got = changes.change_counts(feed, "k").first()
+    assert (got.created, got.updated, got.deleted) == (1, 1, 1)
