@@ -157,7 +157,9 @@ def update_customer_phones(spark: SparkSession, tables: str, n: int = 20, seed:
     updated = activity.replace_phones(buyers, n, seed, as_of)
     out = run_folder(spark, "update_phones")
     write_version(updated, f"{out}/buyers")
-    write_receipt(spark, f"{out}/receipts", {"CustomersUpdated": min(n, buyers.count())}, as_of)
+    distinct_ids = buyers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    write_receipt(spark, f"{out}/receipts", {"CustomersUpdated": min(n, distinct_ids.count())},
+                  as_of)
     return spark.read.parquet(f"{out}/buyers")
 
 
@@ -374,8 +376,8 @@ _BUYER_SELECT_PHONE = ("customer_id, name_style, title, first_name, middle_name,
 
 UPDATE_CUSTOMER_PHONES_SQL = f"""
 WITH chosen AS (
-  SELECT customer_id FROM buyers
-  ORDER BY {_draw_sql(SEED, "phones", "customer_id")}, customer_id NULLS FIRST LIMIT 20),
+  SELECT customer_id FROM (SELECT DISTINCT customer_id FROM buyers WHERE customer_id IS NOT NULL)
+  ORDER BY {_draw_sql(SEED, "phones", "customer_id")}, customer_id LIMIT 20),
 b AS (SELECT *, customer_id IN (SELECT customer_id FROM chosen) AS hit FROM buyers)
 SELECT {_BUYER_SELECT_PHONE.format(
     phone="CASE WHEN hit THEN ['415', '650', '510', '408', '925', '707', '831', '209']["
