@@ -17,23 +17,27 @@ from ledgerline.sources.tables import load
 
 def sample_pending_fraction(spark: SparkSession, tables: str, percent: float = 50,
                             seed: int = SEED) -> DataFrame:
+    """Each pending order kept with probability one half, repeatably."""
     headers = load(spark, tables, "order_headers")
     return sampling.sample_fraction(headers, "sales_order_id", percent, seed,
                                     where=F.col("status") == 1, tag="pending")
 
 
 def sample_buyers_n(spark: SparkSession, tables: str, n: int = 20, seed: int = SEED) -> DataFrame:
+    """Exactly twenty customers chosen uniformly, repeatably."""
     return sampling.sample_n(load(spark, tables, "buyers"), "customer_id", n, seed, tag="buyers")
 
 
 def pick_address_per_buyer(spark: SparkSession, tables: str, n: int = 1,
                            seed: int = SEED) -> DataFrame:
+    """One random linked address per customer."""
     links = load(spark, tables, "buyer_address_links")
     return sampling.sample_per_group(links, "customer_id", ["customer_id", "address_id"], n, seed,
                                      tag="address")
 
 
 def assign_sales_person(spark: SparkSession, tables: str, seed: int = SEED) -> DataFrame:
+    """One sales person per customer, drawn from the distinct existing values."""
     buyers = load(spark, tables, "buyers", ["customer_id", "sales_person"])
     pool = distinct_values(buyers, "sales_person", "_key", "_person").select(
         F.col("_person").alias("sales_person"))
@@ -42,10 +46,12 @@ def assign_sales_person(spark: SparkSession, tables: str, seed: int = SEED) -> D
 
 
 def assign_city_and_street(spark: SparkSession, tables: str, seed: int = SEED) -> DataFrame:
+    """A synthetic street address per customer from the street and city pools."""
     return activity.assign_street_addresses(load(spark, tables, "buyers", ["customer_id"]), seed)
 
 
 def choose_ship_address(spark: SparkSession, tables: str, seed: int = SEED) -> DataFrame:
+    """Each order's ship-to address from its customer's links, else any address."""
     orders = load(spark, tables, "order_headers", ["sales_order_id", "customer_id"])
     addresses = load(spark, tables, "street_addresses", ["address_id"])
     if addresses.isEmpty():
@@ -56,6 +62,7 @@ def choose_ship_address(spark: SparkSession, tables: str, seed: int = SEED) -> D
 
 
 def split_orders_by_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Every order header flagged by whether it has lines."""
     return joins.in_key_set(load(spark, tables, "order_headers"),
                             load(spark, tables, "order_lines", ["sales_order_id"]),
                             "sales_order_id")
@@ -63,12 +70,14 @@ def split_orders_by_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def expand_order_lines(spark: SparkSession, tables: str, lo: int = 1, hi: int = 5,
                        seed: int = SEED) -> DataFrame:
+    """One to five numbered line slots per order."""
     orders = load(spark, tables, "order_headers", ["sales_order_id"])
     return joins.expand_children(orders, "sales_order_id", lo, hi, seed).select(
         "sales_order_id", F.col("line_number").cast("int"))
 
 
 def assign_dense_keys(spark: SparkSession, tables: str, start_after: int = 0) -> DataFrame:
+    """Dense new keys for order lines in modified-date, order, line order."""
     lines = load(spark, tables, "order_lines",
                  ["modified_date", "sales_order_id", "sales_order_detail_id"])
     return keys.assign_dense_keys(lines, ["modified_date", "sales_order_id", "sales_order_detail_id"],
@@ -77,6 +86,7 @@ def assign_dense_keys(spark: SparkSession, tables: str, start_after: int = 0) ->
 
 def update_orders_where(spark: SparkSession, tables: str, cutoff=SHIP_CUTOFF,
                         as_of=AS_OF) -> DataFrame:
+    """Ship pending orders placed up to the cutoff, in one projection."""
     headers = load(spark, tables, "order_headers")
     t = ntz(as_of)
     cond = (F.col("status") == 1) & (F.col("order_date") <= ntz(cutoff))
@@ -114,6 +124,7 @@ def delete_orders_cascade(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mask_buyer_contacts(spark: SparkSession, tables: str, seed: int = SEED) -> DataFrame:
+    """A shareable customer table: phones replaced, e-mails pseudonymised."""
     return masking.mask_contacts(load(spark, tables, "buyers"), seed)
 
 
@@ -142,6 +153,7 @@ def generate_orders(spark: SparkSession, tables: str, n: int = 100, seed: int =
 
 def ship_pending_orders(spark: SparkSession, tables: str, seed: int = SEED, as_of=AS_OF,
                         percent: float = 50) -> DataFrame:
+    """Ship about half of the pending orders; writes a new version and a receipt."""
     headers = load(spark, tables, "order_headers")
     shipped = activity.ship_orders(headers, seed, as_of, percent)
     out = run_folder(spark, "ship_orders")
@@ -153,6 +165,7 @@ def ship_pending_orders(spark: SparkSession, tables: str, seed: int = SEED, as_o
 
 def update_customer_phones(spark: SparkSession, tables: str, n: int = 20, seed: int = SEED,
                            as_of=AS_OF) -> DataFrame:
+    """New synthetic phones for twenty random customers; writes a new version."""
     buyers = load(spark, tables, "buyers")
     updated = activity.replace_phones(buyers, n, seed, as_of)
     out = run_folder(spark, "update_phones")
@@ -166,6 +179,7 @@ def update_customer_phones(spark: SparkSession, tables: str, n: int = 20, seed:
 def generate_customers(spark: SparkSession, tables: str, seed: int = SEED, as_of=AS_OF,
                        min_count: int = 10, max_count: int = 20,
                        domain: str = "example.com") -> DataFrame:
+    """New customers with one address and link each; writes new table versions."""
     t = _tables(spark, tables, ["buyers", "street_addresses", "buyer_address_links"])
     made = activity.onboard_customers(spark, t["buyers"], t["street_addresses"],
                                       t["buyer_address_links"], seed, as_of, min_count, max_count,
@@ -181,6 +195,7 @@ def generate_customers(spark: SparkSession, tables: str, seed: int = SEED, as_of
 
 def cancel_pending_orders(spark: SparkSession, tables: str, seed: int = SEED,
                           percent: float = 10, as_of=AS_OF) -> DataFrame:
+    """Cancel about a tenth of the pending orders with their lines; writes new versions."""
     headers = load(spark, tables, "order_headers")
     lines = load(spark, tables, "order_lines")
     kept, kept_lines, chosen = activity.cancel_orders(headers, lines, seed, percent)

@@ -57,16 +57,19 @@ def extract_window(spark: SparkSession, df: DataFrame, name: str, since: dt.date
 
 
 def incremental_extract_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """Order headers changed in the cursor window; records the next high-water mark."""
     return extract_window(spark, load(spark, tables, "order_headers"), "order_headers",
                           EXTRACT_SINCE, EXTRACT_UNTIL)[0]
 
 
 def incremental_extract_buyers(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers changed in the cursor window; records the next high-water mark."""
     return extract_window(spark, load(spark, tables, "buyers"), "buyers",
                           EXTRACT_SINCE, EXTRACT_UNTIL)[0]
 
 
 def incremental_extract_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Order lines changed in the cursor window; records the next high-water mark."""
     return extract_window(spark, load(spark, tables, "order_lines"), "order_lines",
                           EXTRACT_SINCE, EXTRACT_UNTIL)[0]
 
@@ -85,6 +88,7 @@ def merge_order_increment(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def apply_order_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the order feed into the earlier header copy; writes a new version."""
     result = changes.apply_changes(load(spark, tables, "order_headers_earlier"),
                                    load(spark, tables, "order_changes"), "sales_order_id")
     out = run_folder(spark, "order_headers_applied")
@@ -93,6 +97,7 @@ def apply_order_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def apply_buyer_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Bring the customer table up to date from its change feed; writes a new version."""
     result = changes.apply_changes(load(spark, tables, "buyers"),
                                    load(spark, tables, "buyer_changes"), "customer_id")
     out = run_folder(spark, "buyers_applied")
@@ -124,6 +129,7 @@ def append_order_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def price_order_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Order lines priced from the catalogue, with exact line amounts."""
     return pricing.price_lines(load(spark, tables, "order_lines"), load(spark, tables, "products"))
 
 
@@ -137,23 +143,27 @@ def rollup_order_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def audit_order_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders whose stored totals differ from the totals recomputed from lines."""
     return pricing.audit_totals(load(spark, tables, "order_headers"),
                                 load(spark, tables, "order_lines"))
 
 
 def order_state_as_of(spark: SparkSession, tables: str,
                       t: dt.datetime = EARLIER_EXTRACT) -> DataFrame:
+    """The order header table at an instant, rebuilt from the feed."""
     return changes.state_as_of(load(spark, tables, "order_changes"), "sales_order_id",
                                HEADER_COLUMNS, t)
 
 
 def net_order_changes(spark: SparkSession, tables: str, t1: dt.datetime = EARLIER_EXTRACT,
                       t2: dt.datetime = CURRENT_EXTRACT) -> DataFrame:
+    """One net change per order between two instants of the feed."""
     return changes.net_changes(load(spark, tables, "order_changes"), "sales_order_id",
                                HEADER_COLUMNS, t1, t2)
 
 
 def order_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Versions of every order with validity intervals and a deleted flag."""
     return changes.version_history(load(spark, tables, "order_changes"), "sales_order_id",
                                    ["status", "revision_number", "ship_date", "sub_total",
                                     "modified_date"])
@@ -169,14 +179,17 @@ def buyer_scd2_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_order_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per creation day: orders created and later shipped, cancelled or still open."""
     return changes.daily_outcomes(load(spark, tables, "order_changes"))
 
 
 def pending_backlog_by_cycle(spark: SparkSession, tables: str) -> DataFrame:
+    """Pending orders at the end of every five-minute cycle, from the feed."""
     return changes.pending_backlog_by_cycle(load(spark, tables, "order_changes"))
 
 
 def cycle_receipts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per five-minute cycle: orders created, shipped, cancelled; customers created, updated."""
     return changes.cycle_receipts(load(spark, tables, "order_changes"),
                                   load(spark, tables, "buyer_changes"))
 
@@ -193,6 +206,7 @@ def quarantine_bad_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 def reconcile_feed_with_snapshot(spark: SparkSession, tables: str,
                                  cut: dt.datetime = CURRENT_EXTRACT) -> DataFrame:
+    """Orders where earlier extract plus feed disagrees with the current extract."""
     return changes.reconcile(load(spark, tables, "order_headers_earlier"),
                              load(spark, tables, "order_changes"),
                              load(spark, tables, "order_headers"), "sales_order_id", cut)
@@ -211,26 +225,31 @@ def validate_order_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def check_integrity(spark: SparkSession, tables: str) -> DataFrame:
+    """Duplicate keys and orphaned references for every key and foreign-key rule."""
     names = ["product_categories", "products", "buyers", "street_addresses",
              "buyer_address_links", "order_headers", "order_lines"]
     return quality.check_integrity({n: load(spark, tables, n) for n in names})
 
 
 def orders_without_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Order headers that have no line."""
     return quality.orders_without_lines(load(spark, tables, "order_headers"),
                                         load(spark, tables, "order_lines", ["sales_order_id"]))
 
 
 def buyers_without_address(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers with no customer-address link."""
     return quality.buyers_without_address(load(spark, tables, "buyers"),
                                           load(spark, tables, "buyer_address_links"))
 
 
 def duplicate_buyer_emails(spark: SparkSession, tables: str) -> DataFrame:
+    """E-mail addresses shared by two or more customers."""
     return quality.duplicate_emails(load(spark, tables, "buyers", ["customer_id", "email_address"]))
 
 
 def distinct_sales_persons(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales person values compared without case and trailing spaces, with counts."""
     return quality.distinct_values(load(spark, tables, "buyers", ["sales_person"]), "sales_person",
                                    "sales_person_key", "sales_person", "n_customers")
 

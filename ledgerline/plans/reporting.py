@@ -30,46 +30,56 @@ def database_status(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_order_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per order day: orders, customers, lines and summed stored totals."""
     return reports.daily_order_summary(load(spark, tables, "order_headers"),
                                        load(spark, tables, "order_lines", ["sales_order_id"]))
 
 
 def buyer_order_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per customer: orders, pending orders, first and last order, subtotal."""
     return reports.buyer_order_summary(load(spark, tables, "buyers", ["customer_id"]),
                                        load(spark, tables, "order_headers"))
 
 
 def fulfilment_delay_by_method(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean and largest order-to-ship delay per ship method."""
     return reports.fulfilment_delay_by_method(load(spark, tables, "order_headers"))
 
 
 def pending_backlog_age(spark: SparkSession, tables: str) -> DataFrame:
+    """Pending orders by age bucket at the report time."""
     return reports.pending_backlog_age(load(spark, tables, "order_headers"), AS_OF)
 
 
 def approx_daily_distinct_buyers(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct ordering customers per order day (theta sketch)."""
     return reports.approx_daily_distinct_buyers(load(spark, tables, "order_headers"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of subtotal per month."""
     return reports.approx_order_value_quantiles(load(spark, tables, "order_headers"))
 
 
 def top_products_by_revenue(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ten products with the highest line revenue."""
     return reports.top_products_by_revenue(load(spark, tables, "order_lines"),
                                            load(spark, tables, "products"), k)
 
 
 def top_products_per_category(spark: SparkSession, tables: str, n: int = 3) -> DataFrame:
+    """The three best-selling products of every category."""
     return reports.top_products_per_category(load(spark, tables, "order_lines"),
                                              load(spark, tables, "products"), n)
 
 
 def category_paths(spark: SparkSession, tables: str) -> DataFrame:
+    """Root, depth and name path of every product category."""
     return categories.category_paths(load(spark, tables, "product_categories"))
 
 
 def revenue_by_category_tree(spark: SparkSession, tables: str) -> DataFrame:
+    """Own and subtree revenue of every product category."""
     return categories.revenue_by_category_tree(load(spark, tables, "order_lines"),
                                                load(spark, tables, "products"),
                                                load(spark, tables, "product_categories"))

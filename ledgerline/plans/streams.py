@@ -26,39 +26,46 @@ FEED_COLUMNS = schemas.column_names(schemas.ORDER_CHANGES)
 
 
 def stream_apply_order_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep the header table current from the order feed read as a stream."""
     return jobs.apply_feed(spark, table_path(tables, "order_changes"), schemas.ORDER_CHANGES,
                            load(spark, tables, "order_headers_earlier"), "sales_order_id",
                            run_folder(spark, "stream_apply_orders"))
 
 
 def stream_apply_buyer_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep the customer table current from its feed read as a stream."""
     return jobs.apply_feed(spark, table_path(tables, "buyer_changes"), schemas.BUYER_CHANGES,
                            load(spark, tables, "buyers"), "customer_id",
                            run_folder(spark, "stream_apply_buyers"))
 
 
 def stream_order_activity(spark: SparkSession, tables: str, lateness: str = LATENESS) -> DataFrame:
+    """Order activity per five-minute event-time window, streamed."""
     return jobs.order_activity(spark, table_path(tables, "order_changes"),
                                run_folder(spark, "stream_activity"), lateness)
 
 
 def stream_approx_distinct_buyers_hourly(spark: SparkSession, tables: str,
                                          lateness: str = LATENESS) -> DataFrame:
+    """Estimated distinct ordering customers per event-time hour, streamed."""
     return jobs.hourly_distinct_buyers(spark, table_path(tables, "order_changes"),
                                        run_folder(spark, "stream_buyers_hourly"), lateness)
 
 
 def stream_order_status_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Running order, pending and shipped totals from the streamed feed."""
     return jobs.status_totals(spark, table_path(tables, "order_changes"),
                               run_folder(spark, "stream_totals"))
 
 
 def dedupe_order_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """The order feed with redelivered rows removed, read as a stream."""
     return jobs.dedupe_feed(spark, table_path(tables, "order_changes"),
                             run_folder(spark, "stream_dedupe")).select(*FEED_COLUMNS)
 
 
 def stream_land_order_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Land the order feed files in a bronze table, exactly once."""
     bronze = jobs.land_feed(spark, table_path(tables, "order_changes"),
                             run_folder(spark, "stream_land"), schemas.ORDER_CHANGES,
                             ORDER_FEED_REQUIRED)
