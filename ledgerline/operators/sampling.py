@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.draws import chance, draw
 from ledgerline.operators.keys import assign_dense_keys
 
-_HIST_BITS = 12  # sample_n first counts rows per 1/4096 slice of the draw range
+_HIST_BITS = 16  # sample_n first counts rows per 1/65536 slice of the draw range
 
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
@@ -41,7 +41,7 @@ def sample_n(df: DataFrame, key: str | Sequence[str], n: int, seed: int,
     """Exactly min(n, rows) rows, each subset of that size equally likely.
 
     Rows are ordered by (draw, key). A histogram of the draw's top bits (at
-    most 4096 counts, collected as scalars) finds the slice that holds the
+    most 65,536 counts, collected as scalars) finds the slice that holds the
     n-th row; only rows up to that slice are ranked, with the distributed
     dense ranking of :func:`assign_dense_keys`, so the work beyond one scan
     is proportional to n, and no task sorts the whole table.
