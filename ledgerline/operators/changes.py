@@ -344,7 +344,7 @@ def daily_outcomes(changes: DataFrame, key: str = "sales_order_id") -> DataFrame
 
 def cycle_receipts(order_changes: DataFrame, buyer_changes: DataFrame,
                    every: str = "5 minutes") -> DataFrame:
-    """Per five-minute window of ``_ts``: the receipts of the five simulator jobs."""
+    """Per five-minute window of ``_ts``: the receipts of the five activity jobs."""
     o = distinct_changes(order_changes, "sales_order_id").withColumn("_w", F.window("_ts", every))
     b = distinct_changes(buyer_changes, "customer_id").withColumn("_w", F.window("_ts", every))
     # A shipment is an after-image of status 5 whose before-image (same key
