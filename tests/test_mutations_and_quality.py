@@ -23,6 +23,7 @@ def test_update_where_sees_old_values_and_null_means_no_match(spark):
 
 
 def test_update_from_can_set_null_and_stamps_only_matches(spark):
+    # made-up phone values for the test
     df = spark.createDataFrame([(1, "555", dt.datetime(2024, 1, 1)), (2, "666", dt.datetime(2024, 1, 2))],
                                "k long, phone string, modified_date timestamp_ntz")
     upd = spark.createDataFrame([(1, None), (9, "x")], "k long, phone string")
