@@ -82,14 +82,26 @@ def compact_applied_feed(spark: SparkSession, work: str, target: DataFrame, key:
 
 def _windowed(spark: SparkSession, feed_path: str, feed_schema: T.StructType, work: str,
               build, close: bool, max_files_per_trigger: int | None) -> DataFrame:
+    """Run a windowed aggregation to the end of the available feed.
+
+    With ``close``, the last windows are flushed by an end-of-input marker.
+    When the feed is read in one go, the marker is placed before the run and
+    arrives with the data, so one run of two micro-batches emits everything.
+    When files are rationed per trigger, the marker could be read before
+    later files and make them late, so it is placed after a first run.
+    """
     prefer_rocksdb_state(spark)
+    marker_folder = f"{work}/end_of_input"
+    one_pass = close and not max_files_per_trigger
+    if one_pass:
+        write_end_of_input(spark, marker_folder, feed_schema)
     feed = feed_stream(spark, feed_path, feed_schema, max_files_per_trigger)
-    marker = empty_folder_stream(spark, f"{work}/end_of_input", feed_schema)
+    marker = empty_folder_stream(spark, marker_folder, feed_schema)
     windows = build(feed.unionByName(marker))
     out = BatchTable(f"{work}/windows", _schema_of(windows))
     drain(windows, f"{work}/checkpoint", out.write, output_mode="append")
-    if close:
-        write_end_of_input(spark, f"{work}/end_of_input", feed_schema)
+    if close and not one_pass:
+        write_end_of_input(spark, marker_folder, feed_schema)
         drain(windows, f"{work}/checkpoint", out.write, output_mode="append")
     return out.read(spark).drop("batch_id")
 
