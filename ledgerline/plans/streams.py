@@ -16,6 +16,7 @@ from ledgerline.sources import schemas
 from ledgerline.sources.sinks import run_folder
 from ledgerline.sources.tables import load, table_path
 from ledgerline.streaming import jobs
+from ledgerline.streaming.runner import state_partitions_for
 
 # Columns the ready-made landing job requires to be non-null. Parquet rows that
 # read under the declared types all fit, so none is required here; a caller
@@ -25,43 +26,56 @@ ORDER_FEED_REQUIRED: tuple[str, ...] = ()
 FEED_COLUMNS = schemas.column_names(schemas.ORDER_CHANGES)
 
 
+def _state_partitions(spark: SparkSession, tables: str, feed: str) -> int:
+    """State partitions sized from the feed's row count (one count of the feed)."""
+    return state_partitions_for(spark, load(spark, tables, feed, ["_seq"]).count())
+
+
 def stream_apply_order_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the header table current from the order feed read as a stream."""
     return jobs.apply_feed(spark, table_path(tables, "order_changes"), schemas.ORDER_CHANGES,
                            load(spark, tables, "order_headers_earlier"), "sales_order_id",
-                           run_folder(spark, "stream_apply_orders"))
+                           run_folder(spark, "stream_apply_orders"),
+                           state_partitions=_state_partitions(spark, tables, "order_changes"))
 
 
 def stream_apply_buyer_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the customer table current from its feed read as a stream."""
     return jobs.apply_feed(spark, table_path(tables, "buyer_changes"), schemas.BUYER_CHANGES,
                            load(spark, tables, "buyers"), "customer_id",
-                           run_folder(spark, "stream_apply_buyers"))
+                           run_folder(spark, "stream_apply_buyers"),
+                           state_partitions=_state_partitions(spark, tables, "buyer_changes"))
 
 
 def stream_order_activity(spark: SparkSession, tables: str, lateness: str = LATENESS) -> DataFrame:
     """Order activity per five-minute event-time window, streamed."""
     return jobs.order_activity(spark, table_path(tables, "order_changes"),
-                               run_folder(spark, "stream_activity"), lateness)
+                               run_folder(spark, "stream_activity"), lateness,
+                               state_partitions=_state_partitions(spark, tables, "order_changes"))
 
 
 def stream_approx_distinct_buyers_hourly(spark: SparkSession, tables: str,
                                          lateness: str = LATENESS) -> DataFrame:
     """Estimated distinct ordering customers per event-time hour, streamed."""
     return jobs.hourly_distinct_buyers(spark, table_path(tables, "order_changes"),
-                                       run_folder(spark, "stream_buyers_hourly"), lateness)
+                                       run_folder(spark, "stream_buyers_hourly"), lateness,
+                                       state_partitions=_state_partitions(spark, tables,
+                                                                          "order_changes"))
 
 
 def stream_order_status_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Running order, pending and shipped totals from the streamed feed."""
     return jobs.status_totals(spark, table_path(tables, "order_changes"),
-                              run_folder(spark, "stream_totals"))
+                              run_folder(spark, "stream_totals"),
+                              state_partitions=_state_partitions(spark, tables, "order_changes"))
 
 
 def dedupe_order_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The order feed with redelivered rows removed, read as a stream."""
     return jobs.dedupe_feed(spark, table_path(tables, "order_changes"),
-                            run_folder(spark, "stream_dedupe")).select(*FEED_COLUMNS)
+                            run_folder(spark, "stream_dedupe"),
+                            state_partitions=_state_partitions(spark, tables, "order_changes")
+                            ).select(*FEED_COLUMNS)
 
 
 def stream_land_order_changes(spark: SparkSession, tables: str) -> DataFrame:

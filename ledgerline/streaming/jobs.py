@@ -45,7 +45,8 @@ def _latest_base(spark: SparkSession, work: str) -> tuple[DataFrame | None, int]
 
 def apply_feed(spark: SparkSession, feed_path: str, feed_schema: T.StructType,
                target: DataFrame, key: str, work: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               state_partitions: int | None = None) -> DataFrame:
     """Keep ``target`` current from the feed; returns the current table.
 
     The current table is the newest compacted base (or ``target`` before the
@@ -58,7 +59,8 @@ def apply_feed(spark: SparkSession, feed_path: str, feed_schema: T.StructType,
     stream = feed_stream(spark, feed_path, feed_schema, max_files_per_trigger)
     latest = apply_changes_stream(stream, key, columns)
     deltas = BatchTable(f"{work}/changes", _schema_of(latest))
-    drain(latest, f"{work}/checkpoint", deltas.write, output_mode="update")
+    drain(latest, f"{work}/checkpoint", deltas.write, output_mode="update",
+          state_partitions=state_partitions)
     base, through = _latest_base(spark, work)
     pending = deltas.read(spark).where(F.col("batch_id") > through).drop("batch_id")
     return apply_changes(base.select(*columns) if base is not None else target, pending, key)
@@ -81,7 +83,8 @@ def compact_applied_feed(spark: SparkSession, work: str, target: DataFrame, key:
 
 
 def _windowed(spark: SparkSession, feed_path: str, feed_schema: T.StructType, work: str,
-              build, close: bool, max_files_per_trigger: int | None) -> DataFrame:
+              build, close: bool, max_files_per_trigger: int | None,
+              state_partitions: int | None = None) -> DataFrame:
     """Run a windowed aggregation to the end of the available feed.
 
     With ``close``, the last windows are flushed by an end-of-input marker.
@@ -99,7 +102,8 @@ def _windowed(spark: SparkSession, feed_path: str, feed_schema: T.StructType, wo
     marker = empty_folder_stream(spark, marker_folder, feed_schema)
     windows = build(feed.unionByName(marker))
     out = BatchTable(f"{work}/windows", _schema_of(windows))
-    drain(windows, f"{work}/checkpoint", out.write, output_mode="append")
+    drain(windows, f"{work}/checkpoint", out.write, output_mode="append",
+          state_partitions=state_partitions)
     if close and not one_pass:
         write_end_of_input(spark, marker_folder, feed_schema)
         drain(windows, f"{work}/checkpoint", out.write, output_mode="append")
@@ -108,28 +112,35 @@ def _windowed(spark: SparkSession, feed_path: str, feed_schema: T.StructType, wo
 
 def order_activity(spark: SparkSession, feed_path: str, work: str, lateness: str = "2 days",
                    every: str = "5 minutes", close: bool = True,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   state_partitions: int | None = None) -> DataFrame:
     """Emitted five-minute activity windows; ``close`` flushes the last windows of a bounded feed."""
     return _windowed(spark, feed_path, ORDER_CHANGES, work,
-                     lambda s: activity_stream(s, lateness, every), close, max_files_per_trigger)
+                     lambda s: activity_stream(s, lateness, every), close, max_files_per_trigger,
+                     state_partitions)
 
 
 def hourly_distinct_buyers(spark: SparkSession, feed_path: str, work: str,
                            lateness: str = "2 days", close: bool = True,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           state_partitions: int | None = None) -> DataFrame:
+    """Emitted hourly windows with their estimated distinct ordering customers."""
     return _windowed(spark, feed_path, ORDER_CHANGES, work,
-                     lambda s: distinct_buyers_stream(s, lateness), close, max_files_per_trigger)
+                     lambda s: distinct_buyers_stream(s, lateness), close, max_files_per_trigger,
+                     state_partitions)
 
 
 def status_totals(spark: SparkSession, feed_path: str, work: str, base_total: int = 0,
                   base_pending: int = 0, base_shipped: int = 0,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None,
+                  state_partitions: int | None = None) -> DataFrame:
     """The running totals after everything read so far, plus the base counts."""
     prefer_rocksdb_state(spark)
     feed = feed_stream(spark, feed_path, ORDER_CHANGES, max_files_per_trigger)
     totals = status_totals_stream(feed)
     out = BatchTable(f"{work}/totals", _schema_of(totals))
-    drain(totals, f"{work}/checkpoint", out.write, output_mode="complete")
+    drain(totals, f"{work}/checkpoint", out.write, output_mode="complete",
+          state_partitions=state_partitions)
     snapshots = out.read(spark)
     last = snapshots.agg(F.max("batch_id").alias("batch_id"))
     current = snapshots.join(last, "batch_id")
@@ -144,13 +155,15 @@ def status_totals(spark: SparkSession, feed_path: str, work: str, base_total: in
 
 def dedupe_feed(spark: SparkSession, feed_path: str, work: str,
                 identity: Sequence[str] = ("sales_order_id", "_seq", "_op"),
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None,
+                state_partitions: int | None = None) -> DataFrame:
     """The deduplicated feed appended so far, in arrival (batch) order."""
     prefer_rocksdb_state(spark)
     feed = feed_stream(spark, feed_path, ORDER_CHANGES, max_files_per_trigger)
     unique = dedupe_stream(feed, identity)
     out = BatchTable(f"{work}/unique", _schema_of(unique))
-    drain(unique, f"{work}/checkpoint", out.write, output_mode="append")
+    drain(unique, f"{work}/checkpoint", out.write, output_mode="append",
+          state_partitions=state_partitions)
     return out.read(spark)
 
 
