@@ -220,7 +220,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     found = with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     return stored(found.where(~base_failed()).select(
         *STATISTICS, (F.col("_quality") == 0).cast("int").alias("_bad"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("_part")).coalesce(1), "quality-training").coalesce(1)
+        F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("_part")).repartition(1), "quality-training").coalesce(1)
 
 
 def rules_for(docs: DataFrame, labels: DataFrame) -> list[Rule]:
