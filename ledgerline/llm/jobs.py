@@ -10,8 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, language, packing, quality_rules, simhash
-from ledgerline.llm.common import table
+from ledgerline.llm import (
+    binary_search,
+    bpe,
+    language,
+    licenses,
+    packing,
+    quality_rules,
+    secrets,
+    simhash,
+    urls,
+    warc,
+)
+from ledgerline.llm.common import stored, table
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -47,3 +58,45 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group the documents whose fingerprints are linked by steps of at most 3 bits."""
     found = simhash.near_duplicates(table(spark, root, "documents", "doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+# Hosts and path starts that are judged by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Judge the url of each page by fixed rules, else by its host's reputation.
+
+    A page counts as labelled if the last number in its url names a labelled
+    document, and as bad if that document is toxic or of low quality.
+    """
+    pages = table(spark, root, "pages", "page_id", "url").withColumn(
+        "doc_id", F.regexp_extract("url", r"/(\d{1,18})[^\d/]*/?[^/]*$", 1).try_cast("long"))
+    labels = table(spark, root, "labels", "doc_id", "quality", "toxic").groupBy("doc_id").agg(
+        F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
+    return urls.judge(pages.join(stored(labels, "page-labels"), "doc_id", "left"), URL_RULES)
+
+
+def nearest_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 nearest embeddings by sign code, for each one whose id is divisible by 20."""
+    codes = stored(table(spark, root, "embeddings", "vec_id", "embedding").select(
+        F.col("vec_id").alias("id"), binary_search.sign_code(F.col("embedding")).alias("code")), "sign-codes")
+    return binary_search.top_k(codes, codes.where("id % 20 = 0").withColumnRenamed("id", "query_id"), 10)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as WARC records, read the archives back and list what each record holds."""
+    return warc.archived(table(spark, root, "pages", "page_id", "url", "html"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Find the license notices in all documents."""
+    return licenses.scan(table(spark, root, "documents", "doc_id", "text"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Judge everything in the documents that looks like a credential; findings are shown as hashes."""
+    docs = table(spark, root, "documents", "doc_id", "text", "source").withColumnRenamed("source", "path")
+    return secrets.judged(docs).select(
+        "doc_id", "place", F.length("found").alias("length"), F.sha2("found", 256).alias("found_sha256"), "score",
+        "is_secret")
