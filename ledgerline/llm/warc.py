@@ -29,7 +29,6 @@ BREAK = "\r\n\r\n"
 LEAST_REVISIT_BYTES = 100
 # Records in an archive, at most.
 ARCHIVE_RECORDS = 2_000
-SALTS = 32
 
 
 def _one_line(value: Column) -> Column:
@@ -41,17 +40,17 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     """``pages(page_id, url, html)`` with payload, digest and the page that a repeated payload refers to.
 
     Of equal payloads of at least 100 bytes the one with the smallest page_id
-    is the response; the others refer to it. A page that a third of all rows
-    copy is salted, so no task gets all of its copies.
+    is the response; the others refer to it. Only repeated digests are joined,
+    from a written table, so Spark can broadcast a small one and split the
+    copies of a page that fill one key of a large one.
     """
     payload = F.coalesce("html", F.lit(""))
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"),
                           F.octet_length(payload).cast("long").alias("payload_bytes"))
     repeated = stored(hashed.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").select(
-        "digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")), "repeated-payloads")
-    salted = hashed.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
-    return salted.join(repeated, ["digest", "salt"], "left").select(
+        "digest", "first"), "repeated-payloads")
+    return hashed.join(repeated, "digest", "left").select(
         "page_id", "url", "payload", "digest", "payload_bytes",
         F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
 
@@ -79,25 +78,33 @@ def write_archives(pages: DataFrame, folder: str) -> None:
      .option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder))
 
 
-def _segments(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file, at, value)``: what follows each start line up to the next, and the byte where that line begins.
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file, part, line, value)``: what follows each start line up to the next, in the order of ``line``."""
+    return stored(spark.read.option("lineSep", START).text(folder).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("line"), "value"), "archive-lines")
+
+
+def _candidates(lines: DataFrame) -> DataFrame:
+    """``(file, line, at, next)``: the byte where each line's start mark begins, and where its successor must.
 
     A reader task knows where its part of a file begins but not how long the
     line is that it skips there. So places are summed up from the lengths of
     the lines before: first in a part, then over the parts of a file.
     """
-    read = stored(spark.read.option("lineSep", START).text(folder).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
-        F.monotonically_increasing_id().alias("line"), "value",
-        (F.octet_length("value") + len(START)).cast("long").alias("size")), "archive-lines")
-    parts = read.groupBy("file", "part").agg(F.sum("size").alias("size"))
+    header = F.substring_index("value", BREAK, 1)
+    length = F.regexp_extract(header, r"(?mi)^Content-Length:[ \t]*(\d{1,18})\s*$", 1).try_cast("long")
+    sized = stored(lines.select("file", "part", "line", (F.octet_length("value") + len(START)).cast("long").alias("size"),
+                                (len(START) + F.octet_length(header) + 2 * len(BREAK) + length).alias("record_size")),
+                   "archive-places")
     before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    begins = parts.select("file", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begins"))
+    begins = sized.groupBy("file", "part").agg(F.sum("size").alias("size")).select(
+        "file", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begins"))
     earlier = Window.partitionBy("file", "part").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    places = read.select("file", "part", "line", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("within"))
-    return read.join(places.join(begins, ["file", "part"]).select(
-        "file", "line", (F.col("begins") + F.col("within") - len(START)).alias("at")), ["file", "line"]).select(
-        "file", "at", "value")
+    within = F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    at = F.col("begins") + F.col("within") - len(START)
+    return stored(sized.withColumn("within", within).join(begins, ["file", "part"]).select(
+        "file", "line", at.alias("at"), (at + F.col("record_size")).alias("next")), "archive-candidates")
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -117,25 +124,28 @@ def reachable(links: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file, at, header, payload)`` for each record of the WARC files in ``folder``."""
-    segments = stored(_segments(spark, folder).where("at >= 0"), "archive-segments")
-    header = F.substring_index("value", BREAK, 1)
-    length = F.regexp_extract(header, r"(?mi)^Content-Length:[ \t]*(\d{1,18})\s*$", 1).try_cast("long")
-    after = F.col("at") + len(START) + F.octet_length(header) + 2 * len(BREAK) + length
-    found = reachable(segments.select("file", "at", after.alias("next")))
+    """``(file, header, payload)`` for each record of the WARC files in ``folder``.
+
+    Payloads move between tasks only where a record was cut in pieces.
+    """
+    lines = _lines(spark, folder)
+    candidates = _candidates(lines)
+    found = reachable(candidates.select("file", "at", "next"))
     order = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    owned = segments.select("file", "at").join(found.withColumn("own", F.col("at")), ["file", "at"], "left").select(
-        "file", "at", F.last("own", ignorenulls=True).over(order).alias("record"))
-    pieces = stored(segments.join(owned, ["file", "at"]), "archive-pieces")
-    split = pieces.where("at <> record").select("file", "record").distinct()
-    whole = pieces.join(split, ["file", "record"], "left_anti").select("file", F.col("record").alias("at"), "value")
-    joined = pieces.join(split, ["file", "record"], "left_semi").groupBy("file", "record").agg(
+    owned = stored(candidates.join(found.withColumn("own", F.col("at")), ["file", "at"], "left").select(
+        "file", "line", "at", F.last("own", ignorenulls=True).over(order).alias("record")), "archive-owners")
+    # What stands before the first record of a file belongs to none.
+    split = owned.where("at <> record").select("file", "record").distinct()
+    pieces = stored(owned.where("record is null").select("file", "line", "at", "record").union(
+        owned.join(split, ["file", "record"], "left_semi").select("file", "line", "at", "record")), "archive-pieces")
+    whole = lines.join(pieces.select("file", "line"), ["file", "line"], "left_anti").select("file", "value")
+    joined = lines.join(pieces.where("record is not null"), ["file", "line"]).groupBy("file", "record").agg(
         F.array_sort(F.collect_list(F.struct("at", "value"))).alias("pieces")).select(
-        "file", F.col("record").alias("at"), F.array_join("pieces.value", START).alias("value"))
+        "file", F.array_join("pieces.value", START).alias("value"))
+    header = F.substring_index("value", BREAK, 1)
     content = F.substring("value", F.length(header) + len(BREAK) + 1, F.length("value"))
     return whole.union(joined).select(
-        "file", "at", header.alias("header"),
-        F.substring(content, F.lit(1), F.length(content) - len(BREAK)).alias("payload"))
+        "file", header.alias("header"), F.substring(content, F.lit(1), F.length(content) - len(BREAK)).alias("payload"))
 
 
 def _field(name: str) -> Column:
