@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.sinks import materialized, run_folder
+from ledgerline.sources.sinks import run_folder
 from ledgerline.sources.tables import table_path
 
 def table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
@@ -15,7 +15,9 @@ def table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back, which cuts its lineage."""
-    return materialized(df, run_folder(df.sparkSession, purpose))
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def unused(df: DataFrame, name: str) -> str:
