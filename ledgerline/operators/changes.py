@@ -45,7 +45,8 @@ def op_rank(op: Column | None = None) -> Column:
 
 def sign(op: Column | None = None) -> Column:
     op = F.col("_op") if op is None else op
-    return F.when(op.isin(OP_INSERT, OP_UPDATE_AFTER), F.lit(1)).otherwise(F.lit(-1))
+    return (F.when(op.isin(OP_INSERT, OP_UPDATE_AFTER), F.lit(1))
+            .when(op.isin(OP_UPDATE_BEFORE, OP_DELETE), F.lit(-1)).otherwise(F.lit(0)))
 
 
 def distinct_changes(changes: DataFrame, key: str | Sequence[str]) -> DataFrame:

@@ -186,7 +186,7 @@ def order_line_fact(lines: DataFrame, headers: DataFrame, products: DataFrame,
 
     Headers meet their ship-to address first (one row per order; a hot
     address such as a house account is a skewed key that adaptive execution
-    splits), then lines meet headers on the order key, which is spread
+    splits, since addresses are unique and reach the join as they are), then lines meet headers on the order key, which is spread
     evenly. The catalogue and category roots are small dimensions; Spark
     broadcasts them when their measured size is under the broadcast
     threshold and shuffles them otherwise.
@@ -194,8 +194,7 @@ def order_line_fact(lines: DataFrame, headers: DataFrame, products: DataFrame,
     head = headers.select("sales_order_id", F.to_date("order_date").alias("order_day"),
                           "customer_id", "status", "ship_to_address_id")
     countries = addresses.select(F.col("address_id").alias("ship_to_address_id"),
-                                 F.col("country_region").alias("ship_country")
-                                 ).dropDuplicates(["ship_to_address_id"])
+                                 F.col("country_region").alias("ship_country"))
     head = head.join(countries, "ship_to_address_id", "left").drop("ship_to_address_id")
     prods = (products.select("product_id", F.col("name").alias("product_name"), "product_category_id")
              .dropDuplicates(["product_id"]))
@@ -209,9 +208,12 @@ def order_line_fact(lines: DataFrame, headers: DataFrame, products: DataFrame,
                     line_amount().alias("line_amount")))
 
 
-def touched_order_days(headers: DataFrame, lines: DataFrame, since: dt.datetime,
+def touched_order_days(headers: DataFrame, lines: DataFrame, changes: DataFrame, since: dt.datetime,
                        until: dt.datetime) -> DataFrame:
-    """Order days holding a header or a line stamped in (since, until].
+    """Order days holding a header or a line stamped, or an order changed, in (since, until].
+
+    The change feed adds the days of cancelled orders, which have no row left,
+    and the old days of orders that moved.
 
     A changed line points to its order's day through the header; the result
     is one row per day, so it stays small whatever the data volume.
@@ -222,7 +224,9 @@ def touched_order_days(headers: DataFrame, lines: DataFrame, since: dt.datetime,
     changed_orders = lines.where(stamped).select("sales_order_id").distinct()
     line_days = (headers.select("sales_order_id", F.to_date("order_date").alias("order_day"))
                  .join(changed_orders, "sales_order_id", "left_semi").select("order_day"))
-    return head_days.unionByName(line_days).where(F.col("order_day").isNotNull()).distinct()
+    changed = F.col("_ts").cast("timestamp_ntz")
+    feed_days = changes.where((changed > lo) & (changed <= hi)).select(F.to_date("order_date").alias("order_day"))
+    return head_days.unionByName(line_days).unionByName(feed_days).where(F.col("order_day").isNotNull()).distinct()
 
 
 def order_line_fact_for_days(lines: DataFrame, headers: DataFrame, products: DataFrame,

@@ -10,7 +10,7 @@ from ledgerline.operators import activity, joins, keys, masking, mutations, samp
 from ledgerline.operators.changes import distinct_changes
 from ledgerline.operators.quality import check_integrity, distinct_values
 from ledgerline.plans.defaults import AS_OF, SEED, SHIP_CUTOFF
-from ledgerline.sources.sinks import (run_folder, table_with_appended, write_receipt,
+from ledgerline.sources.sinks import (run_folder, write_receipt,
                                       write_version)
 from ledgerline.sources.tables import load
 
@@ -145,8 +145,6 @@ def generate_orders(spark: SparkSession, tables: str, n: int = 100, seed: int =
     write_version(made.tables["order_lines"], f"{out}/new_order_lines")
     headers = spark.read.parquet(f"{out}/new_order_headers")
     lines = spark.read.parquet(f"{out}/new_order_lines")
-    table_with_appended(t["order_lines"], lines, f"{out}/order_lines")
-    table_with_appended(t["order_headers"], headers, f"{out}/order_headers")
     write_receipt(spark, f"{out}/receipts", {"OrdersCreated": headers.count()}, as_of)
     return headers
 
@@ -187,7 +185,6 @@ def generate_customers(spark: SparkSession, tables: str, seed: int = SEED, as_of
     out = run_folder(spark, "generate_customers")
     for name, df in made.tables.items():
         write_version(df, f"{out}/new_{name}")
-        table_with_appended(t[name], spark.read.parquet(f"{out}/new_{name}"), f"{out}/{name}")
     created = spark.read.parquet(f"{out}/new_buyers")
     write_receipt(spark, f"{out}/receipts", {"CustomersCreated": created.count()}, as_of)
     return created

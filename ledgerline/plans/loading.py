@@ -18,7 +18,7 @@ from ledgerline.operators.mutations import append_rows
 from ledgerline.plans.defaults import (AS_OF, CURRENT_EXTRACT, EARLIER_EXTRACT, EXTRACT_SINCE,
                                        EXTRACT_UNTIL)
 from ledgerline.sources import schemas
-from ledgerline.sources.sinks import (record_mark, run_folder, stable_table, table_with_appended,
+from ledgerline.sources.sinks import (record_mark, append_rows_to, run_folder,
                                       write_version)
 from ledgerline.sources.tables import load
 
@@ -56,28 +56,32 @@ def extract_window(spark: SparkSession, df: DataFrame, name: str, since: dt.date
     return written.select(*df.columns), mark
 
 
-def incremental_extract_orders(spark: SparkSession, tables: str) -> DataFrame:
+def incremental_extract_orders(spark: SparkSession, tables: str, since: dt.datetime = EXTRACT_SINCE,
+                               until: dt.datetime = EXTRACT_UNTIL) -> DataFrame:
     """Order headers changed in the cursor window; records the next high-water mark."""
     return extract_window(spark, load(spark, tables, "order_headers"), "order_headers",
-                          EXTRACT_SINCE, EXTRACT_UNTIL)[0]
+                          since, until)[0]
 
 
-def incremental_extract_buyers(spark: SparkSession, tables: str) -> DataFrame:
+def incremental_extract_buyers(spark: SparkSession, tables: str, since: dt.datetime = EXTRACT_SINCE,
+                               until: dt.datetime = EXTRACT_UNTIL) -> DataFrame:
     """Customers changed in the cursor window; records the next high-water mark."""
     return extract_window(spark, load(spark, tables, "buyers"), "buyers",
-                          EXTRACT_SINCE, EXTRACT_UNTIL)[0]
+                          since, until)[0]
 
 
-def incremental_extract_lines(spark: SparkSession, tables: str) -> DataFrame:
+def incremental_extract_lines(spark: SparkSession, tables: str, since: dt.datetime = EXTRACT_SINCE,
+                              until: dt.datetime = EXTRACT_UNTIL) -> DataFrame:
     """Order lines changed in the cursor window; records the next high-water mark."""
     return extract_window(spark, load(spark, tables, "order_lines"), "order_lines",
-                          EXTRACT_SINCE, EXTRACT_UNTIL)[0]
+                          since, until)[0]
 
 
-def merge_order_increment(spark: SparkSession, tables: str) -> DataFrame:
+def merge_order_increment(spark: SparkSession, tables: str,
+                          watermark: dt.datetime | None = None) -> DataFrame:
     """Upsert the headers changed since the earlier copy's watermark; write a new version."""
     target = load(spark, tables, "order_headers_earlier")
-    watermark = target.agg(F.max("modified_date")).first()[0]
+    watermark = watermark or target.agg(F.max("modified_date")).first()[0]
     merged = changes.merge_increment(target, load(spark, tables, "order_headers"),
                                      "sales_order_id", watermark)
     out = run_folder(spark, "merged_order_headers")
@@ -105,27 +109,28 @@ def apply_buyer_changes(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def diff_order_snapshots(spark: SparkSession, tables: str, seq: int = 1) -> DataFrame:
+def diff_order_snapshots(spark: SparkSession, tables: str, seq: int = 1,
+                         as_of: dt.datetime = AS_OF) -> DataFrame:
     """Feed from the earlier to the current header extract, written for apply jobs."""
     feed = changes.diff_snapshots(load(spark, tables, "order_headers_earlier"),
                                   load(spark, tables, "order_headers"), "sales_order_id", seq,
-                                  AS_OF)
+                                  as_of)
     out = run_folder(spark, "order_header_diff")
     write_version(feed, out)
     return spark.read.parquet(out)
 
 
-def append_order_rows(spark: SparkSession, tables: str) -> DataFrame:
+def append_order_rows(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Append the earlier extract's orders missing from the current one, with insert defaults."""
     target = load(spark, tables, "order_headers")
     earlier = load(spark, tables, "order_headers_earlier")
     rows = (earlier.join(target.select("sales_order_id"), "sales_order_id", "left_anti")
             .select("sales_order_id", "order_date", "due_date", "customer_id", "ship_to_address_id",
                     "bill_to_address_id", "account_number", "ship_method"))
-    appended = append_rows(target.limit(0), rows, HEADER_DEFAULTS, AS_OF)
+    appended = append_rows(target.limit(0), rows, HEADER_DEFAULTS, as_of)
     out = run_folder(spark, "order_headers_appended")
-    table_with_appended(target, appended, out)
-    return spark.read.parquet(out)
+    append_rows_to(appended, out)
+    return target.unionByName(spark.read.parquet(out).select(*target.columns))
 
 
 def price_order_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -173,7 +178,7 @@ def buyer_scd2_history(spark: SparkSession, tables: str) -> DataFrame:
     """Type-2 customer dimension, written as a new version of the dimension table."""
     history = changes.scd2_history(load(spark, tables, "buyer_changes"), "customer_id",
                                    [c for c in BUYER_COLUMNS if c != "customer_id"])
-    out = stable_table(spark, "buyer_dimension")
+    out = run_folder(spark, "buyer_dimension")
     write_version(history, out)
     return spark.read.parquet(out)
 

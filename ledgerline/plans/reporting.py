@@ -116,6 +116,15 @@ def build_order_line_fact(spark: SparkSession, tables: str) -> DataFrame:
                             for c in FACT_COLUMNS])
 
 
+def clear_days(spark: SparkSession, fact_path: str, days: DataFrame) -> None:
+    """Leave no rows in the partitions of ``days``, one row for each day of a cursor window at most."""
+    written = spark.read.parquet(fact_path)
+    rows = written.drop("order_day").limit(0)
+    present = written.select(F.col("order_day").cast("date").alias("order_day")).distinct()
+    for day in days.join(present, "order_day", "left_semi").collect():
+        rows.write.mode("overwrite").parquet(f"{fact_path}/order_day={day['order_day']}")
+
+
 def rebuild_order_line_fact_days(spark: SparkSession, tables: str, fact_path: str,
                                  since=EXTRACT_SINCE, until=EXTRACT_UNTIL) -> DataFrame:
     """Rewrite the fact's order_day partitions touched by changes in (since, until].
@@ -125,11 +134,12 @@ def rebuild_order_line_fact_days(spark: SparkSession, tables: str, fact_path: st
     """
     headers = load(spark, tables, "order_headers")
     lines = load(spark, tables, "order_lines")
-    days = reports.touched_order_days(headers, lines, since, until)
+    days = reports.touched_order_days(headers, lines, load(spark, tables, "order_changes"), since, until)
     roots = categories.category_paths(load(spark, tables, "product_categories"))
     fact = reports.order_line_fact_for_days(lines, headers, load(spark, tables, "products"), roots,
                                             load(spark, tables, "street_addresses"), days)
     write_order_line_fact(fact, fact_path)
+    clear_days(spark, fact_path, days.join(fact.select("order_day").distinct(), "order_day", "left_anti"))
     written = spark.read.parquet(fact_path)
     rebuilt = written.join(days, written["order_day"].cast("date") == days["order_day"], "left_semi")
     return rebuilt.select(*[F.col(c).cast("date").alias(c) if c == "order_day" else F.col(c)

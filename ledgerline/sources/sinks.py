@@ -82,18 +82,6 @@ def append_rows_to(df: DataFrame, path: str) -> str:
     return path
 
 
-def table_with_appended(base: DataFrame, new_rows: DataFrame, path: str) -> str:
-    """A new table version at ``path``: the base rows, then ``new_rows`` appended as new files."""
-    write_version(base, path)
-    append_rows_to(new_rows.select(*base.columns), path)
-    return path
-
-
-def stable_table(spark: SparkSession, name: str) -> str:
-    """A fixed location for a table that each run replaces, under the shared folder."""
-    return f"{work_dir(spark)}/ledgerline/tables/{name}"
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
     """Rewrite only the partitions present in ``df``; other partitions stay."""
     (df.write.mode("overwrite")
@@ -138,7 +126,3 @@ def materialized(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.parquet(folder)
-
-
-def one_row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))

@@ -25,18 +25,6 @@ from pyspark.sql import types as T
 from ledgerline.operators.changes import op_rank, sign
 from ledgerline.operators.reports import THETA_LG_ENTRIES
 from ledgerline.sources.schemas import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER
-from ledgerline.streaming.runner import END_OF_INPUT_TS
-
-
-def without_marker(stream: DataFrame) -> DataFrame:
-    """Drop the end-of-input marker after the watermark has seen it.
-
-    The condition is on the event-time column on purpose: Catalyst pushes
-    filters on other columns below the watermark, where the marker would be
-    removed before it could move the watermark.
-    """
-    end = F.lit(END_OF_INPUT_TS.strftime("%Y-%m-%d %H:%M:%S+00:00")).cast("timestamp")
-    return stream.where(F.coalesce(F.col("_ts") < end, F.lit(True)))
 
 
 def apply_changes_stream(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -51,7 +39,7 @@ def apply_changes_stream(stream: DataFrame, key: str, columns: Sequence[str]) ->
 
 def activity_stream(stream: DataFrame, lateness: str, every: str = "5 minutes") -> DataFrame:
     """Per event-time window: created, shipped, cancelled, pending and shipped deltas."""
-    rows = (without_marker(stream.withWatermark("_ts", lateness))
+    rows = (stream.where("_ts is not null").withWatermark("_ts", lateness)
             .dropDuplicatesWithinWatermark(["sales_order_id", "_seq", "_op"]))
     s = sign()
     return (rows.groupBy(F.window("_ts", every).alias("w"))
@@ -73,7 +61,7 @@ def distinct_buyers_stream(stream: DataFrame, lateness: str, every: str = "1 hou
     The insert condition sits inside the aggregation rather than in a filter,
     which Catalyst would push below the watermark.
     """
-    rows = (without_marker(stream.withWatermark("_ts", lateness))
+    rows = (stream.where("_ts is not null").withWatermark("_ts", lateness)
             .dropDuplicatesWithinWatermark(["sales_order_id", "_seq", "_op"]))
     is_insert = F.col("_op") == OP_INSERT
     est = F.theta_sketch_estimate(F.theta_sketch_agg(F.when(is_insert, F.col("customer_id")),

@@ -22,9 +22,8 @@ from ledgerline.sources.schemas import ORDER_CHANGES
 from ledgerline.streaming.feeds import (activity_stream, apply_changes_stream, dedupe_stream,
                                         distinct_buyers_stream, required_violation,
                                         status_totals_stream)
-from ledgerline.streaming.runner import (CORRUPT_RECORD, BatchTable, drain, empty_folder_stream,
-                                         feed_stream, prefer_rocksdb_state, text_feed_stream,
-                                         write_end_of_input)
+from ledgerline.streaming.runner import (CORRUPT_RECORD, BatchTable, drain, feed_stream,
+                                         prefer_rocksdb_state, text_feed_stream)
 
 
 def _schema_of(df: DataFrame) -> T.StructType:
@@ -83,50 +82,39 @@ def compact_applied_feed(spark: SparkSession, work: str, target: DataFrame, key:
 
 
 def _windowed(spark: SparkSession, feed_path: str, feed_schema: T.StructType, work: str,
-              build, close: bool, max_files_per_trigger: int | None,
+              build, max_files_per_trigger: int | None,
               state_partitions: int | None = None) -> DataFrame:
-    """Run a windowed aggregation to the end of the available feed.
+    """Run a windowed aggregation over the available feed and return the current state of every window.
 
-    With ``close``, the last windows are flushed by an end-of-input marker.
-    When the feed is read in one go, the marker is placed before the run and
-    arrives with the data, so one run of two micro-batches emits everything.
-    When files are rationed per trigger, the marker could be read before
-    later files and make them late, so it is placed after a first run.
+    Each micro-batch writes the windows it changed, so the result is complete
+    after every run, and a later run with the same work folder goes on from there.
     """
     prefer_rocksdb_state(spark)
-    marker_folder = f"{work}/end_of_input"
-    one_pass = close and not max_files_per_trigger
-    if one_pass:
-        write_end_of_input(spark, marker_folder, feed_schema)
-    feed = feed_stream(spark, feed_path, feed_schema, max_files_per_trigger)
-    marker = empty_folder_stream(spark, marker_folder, feed_schema)
-    windows = build(feed.unionByName(marker))
+    windows = build(feed_stream(spark, feed_path, feed_schema, max_files_per_trigger))
     out = BatchTable(f"{work}/windows", _schema_of(windows))
-    drain(windows, f"{work}/checkpoint", out.write, output_mode="append",
+    drain(windows, f"{work}/checkpoint", out.write, output_mode="update",
           state_partitions=state_partitions)
-    if close and not one_pass:
-        write_end_of_input(spark, marker_folder, feed_schema)
-        drain(windows, f"{work}/checkpoint", out.write, output_mode="append")
-    return out.read(spark).drop("batch_id")
+    columns = windows.columns
+    newest = out.read(spark).groupBy("window_start").agg(
+        F.max_by(F.struct(*columns), "batch_id").alias("newest"))
+    return newest.select(*[F.col(f"newest.{c}").alias(c) for c in columns])
 
 
 def order_activity(spark: SparkSession, feed_path: str, work: str, lateness: str = "2 days",
-                   every: str = "5 minutes", close: bool = True,
-                   max_files_per_trigger: int | None = None,
+                   every: str = "5 minutes", max_files_per_trigger: int | None = None,
                    state_partitions: int | None = None) -> DataFrame:
-    """Emitted five-minute activity windows; ``close`` flushes the last windows of a bounded feed."""
+    """Five-minute activity windows of everything read so far."""
     return _windowed(spark, feed_path, ORDER_CHANGES, work,
-                     lambda s: activity_stream(s, lateness, every), close, max_files_per_trigger,
+                     lambda s: activity_stream(s, lateness, every), max_files_per_trigger,
                      state_partitions)
 
 
 def hourly_distinct_buyers(spark: SparkSession, feed_path: str, work: str,
-                           lateness: str = "2 days", close: bool = True,
-                           max_files_per_trigger: int | None = None,
+                           lateness: str = "2 days", max_files_per_trigger: int | None = None,
                            state_partitions: int | None = None) -> DataFrame:
-    """Emitted hourly windows with their estimated distinct ordering customers."""
+    """Hourly windows of everything read so far with their estimated distinct ordering customers."""
     return _windowed(spark, feed_path, ORDER_CHANGES, work,
-                     lambda s: distinct_buyers_stream(s, lateness), close, max_files_per_trigger,
+                     lambda s: distinct_buyers_stream(s, lateness), max_files_per_trigger,
                      state_partitions)
 
 

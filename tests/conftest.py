@@ -13,6 +13,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 TABLES = ["product_categories", "products", "buyers", "street_addresses", "buyer_address_links",
@@ -27,10 +28,10 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true"))
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
     yield session
 
 

@@ -88,7 +88,7 @@ def _batch_activity(feed):
 def test_stream_activity_equals_batch_counts_after_restart(spark, sf, order_parts, scratch):
     src = f"{scratch}/src"
     staged(order_parts, src, 2)
-    jobs.order_activity(spark, src, f"{scratch}/work", close=False, max_files_per_trigger=1)
+    jobs.order_activity(spark, src, f"{scratch}/work", max_files_per_trigger=1)
     staged(order_parts, src, 6)
     got = jobs.order_activity(spark, src, f"{scratch}/work", max_files_per_trigger=2)
     assert got.groupBy("window_start").count().where(F.col("count") > 1).count() == 0
