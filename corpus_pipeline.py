@@ -31,10 +31,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Keep the document with the smallest id of each group of near duplicates.
 
     Of rows that repeat a doc_id one stays. Rows without a doc_id can't be told
-    apart and stay.
+    apart and stay. The ids to drop are written first: Spark then knows their
+    size before it plans the join, and moves the texts only if they are too many
+    to broadcast.
     """
     found = stored(simhash.near_duplicates(docs, shingle=3, distance=3), "near-duplicates")
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
+    copies = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "ids-to-drop")
     kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     repeated = stored(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
                       .select("doc_id"), "repeated-ids")
