@@ -19,6 +19,7 @@ from ledgerline.functions.money import MONEY, MONEY_SUM, line_amount
 from ledgerline.functions.text import upper_trim
 from ledgerline.functions.timeutil import ntz
 from ledgerline.operators.categories import CATEGORY_WALK_CTE
+from ledgerline.operators.pricing import order_line_sums
 
 PENDING = 1
 SHIPPED = 5
@@ -328,3 +329,24 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_category_id ORDER B
       AS rank_no FROM j)
 SELECT product_category_id, rank_no, product_id, units FROM r WHERE rank_no <= 3
 """
+
+
+def customer_lifetime_value(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per customer and month with an order: orders and revenue, then and since the customer's first order.
+
+    Lines are summed per order before they meet the headers, and orders per
+    month before the running sums, so a window holds a customer's months only.
+    """
+    revenue = "decimal(38,4)"
+    monthly = headers.join(order_line_sums(lines), "sales_order_id", "left").groupBy(
+        "customer_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("_sum"), F.lit(0)).cast(revenue).alias("revenue"),
+        F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    months = Window.partitionBy("customer_id")
+    so_far = months.orderBy("order_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select(
+        "customer_id", "order_month", "orders", "revenue",
+        F.sum("orders").over(so_far).alias("lifetime_orders"),
+        F.sum("revenue").over(so_far).cast(revenue).alias("lifetime_revenue"),
+        F.min("_first").over(months).alias("first_order"), F.max("_last").over(months).alias("last_order"))

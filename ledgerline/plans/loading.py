@@ -9,10 +9,12 @@ rows are written, so a failed run never advances a cursor.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.timeutil import ntz
 from ledgerline.operators import changes, pricing, quality
 from ledgerline.operators.mutations import append_rows
 from ledgerline.plans.defaults import (AS_OF, CURRENT_EXTRACT, EARLIER_EXTRACT, EXTRACT_SINCE,
@@ -56,6 +58,47 @@ def extract_window(spark: SparkSession, df: DataFrame, name: str, since: dt.date
     return written.select(*df.columns), mark
 
 
+LOADED_TABLES = ("product_categories", "products", "buyers", "street_addresses", "buyer_address_links",
+                 "order_headers", "order_lines")
+LOAD_UNTILS = tuple(dt.datetime(2024, month, 1) for month in (4, 7, 10)) + (dt.datetime(2025, 1, 1),)
+MARKS = ("table_name string, run int, since timestamp_ntz, until timestamp_ntz, rows_loaded bigint, "
+         "mark timestamp_ntz")
+
+
+def continue_incremental_load(spark: SparkSession, tables: str, untils: Sequence[dt.datetime] = LOAD_UNTILS,
+                              work: str | None = None) -> DataFrame:
+    """Load every table up to each instant in turn, from where its last run stopped; returns all runs so far.
+
+    Rows go to ``work/rows``, one folder per table and run. A run counts once
+    its mark is in ``work/marks``, which happens after its rows are written, so
+    a run that failed is repeated in the same folder. Instants that a table has
+    already reached are skipped: a later call with the same ``work`` continues.
+    """
+    work = work or run_folder(spark, "incremental_load")
+    marks = f"{work}/marks"
+    spark.createDataFrame([], MARKS).write.mode("append").partitionBy("table_name", "run").parquet(marks)
+    stored = {}
+    for row in spark.read.schema(MARKS).parquet(marks).orderBy("run").collect():
+        stored[row["table_name"]] = row
+    for name in LOADED_TABLES:
+        source, last = load(spark, tables, name), stored.get(name)
+        run, since, reached = (last["run"], last["mark"], last["until"]) if last else (0, None, None)
+        for until in untils:
+            if reached is not None and until <= reached:
+                continue
+            run, reached = run + 1, until
+            rows = (source.where(F.col("modified_date") <= ntz(until)) if since is None
+                    else changes.extract_incremental(source, since, until))
+            folder = write_version(rows, f"{work}/rows/{name}/run={run}")
+            count, newest = spark.read.schema(source.schema).parquet(folder).agg(
+                F.count(F.lit(1)), F.max("modified_date")).first()
+            mark = newest or since
+            spark.createDataFrame([(name, run, since, until, count, mark)], MARKS).coalesce(1).write.mode(
+                "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "run").parquet(marks)
+            since = mark
+    return spark.read.schema(MARKS).parquet(marks).select("table_name", "run", "since", "until", "rows_loaded", "mark")
+
+
 def incremental_extract_orders(spark: SparkSession, tables: str, since: dt.datetime = EXTRACT_SINCE,
                                until: dt.datetime = EXTRACT_UNTIL) -> DataFrame:
     """Order headers changed in the cursor window; records the next high-water mark."""

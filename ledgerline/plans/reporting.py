@@ -149,3 +149,10 @@ def rebuild_order_line_fact_days(spark: SparkSession, tables: str, fact_path: st
 def order_line_fact_incremental(spark: SparkSession, tables: str) -> DataFrame:
     """Incremental rebuild of the order line fact for the default cursor window."""
     return rebuild_order_line_fact_days(spark, tables, run_folder(spark, "order_line_fact"))
+
+
+def customer_lifetime_value(spark: SparkSession, tables: str) -> DataFrame:
+    """Each customer's revenue per month and accumulated, with first and last order."""
+    return reports.customer_lifetime_value(
+        load(spark, tables, "order_headers", ["sales_order_id", "customer_id", "order_date"]),
+        load(spark, tables, "order_lines"))

@@ -51,8 +51,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, key: str, partitions: i
     bounds = (spark.read.format("jdbc").option("url", url)
               .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
               .options(**props).load().first())
-    lo = int(bounds["lo"]) if bounds["lo"] is not None else None
-    hi = int(bounds["hi"]) if bounds["hi"] is not None else None
+    lo = int(bounds[0]) if bounds[0] is not None else None
+    hi = int(bounds[1]) if bounds[1] is not None else None
     props.setdefault("customSchema", _custom_schema(schema))
     props.setdefault("preferTimestampNTZ", "true")
     df = spark.read.jdbc(url, table, predicates=key_range_predicates(key, lo, hi, partitions),
