@@ -35,7 +35,7 @@ TRAINING_ROWS = 20_000
 # Thresholds lie midway between neighbouring quantiles of a statistic: even steps, and finer ones at both ends.
 QUANTILES = sorted({*(i / 20 for i in range(21)), *(x for p in (0.005, 0.01, 0.02) for x in (p, 1 - p))})
 
-
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_upper", "n_marks", "n_dup_lines", "n_lines", "n_repeat_words")
 STATISTICS = ("n_words", "symbol_share", "upper_share", "mark_share", "repeat_share",
               "dup_line_share", "word_length")
 
@@ -99,25 +99,26 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     t = F.coalesce(F.col(text), F.lit(""))
     words, hashes, lines, signs = (unused(docs, n) for n in ("_words", "_hashes", "_lines", "_signs"))
-    counts = ("n_words", "word_chars", "n_symbols", "n_upper", "n_marks", "n_dup_lines", "n_lines")
-    docs = docs.drop(*counts, "n_repeat_words", *STATISTICS)
-    counted = (
+    docs = docs.drop(*COUNTS, *STATISTICS)
+    parts = (
         docs.withColumn(words, words_of(F.col(text)))
         .withColumn(hashes, _window_hashes(F.col(words)))
         .withColumn(lines, F.filter(F.split(t, "\n"), lambda x: x.rlike("[^ \\t-\\r]")))
-        .withColumn(signs, F.regexp_replace(t, f"[^A-Z{SYMBOLS}{MARKS}]+", ""))
-        .withColumns({
-            "n_words": F.size(words).cast("long"),
-            "word_chars": F.length(F.array_join(words, "")).cast("long"),
-            "n_symbols": (F.length(signs) - _without(F.col(signs), SYMBOLS)).cast("long"),
-            "n_upper": _without(F.col(signs), SYMBOLS + MARKS).cast("long"),
-            "n_marks": (F.length(signs) - _without(F.col(signs), MARKS)).cast("long"),
-            "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-            "n_lines": F.size(lines).cast("long"),
-            "n_repeat_words": F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0))
-            .otherwise(_covered(F.col(hashes))).cast("long"),
-        })
-        .drop(words, hashes, lines, signs))
+        .withColumn(signs, F.regexp_replace(t, f"[^A-Z{SYMBOLS}{MARKS}]+", "")))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.length(signs) - _without(F.col(signs), SYMBOLS),
+        "n_upper": _without(F.col(signs), SYMBOLS + MARKS),
+        "n_marks": F.length(signs) - _without(F.col(signs), MARKS),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_lines": F.size(lines),
+        "n_repeat_words": F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0))
+        .otherwise(_covered(F.col(hashes))),
+    }
+    # A filter on generated columns stays above them. On plain ones Spark would count twice: to filter and to return.
+    counted = parts.select(*docs.columns, F.inline(F.array(F.struct(
+        *[count.cast("long").alias(name) for name, count in counts.items()]))))
     chars, n = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
     return counted.withColumns({
         "symbol_share": F.col("n_symbols") / chars,
