@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.common import bind, bounded_sample, stored, unused, words_of
 
-CANDIDATE = r"(?=[A-Za-z+/_.@:~-]*[0-9])[A-Za-z0-9+/_.@:~-]{16,}={0,2}"
+# The look behind lets a run be tried only from its start, so long runs take linear time.
+CANDIDATE = r"(?<![A-Za-z0-9+/_.@:~-])(?=[A-Za-z+/_.@:~-]*[0-9])[A-Za-z0-9+/_.@:~-]{16,}={0,2}"
 NAME = r"(?i)(?:token|secret|passw(?:or)?d|pwd|api_?key|access_?key|auth|credential)s?"
 ASSIGNS = r"""["']?\s*(?::=|=>|[:=])\s*["']?$"""
 # How keys of well-known issuers begin.
@@ -47,8 +48,8 @@ def findings(docs: DataFrame) -> DataFrame:
         F.when(w.rlike(CANDIDATE), F.array_join(F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), " "))
         .alias("context"))), lambda hit: hit["context"].isNotNull()))
     at = F.call_function("instr", F.col("word"), F.col("found"))
-    each = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", F.explode(hits).alias("hit"))
-    return (each.select("doc_id", "path", "hit.place", "hit.word", "hit.context",
+    each = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", F.explode_outer(hits).alias("hit"))
+    return (each.where("hit is not null").select("doc_id", "path", "hit.place", "hit.word", "hit.context",
                         F.explode(F.regexp_extract_all("hit.word", F.lit(CANDIDATE), F.lit(0))).alias("found"))
             .select("doc_id", "path", "place", "found",
                     F.concat_ws(" ", "context", F.substring("word", F.lit(1), at - 1)).alias("before"),
