@@ -346,35 +346,24 @@ def daily_outcomes(changes: DataFrame, key: str = "sales_order_id") -> DataFrame
 def cycle_receipts(order_changes: DataFrame, buyer_changes: DataFrame,
                    every: str = "5 minutes") -> DataFrame:
     """Per five-minute window of ``_ts``: the receipts of the five activity jobs."""
-    o = distinct_changes(order_changes, "sales_order_id").withColumn("_w", F.window("_ts", every))
-    b = distinct_changes(buyer_changes, "customer_id").withColumn("_w", F.window("_ts", every))
     # A shipment is an after-image of status 5 whose before-image (same key
-    # and _seq) is absent or not yet shipped; the pairing is a window, not a join.
+    # and _seq) is absent or not yet shipped. Placing both images together first
+    # lets removing copies and pairing share one shuffle of the feed.
     pair = Window.partitionBy("sales_order_id", "_seq")
-    was_shipped = F.max(F.when(F.col("_op") == OP_UPDATE_BEFORE,
-                               F.coalesce(F.col("status") == 5, F.lit(False)).cast("int"))).over(pair)
-    shipped = (o.withColumn("_before_shipped", was_shipped)
-               .where((F.col("_op") == OP_UPDATE_AFTER) & (F.col("status") == 5)
-                      & (F.coalesce(F.col("_before_shipped"), F.lit(0)) == 0))
-               .select("_w", F.lit("orders_shipped").alias("_kind"),
-                       F.col("sales_order_id").alias("_key")))
-    kinds = [
-        o.where(F.col("_op") == OP_INSERT).select("_w", F.lit("orders_created").alias("_kind"),
-                                                  F.col("sales_order_id").alias("_key")),
-        shipped,
-        o.where(F.col("_op") == OP_DELETE).select("_w", F.lit("orders_cancelled").alias("_kind"),
-                                                  F.col("sales_order_id").alias("_key")),
-        b.where(F.col("_op") == OP_INSERT).select("_w", F.lit("customers_created").alias("_kind"),
-                                                  F.col("customer_id").alias("_key")),
-        b.where(F.col("_op") == OP_UPDATE_AFTER).select("_w", F.lit("customers_updated").alias("_kind"),
-                                                        F.col("customer_id").alias("_key")),
-        o.select("_w", F.lit("any").alias("_kind"), F.lit(None).cast("bigint").alias("_key")),
-        b.select("_w", F.lit("any").alias("_kind"), F.lit(None).cast("bigint").alias("_key")),
-    ]
-    facts = kinds[0]
-    for k in kinds[1:]:
-        facts = facts.unionByName(k)
-    facts = facts.where(F.col("_w").isNotNull()).distinct()
+    op, shipped = F.col("_op"), F.coalesce(F.col("status") == 5, F.lit(False))
+    was_shipped = F.coalesce(F.max(F.when(op == OP_UPDATE_BEFORE, shipped)).over(pair), F.lit(False))
+    orders = (distinct_changes(order_changes.repartition("sales_order_id", "_seq"), "sales_order_id")
+              .withColumn("_was_shipped", was_shipped)
+              .select("_ts", F.col("sales_order_id").alias("_key"),
+                      F.when(op == OP_INSERT, "orders_created").when(op == OP_DELETE, "orders_cancelled")
+                      .when((op == OP_UPDATE_AFTER) & shipped & ~F.col("_was_shipped"), "orders_shipped")
+                      .alias("_kind")))
+    buyers = distinct_changes(buyer_changes, "customer_id").select(
+        "_ts", F.col("customer_id").alias("_key"),
+        F.when(op == OP_INSERT, "customers_created").when(op == OP_UPDATE_AFTER, "customers_updated").alias("_kind"))
+    facts = (orders.unionByName(buyers).where(F.col("_ts").isNotNull())
+             .select(F.window("_ts", every).alias("_w"), "_kind", F.when(F.col("_kind").isNotNull(), F.col("_key"))
+                     .alias("_key")).distinct())
     names = ["orders_created", "orders_shipped", "orders_cancelled", "customers_created",
              "customers_updated"]
     return (facts.groupBy("_w")

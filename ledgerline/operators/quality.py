@@ -40,37 +40,51 @@ REFERENCE_RULES: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
-def _any_null(cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+def _key_values(table: str, df: DataFrame) -> DataFrame:
+    """``(rule, value, second, n, known)``: what each rule needs to know of a table's rows, from one scan.
 
+    ``n`` is 1 for a row that the rule checks, ``known`` is true for a value that it may refer to.
+    """
+    def entry(rule: str, columns: Sequence[str], n: int, known: bool) -> Column:
+        value, second = [*columns, None][:2]
+        return F.struct(F.lit(rule).alias("rule"), F.col(value).cast("bigint").alias("value"),
+                        (F.lit(None) if second is None else F.col(second)).cast("bigint").alias("second"),
+                        F.lit(n).cast("bigint").alias("n"), F.lit(known).alias("known"))
 
-def duplicate_key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One-row count: key values occurring more than once, plus one per null-key row."""
-    key = list(key)
-    nulls = df.where(_any_null(key)).agg(F.count(F.lit(1)).alias("v"))
-    dups = (df.where(~_any_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_c"))
-            .agg(F.count_if(F.col("_c") > 1).alias("v")))
-    return nulls.unionByName(dups).agg(F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("violations"))
+    entries = [entry(f"duplicate_key:{table}", KEY_RULES[table], 1, False)]
+    for source, column, target, key in REFERENCE_RULES:
+        rule = f"orphan:{source}.{column}"
+        entries += [entry(rule, [column], 1, False)] if source == table else []
+        entries += [entry(rule, [key], 0, True)] if target == table else []
+    return df.select(F.inline(F.array(*entries)))
 
 
-def orphan_violations(df: DataFrame, column: str, ref: DataFrame, ref_key: str) -> DataFrame:
-    """One-row count: rows whose non-null ``column`` has no match in ``ref_key``."""
-    keys = ref.select(F.col(ref_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return (df.select(column).where(F.col(column).isNotNull())
-            .join(keys, column, "left_anti")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("violations")))
+def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per key and reference rule with its violation count.
 
+    A key rule counts the values that occur more than once, and each row with a
+    null in its key. A reference rule counts the rows whose value isn't null and
+    isn't a key of the table that it refers to.
 
-def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per key and reference rule with its violation count."""
-    parts = []
-    for table, key in KEY_RULES.items():
-        parts.append(duplicate_key_violations(tables[table], key)
-                     .select(F.lit(f"duplicate_key:{table}").alias("rule"), "violations"))
-    for table, column, ref_table, ref_key in REFERENCE_RULES:
-        parts.append(orphan_violations(tables[table], column, tables[ref_table], ref_key)
-                     .select(F.lit(f"orphan:{table}.{column}").alias("rule"), "violations"))
-    return reduce(DataFrame.unionByName, parts)
+    Each table is read once. Rows are counted per value before they are
+    shuffled, so a value that most rows share is no more work than any other.
+    """
+    rules = [f"duplicate_key:{table}" for table in KEY_RULES]
+    rules += [f"orphan:{table}.{column}" for table, column, _, _ in REFERENCE_RULES]
+    spark = next(iter(tables.values())).sparkSession
+    # A value that violates nothing gives each rule a row, also where its tables are empty.
+    every_rule = spark.range(1).select(F.explode(F.array(*map(F.lit, rules))).alias("rule")).select(
+        "rule", F.lit(None).cast("bigint").alias("value"), F.lit(None).cast("bigint").alias("second"),
+        F.lit(0).cast("bigint").alias("n"), F.lit(False).alias("known"))
+    values = reduce(DataFrame.unionByName, [_key_values(t, tables[t]) for t in KEY_RULES], every_rule)
+    counted = values.groupBy("rule", "value", "second").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+    pairs = [f"duplicate_key:{table}" for table, key in KEY_RULES.items() if len(key) == 2]
+    null_key = F.col("value").isNull() | (F.col("rule").isin(pairs) & F.col("second").isNull())
+    violations = (F.when(F.col("rule").startswith("orphan:"),
+                         F.when(F.col("value").isNotNull() & ~F.col("known"), F.col("n")))
+                  .when(null_key, F.col("n"))
+                  .when(F.col("n") > 1, 1))
+    return counted.groupBy("rule").agg(F.coalesce(F.sum(violations), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def validate_order_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:

@@ -75,10 +75,24 @@ def test_duplicate_emails_ignore_case_and_spaces(spark):
 
 
 def test_integrity_counts_duplicates_nulls_and_orphans(spark):
-    df = spark.createDataFrame([(1, 9), (1, 9), (None, 9), (2, None), (3, 7)], "k long, ref long")
-    ref = spark.createDataFrame([(7,)], "id long")
-    assert quality.duplicate_key_violations(df, ["k"]).first().violations == 2
-    assert quality.orphan_violations(df, "ref", ref, "id").first().violations == 3
+    rows = {
+        "product_categories": ("product_category_id long, parent_product_category_id long", [(1, None), (2, 1), (3, 8)]),
+        "products": ("product_id long, product_category_id long", []),
+        "buyers": ("customer_id long", [(7,)]),
+        "street_addresses": ("address_id long", [(5,), (5,)]),
+        "order_headers": ("sales_order_id long, customer_id long, ship_to_address_id long, bill_to_address_id long",
+                          [(1, 9, 5, 5), (1, 9, 5, 6), (None, 9, 5, None), (2, None, 5, 5), (3, 7, 5, 5)]),
+        "order_lines": ("sales_order_detail_id long, sales_order_id long, product_id long", [(1, 1, 4), (2, None, 4)]),
+        "buyer_address_links": ("customer_id long, address_id long", [(7, 5), (7, 5), (7, None), (None, 5), (7, 6)]),
+    }
+    got = {r.rule: r.violations for r in quality.check_integrity(
+        {name: spark.createDataFrame(data, schema) for name, (schema, data) in rows.items()}).collect()}
+    assert len(got) == 16
+    assert {rule: n for rule, n in got.items() if n} == {
+        "duplicate_key:street_addresses": 1, "duplicate_key:order_headers": 2, "duplicate_key:buyer_address_links": 3,
+        "orphan:order_headers.customer_id": 3, "orphan:order_headers.bill_to_address_id": 1,
+        "orphan:order_lines.product_id": 2, "orphan:buyer_address_links.address_id": 1,
+        "orphan:product_categories.parent_product_category_id": 1}
 
 
 def test_validate_lines_first_failing_reason(spark, sf):

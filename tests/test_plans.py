@@ -37,6 +37,11 @@ def test_scan_pushes_filter_and_prunes_columns(spark, sf):
     assert "comment" not in plan
 
 
+@pytest.mark.parametrize("job,tables", [(loading.cycle_receipts, 2), (loading.check_integrity, 7)])
+def test_each_table_is_read_once(spark, sf, job, tables):
+    assert plan_text(job(spark, sf)).count("FileScan parquet") == tables
+
+
 def test_assign_combination_keeps_pool_rows_together(spark):
     # made-up pools: cities carry their own postal code
     rows = spark.range(400).withColumnRenamed("id", "k")
