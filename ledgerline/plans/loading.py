@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timeutil import ntz
-from ledgerline.operators import changes, pricing, quality
+from ledgerline.operators import changes, history, pricing, quality
 from ledgerline.operators.mutations import append_rows
 from ledgerline.plans.defaults import (AS_OF, CURRENT_EXTRACT, EARLIER_EXTRACT, EXTRACT_SINCE,
                                        EXTRACT_UNTIL)
@@ -176,6 +176,27 @@ def append_order_rows(spark: SparkSession, tables: str, as_of: dt.datetime = AS_
     return target.unionByName(spark.read.parquet(out).select(*target.columns))
 
 
+def order_audit_trail(spark: SparkSession, tables: str) -> DataFrame:
+    """Every single field change made to an order, with old and new value and time."""
+    columns = [c for c in schemas.column_names(schemas.ORDER_HEADERS) if c != "sales_order_id"]
+    return history.audit_trail(load(spark, tables, "order_changes"), "sales_order_id", columns)
+
+
+VERSIONED_BUYER_COLUMNS = ["first_name", "last_name", "company_name", "sales_person", "phone"]
+
+
+def orders_with_buyer_version(spark: SparkSession, tables: str) -> DataFrame:
+    """Each order with the version of its customer that was in force when it was placed."""
+    versions = history.versions_with_unchanged(load(spark, tables, "buyers"), load(spark, tables, "buyer_changes"),
+                                               "customer_id", VERSIONED_BUYER_COLUMNS)
+    out = run_folder(spark, "buyer_versions")
+    write_version(versions, out)
+    placed = F.concat(F.col("order_date").cast("string"), F.lit("Z")).cast("timestamp")
+    return history.version_in_force(load(spark, tables, "order_headers", ["sales_order_id", "customer_id", "order_date"]),
+                                    "sales_order_id", placed, spark.read.parquet(out), "customer_id",
+                                    VERSIONED_BUYER_COLUMNS, "buyer_version")
+
+
 def price_order_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Order lines priced from the catalogue, with exact line amounts."""
     return pricing.price_lines(load(spark, tables, "order_lines"), load(spark, tables, "products"))

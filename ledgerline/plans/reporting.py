@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import categories, reports
+from ledgerline.operators import categories, reports, sales
 from ledgerline.plans.defaults import AS_OF, EXTRACT_SINCE, EXTRACT_UNTIL
 from ledgerline.sources.sinks import overwrite_partitions, run_folder
 from ledgerline.sources.tables import load
@@ -156,3 +156,8 @@ def customer_lifetime_value(spark: SparkSession, tables: str) -> DataFrame:
     return reports.customer_lifetime_value(
         load(spark, tables, "order_headers", ["sales_order_id", "customer_id", "order_date"]),
         load(spark, tables, "order_lines"))
+
+
+def sales_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales by month, top product category and ship-to country, with every subtotal and the grand total."""
+    return sales.sales_cube(order_line_fact(spark, tables))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_for
-from ledgerline.operators import categories, changes, pricing, quality, reports
+from ledgerline.operators import categories, changes, history, pricing, quality, reports, sales
 from ledgerline.plans import loading, reporting
 
 CASES = [
@@ -26,6 +26,8 @@ CASES = [
     (loading.buyers_without_address, quality.BUYERS_WITHOUT_ADDRESS_SQL),
     (loading.duplicate_buyer_emails, quality.DUPLICATE_BUYER_EMAILS_SQL),
     (loading.check_integrity, quality.CHECK_INTEGRITY_SQL),
+    (loading.orders_with_buyer_version, history.ORDERS_WITH_BUYER_VERSION_SQL),
+    (reporting.sales_cube, sales.SALES_CUBE_SQL),
 ]
 
 
