@@ -7,9 +7,11 @@ languages. Both parts are trained together by stochastic gradient descent on a
 bounded sample of labelled documents.
 
 The scores are calibrated on a part of the sample that training doesn't see:
-one temperature makes them agree with how often a prediction is right, and the
-lowest threshold is chosen at which the accepted documents there have at most
-``most_errors`` wrong predictions. Documents below it are rejected.
+one temperature makes them agree with how often a prediction is right. Documents
+are rejected whose score is less than a third of the way from a blind guess to
+certainty: with four languages, those more likely wrong than right.
+That threshold is lowered where it would cost more than ``most_lost`` of the
+right predictions. Wrong labels can't raise it.
 
 Since the model is linear, the embedding and the softmax's weights are
 multiplied once. Each subword then adds one score for each language, and the
@@ -99,7 +101,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS, size: int = 16, epochs: int = 6, rate: float = 2.0,
-          most_errors: float = 0.005, seed: int = 7) -> Model:
+          most_lost: float = 0.005, seed: int = 7) -> Model:
     """A model from ``docs(doc_id, text, lang)``; rows without a text or a lang don't count.
 
     A fifth of the sample is kept for calibration.
@@ -130,21 +132,19 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS, size: int = 16, epochs: in
             embeddings[buckets] -= step * 10 * shares[:, None] * (weights @ error)
             weights -= step * 0.1 * np.outer(mean, error)
     model = Model(languages, embeddings @ weights)
-    return _calibrate(model, [(lang, shares @ model.scores[buckets]) for lang, buckets, shares in held], most_errors)
+    return _calibrate(model, [(lang, shares @ model.scores[buckets]) for lang, buckets, shares in held], most_lost)
 
 
-def _calibrate(model: Model, held: list[tuple[int, np.ndarray]], most_errors: float) -> Model:
-    """Choose the temperature with the least log loss, then the lowest threshold with few enough errors."""
+def _calibrate(model: Model, held: list[tuple[int, np.ndarray]], most_lost: float) -> Model:
+    """Choose the temperature with the least log loss, then the threshold, which few right predictions may miss."""
     def loss(temperature: float) -> float:
         return sum(np.logaddexp.reduce(x / temperature) - x[lang] / temperature for lang, x in held)
 
     model.temperature = float(min(np.geomspace(0.5, 20, 40), key=loss))
-    found = sorted(((p, best == lang) for lang, x in held for best, p in [_softmax(x, model.temperature)]),
-                   reverse=True)
-    right = np.cumsum([ok for _, ok in found])
-    fine = [i for i in range(len(found)) if right[i] >= (1 - most_errors) * (i + 1)]
-    if fine and fine[-1] < len(found) - 1:
-        model.threshold = found[fine[-1]][0]
+    right = sorted(p for lang, x in held for best, p in [_softmax(x, model.temperature)] if best == lang)
+    if right:
+        # A little less than the score itself, which is rounded differently when whole texts are read.
+        model.threshold = min((1 + 2 / len(model.languages)) / 3, right[int(most_lost * len(right))] - 1e-4)
     return model
 
 

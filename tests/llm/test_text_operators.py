@@ -147,6 +147,15 @@ def test_languages_are_learned_and_texts_without_letters_are_not_guessed(spark):
     assert (found[0][0], found[1][0]) == ("aa", "bb") and found[2] == found[3] == ("und", False)
 
 
+def test_one_wrong_label_rejects_no_clean_text():
+    rng = random.Random(9)
+    held = [(i % 2, np.array([1.0, -1.0]) * (-1) ** i * rng.uniform(4, 8)) for i in range(100)]
+    # Made up for the test: a text as sure as most others has the wrong label.
+    held[0] = (1, np.array([6.0, -6.0]))
+    model = language._calibrate(language.Model(["aa", "bb"], np.zeros((1, 2))), held, 0.005)
+    assert all(language._softmax(x, model.temperature)[1] >= model.threshold for _, x in held)
+
+
 def test_url_rules_and_reputations(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     pages = [(1, "http://A.example.NET/en/1?x", None), (2, "http://b.net/de", None), (3, None, None),
