@@ -1,15 +1,17 @@
 """Secret scans: credentials in texts, with false alarms removed by a random forest.
 
-A finding is a run of at least 16 letters, digits and signs with a digit in it.
-Most such runs are harmless: numbers, addresses, paths, version strings. A
+A finding is a value of any length assigned to a credential's name, the password
+in a web address, or a run of at least 16 letters, digits and signs with a digit
+in it. Most such runs are harmless: numbers, addresses, paths, version strings. A
 random forest tells them apart by their length, how often the kind of character
 changes in them, how much of them dictionary words cover, the path they came
 from and the words before them.
 
 The forest is trained on labelled findings. :func:`sure_label` labels those that
-need no judgement: a quoted value assigned to a credential's name, or an
-issuer's well-known prefix, is a secret; an e-mail address, a web address or a
-number is not. Each tree sees only some of the features, so findings that look
+need no judgement and keep their label: a value in quotes or with a digit that is
+assigned to a credential's name, a web address's password, or an issuer's
+well-known prefix, is a secret; an e-mail address, a web address, a number or an
+expression in code is not. Each tree sees only some of the features, so findings that look
 like secrets are found without a name before them too.
 """
 
@@ -26,40 +28,73 @@ from ledgerline.llm.common import bind, bounded_sample, stored, unused, words_of
 
 # The look behind lets a run be tried only from its start, so long runs take linear time.
 CANDIDATE = r"(?<![A-Za-z0-9+/_.@:~-])(?=[A-Za-z+/_.@:~-]*[0-9])[A-Za-z0-9+/_.@:~-]{16,}={0,2}"
-NAME = r"(?i)(?:token|secret|passw(?:or)?d|pwd|api_?key|access_?key|auth|credential)s?"
-ASSIGNS = r"""["']?\s*(?::=|=>|[:=])\s*["']?$"""
+NAME = r"(?i:(?:token|secret|passw(?:or)?d|pwd|api_?key|access_?key|auth|credential)s?)"
+SIGN = r"(?::=|=>|[:=](?![:=]))"
+ASSIGNS = rf"""["']?\s*{SIGN}\s*["']?$"""
 # How keys of well-known issuers begin.
-ISSUED = r"^(?:AKIA|ASIA|ghp_|gho_|glpat-|xox[abprs]-|sk_live_|AIza|npm_|eyJ)[A-Za-z0-9]"
+ISSUED = r"(?:AKIA|ASIA|ghp_|gho_|glpat-|xox[abprs]-|sk_live_|AIza|npm_|eyJ)[A-Za-z0-9]"
 HARMLESS = r"^[^@]+@[^@]+\.[A-Za-z]{2,}$|^[a-z]+://|^www\.|^[0-9.:+/=_~-]+$"
+URL_USER = r"""[A-Za-z][A-Za-z0-9+.-]*+://[^\s/:@"']*+:"""
+# Unquoted values that are code or counts: constants, types, calls, attributes, variables, numbers of tokens.
+CODE = (r"^(?i:none|null|nil|true|false|undefined|str|string|bytes|int|bool)$|^[A-Za-z_][\w.]*[(\[]"
+        r"|^[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+$|^[$<{%]")
+COUNT = r"(?i)(?:token|auth|credential)s?" + ASSIGNS
+# Each alternative has a group for what leads to a candidate and one for the candidate: passwords in web addresses,
+# values of credentials' names (a whole string in quotes, or what stands before a blank, quote or separator),
+# issuers' keys after a colon, and other runs.
+PARTS = "|".join([
+    rf"""(?<![A-Za-z0-9+.-])({URL_USER})([^\s/"']+)(?=@)""",
+    rf"""(?<![\w.-])([\w.-]*?{NAME}["']?[ \t]*+{SIGN}[ \t]*+["']?+)"""
+    r"""((?<=")(?:[^"\\\r\n]++|\\.)++(?=")|(?<=')(?:[^'\\\r\n]++|\\.)++(?=')|[^\s"'&,;]*[^\s"'&,;)\]}>.])""",
+    rf"(?<![A-Za-z0-9+/_.@:~-])([\w.-]+:)({ISSUED}[A-Za-z0-9+/_.~-]+={{0,2}})",
+    f"()({CANDIDATE})"])
+# Noncharacters, which texts don't hold: they stand before and after each candidate.
+START, END = "﷐", "﷑"
 # Findings that the forest is trained on, and words in its dictionary, at most.
 TRAINING_ROWS, DICTIONARY_WORDS = 20_000, 2_000
 FEATURES = ("length", "changes", "digit_share", "hex_share", "upper_share", "sign_share", "dictionary_share",
             "test_path", "quoted", "assigned", "named")
 
 
+def marked(text: Column) -> Column:
+    """``text`` with START and END around each candidate."""
+    return F.regexp_replace(text, F.lit(PARTS), F.lit(f"$1$3$5$7{START}$2$4$6$8{END}"))
+
+
 def findings(docs: DataFrame) -> DataFrame:
     """``(doc_id, path, place, found, before, after)`` for each candidate in ``docs(doc_id, text, path)``.
 
-    ``place`` counts the words before the one that holds it, ``before`` is what
-    stands before the candidate: up to three words and the start of its own.
+    ``place`` counts the words before the one in which the candidate begins,
+    ``before`` is what stands before it: up to three words and the start of its own.
     """
-    hits = bind(words_of(F.col("text")), lambda words: F.filter(F.transform(words, lambda w, i: F.struct(
-        i.cast("long").alias("place"), w.alias("word"),
-        F.when(w.rlike(CANDIDATE), F.array_join(F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), " "))
-        .alias("context"))), lambda hit: hit["context"].isNotNull()))
-    at = F.call_function("instr", F.col("word"), F.col("found"))
-    each = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", F.explode_outer(hits).alias("hit"))
-    return (each.where("hit is not null").select("doc_id", "path", "hit.place", "hit.word", "hit.context",
-                        F.explode(F.regexp_extract_all("hit.word", F.lit(CANDIDATE), F.lit(0))).alias("found"))
-            .select("doc_id", "path", "place", "found",
-                    F.concat_ws(" ", "context", F.substring("word", F.lit(1), at - 1)).alias("before"),
-                    F.substring("word", at + F.length("found"), F.lit(8)).alias("after")))
+    def starts(words: Column) -> Column:
+        held = F.filter(F.transform(words, lambda w, i: F.struct(
+            i.cast("long").alias("place"), w.alias("word"), F.when(w.contains(START), F.array_join(
+                F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), " ")).alias("context"))),
+            lambda hit: hit["context"].isNotNull())
+        return F.flatten(F.transform(held, lambda hit: F.transform(
+            F.sequence(F.lit(1), F.size(F.split(hit["word"], START)) - 1), lambda n: F.struct(
+                hit["place"].alias("place"), F.translate(F.concat_ws(" ", hit["context"], F.array_join(
+                    F.slice(F.split(hit["word"], START), F.lit(1), n), "")), START + END, "").alias("before")))))
+
+    # The n-th start in the words belongs to the n-th candidate in the text, which can hold blanks.
+    values = F.split("text", START)
+    each = (docs.withColumn("text", marked(F.col("text"))).where(F.col("text").contains(START))
+            .select("doc_id", "path", F.explode_outer(F.arrays_zip(
+                bind(words_of(F.col("text")), starts).alias("start"),
+                F.slice(values, F.lit(2), F.size(values)).alias("value"))).alias("hit")).where("hit is not null"))
+    return each.select("doc_id", "path", "hit.start.place", F.substring_index("hit.value", END, 1).alias("found"),
+                       "hit.start.before", F.substring(F.substring_index("hit.value", END, -1), 1, 8).alias("after"))
 
 
 def sure_label() -> Column:
     """1 for findings that are surely secrets, 0 for those that surely aren't, else null."""
-    secret = F.col("found").rlike(ISSUED) | F.col("before").rlike(NAME + ASSIGNS)
-    return F.when(F.col("found").rlike(HARMLESS), 0.0).when(secret, 1.0)
+    found, before = F.col("found"), F.col("before")
+    quoted, named = before.rlike("[\"']$"), before.rlike(NAME + ASSIGNS)
+    code = named & ~quoted & (found.rlike(CODE) | found.rlike("^[0-9.]+$") & before.rlike(COUNT))
+    secret = found.rlike("^" + ISSUED) | before.rlike(URL_USER + "$") | named & (quoted | found.rlike("[0-9]"))
+    harmless = found.rlike(HARMLESS) & ~found.rlike(NAME + SIGN)
+    return F.when(code, 0.0).when(secret, 1.0).when(harmless, 0.0)
 
 
 def dictionary(docs: DataFrame, rows: int = 2_000) -> list[str]:
@@ -109,7 +144,7 @@ def train(labelled: DataFrame, trees: int = 24, depth: int = 6, seed: int = 7) -
 def judged(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``(doc_id, place, found, score, is_secret)`` for each finding in ``docs(doc_id, text, path)``.
 
-    ``score`` is the forest's probability that a finding is a secret. Without
+    ``score`` is the label of sure findings and the forest's probability that others are secrets. Without
     labelled findings of both kinds no forest can be trained; then whatever isn't
     surely harmless counts as a secret. Null and empty texts have no findings.
     """
@@ -118,14 +153,15 @@ def judged(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     if forest is None:
         scored = found.withColumn("score", F.coalesce("label", F.lit(1.0)))
     else:
-        scored = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
+        scored = forest.transform(found).withColumn("score", F.coalesce("label", vector_to_array("probability")[1]))
     return scored.select("doc_id", "place", "found", "score", (F.col("score") > threshold).alias("is_secret"))
 
 
 def redact(docs: DataFrame, path: str = "source", mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mark``.
 
-    Only texts with a candidate are matched with findings. They are matched by
+    Short secrets are replaced only where they are candidates, long ones wherever
+    they stand. Only texts with a candidate are matched with findings. They are matched by
     a hash of the text, so rows need no id, and rows with equal texts are
     treated alike.
     """
@@ -135,8 +171,13 @@ def redact(docs: DataFrame, path: str = "source", mark: str = "[SECRET]") -> Dat
     by_text = stored(found.where("is_secret").groupBy(F.col("doc_id").alias(key)).agg(
         F.sort_array(F.collect_set(F.struct(F.length("found").alias("n"), "found")), asc=False)["found"]
         .alias(secrets)), "secrets")
-    holds = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    clean = F.aggregate(F.coalesce(secrets, F.array().cast("array<string>")), F.col("text"),
-                        lambda text, secret: F.replace(text, secret, F.lit(mark)))
+    holds = F.coalesce(F.col("text").rlike(PARTS), F.lit(False))
+    known = F.coalesce(secrets, F.array().cast("array<string>"))
+    in_place = F.array_join(F.transform(F.split(marked(F.col("text")), START), lambda part, i: F.when(
+        (i > 0) & F.array_contains(known, F.substring_index(part, END, 1)),
+        F.concat(F.lit(mark), F.substring_index(part, END, -1))).otherwise(F.replace(part, F.lit(END), F.lit("")))), "")
+    clean = F.when(F.size(known) == 0, F.col("text")).otherwise(F.aggregate(
+        F.filter(known, lambda secret: F.length(secret) >= 16), in_place,
+        lambda text, secret: F.replace(text, secret, F.lit(mark))))
     changed = docs.where(holds).withColumn(key, hashed).join(by_text, key, "left").withColumn("text", clean)
     return docs.where(~holds).unionByName(changed.select(*docs.columns))

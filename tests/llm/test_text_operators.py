@@ -186,3 +186,22 @@ def test_secrets_are_replaced_and_numbers_stay(spark):
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert len(clean) == 42 and clean[100] is None
     assert all(clean[i] == 'some words token = "[SECRET]" and 9807915762804490 more' for i in range(40))
+
+
+def test_short_and_joined_credentials_are_replaced_and_code_stays(spark):
+    # Made up for the test: none of these credentials opens anything.
+    texts = {
+        'password = "Zx81kQpw" # Zx81': 'password = "[SECRET]" # Zx81',
+        "db_password: 'two  words' ok": "db_password: '[SECRET]' ok",
+        "see postgres://ann:s3cret@db.example.org/x1": "see postgres://ann:[SECRET]@db.example.org/x1",
+        "token:ghp_a1B2c3D4e5F6g7H8i9J0": "token:[SECRET]",
+        "github:ghp_a1B2c3D4e5F6g7H8i9J0 b": "github:[SECRET] b",
+        "?user=a&token=k9&pwd=12345678&x=1": "?user=a&token=[SECRET]&pwd=[SECRET]&x=1",
+        "token = get_token() or self.token": "token = get_token() or self.token",
+        "max_tokens=4096, password: str": "max_tokens=4096, password: str",
+        "at https://example.org:8080/a/b/c123 now": "at https://example.org:8080/a/b/c123 now",
+    }
+    rows = [(i, t, "src") for i, t in enumerate(texts)]
+    clean = {r.doc_id: r.text for r in secrets.redact(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [clean[i] for i in range(len(rows))] == list(texts.values())
