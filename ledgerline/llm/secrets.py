@@ -97,10 +97,9 @@ def sure_label() -> Column:
     return F.when(code, 0.0).when(secret, 1.0).when(harmless, 0.0)
 
 
-def dictionary(docs: DataFrame, rows: int = 2_000) -> list[str]:
-    """The most frequent words of at least four letters in a bounded sample of ``docs(doc_id, text)``."""
-    chosen = bounded_sample(docs.select("doc_id"), "doc_id", rows).distinct()
-    words = docs.join(F.broadcast(chosen), "doc_id").select(F.explode(words_of(F.lower("text"))).alias("word"))
+def dictionary(docs: DataFrame) -> list[str]:
+    """The most frequent words of at least four letters in all texts of ``docs``."""
+    words = docs.select(F.explode(words_of(F.lower("text"))).alias("word"))
     counts = words.where(F.col("word").rlike(r"^\p{L}{4,}$")).groupBy("word").count()
     return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
 

@@ -205,3 +205,9 @@ def test_short_and_joined_credentials_are_replaced_and_code_stays(spark):
     clean = {r.doc_id: r.text for r in secrets.redact(
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert [clean[i] for i in range(len(rows))] == list(texts.values())
+
+
+def test_dictionary_counts_the_words_of_all_texts(spark):
+    names = ["".join("abcdefghij"[int(d)] for d in f"{i:04}") for i in range(1500)]
+    rows = [(i, names[i % 1500]) for i in range(3000)]
+    assert secrets.dictionary(spark.createDataFrame(rows, "doc_id long, text string")) == names
