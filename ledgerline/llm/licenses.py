@@ -38,6 +38,40 @@ NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. {names} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" """
+# License texts up to their disclaimers, which are often cut.
+TEXTS = [
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+     documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+     rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+     permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright
+     notice and this permission notice shall be included in all copies or substantial portions of the Software."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+     hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("BSD-2-Clause", _BSD.format(names="")),
+    ("BSD-3-Clause", _BSD.format(names="""Neither the name of the copyright holder nor the names of its contributors may be
+     used to endorse or promote products derived from this software without specific prior written permission.""")),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+]
+# The GNU licenses' short notices, file headers and titles.
+for _name, _kind, _version, _date in [
+        ("GPL-2.0", "", "2", "June 1991"), ("GPL-3.0", "", "3", "29 June 2007"),
+        ("LGPL-2.1", "Lesser ", "2.1", "February 1999"), ("LGPL-3.0", "Lesser ", "3", "29 June 2007"),
+        ("AGPL-3.0", "Affero ", "3", "19 November 2007")]:
+    TEXTS += [
+        (_name, f"Licensed under the GNU {_kind}General Public License, version {_version}"),
+        (_name, f"""is free software; you can redistribute it and/or modify it under the terms of the GNU {_kind}General
+         Public License as published by the Free Software Foundation; either version {_version} of the License, or (at
+         your option) any later version"""),
+        (_name, f"GNU {_kind}General Public License Version {_version}, {_date}")]
+# Words that tell a license from its relatives: a match holds those of its notice and no others.
+TELLING = frozenset(["affero", "lesser", "endorse"])
+# The cues of notices with more than 20 words, whose other words are found in many texts.
+LONG_CUES = frozenset("hereby sublicense obtaining redistribution redistributions retain endorse redistribute gnu".split())
 # Words that say little about where a notice begins.
 COMMON = frozenset("a an and as at by code domain file for general in is it of on or public released source "
                    "style subject terms that the this to under use v version was with work 0 1 2 3 4".split())
@@ -91,10 +125,20 @@ class Notice:
     def __init__(self, name: str, text: str):
         self.name, self.words = name, WORD.findall(text.lower())
         once = {w for w, n in Counter(self.words).items() if n == 1}
-        self.cues = {w: i for i, w in enumerate(self.words) if w in once - COMMON}
+        cues = once & LONG_CUES if len(self.words) > 20 else once - COMMON
+        self.cues = {w: i for i, w in enumerate(self.words) if w in cues}
+        self.slack = max(2, len(self.words) // 10)
+        self.telling = TELLING.intersection(self.words)
+        self.version = {w for w in self.words[self.words.index("version"):][:3] if w.isdigit()} if (
+            "gnu" in self.words and "version" in self.words) else set()
         if not self.cues:
             raise ValueError(f"the notice {name} has no word of its own")
 
+    def fits(self, words: list[str], matched: list[tuple[int, int]]) -> bool:
+        """Whether matched words are this license's and not a relative's or another version's."""
+        held = TELLING.intersection(words[matched[0][0]:matched[-1][0] + 1])
+        return held == self.telling and self.version <= {words[i] for i, _ in matched}
+
     def spans(self, words: list[str], places: dict[str, list[int]]) -> Iterator[tuple[int, int]]:
         """Parts of a text that may hold the notice once: around cues that lie close and don't repeat."""
         hits = sorted((i, w) for w in self.cues for i in places.get(w, ()))
@@ -102,8 +146,8 @@ class Notice:
         for hit in [*hits, None]:
             if group and (hit is None or hit[0] - group[-1][0] > len(self.words) or hit[1] in {w for _, w in group}):
                 (first, cue), (last, end) = group[0], group[-1]
-                yield (max(first - self.cues[cue] - 2, 0),
-                       min(last + len(self.words) - self.cues[end] + 2, len(words)))
+                yield (max(first - self.cues[cue] - self.slack, 0),
+                       min(last + len(self.words) - self.cues[end] + self.slack, len(words)))
                 group = []
             if hit:
                 group.append(hit)
@@ -124,7 +168,7 @@ def find_notices(text: str, notices: list[Notice], least: float = LEAST_COVERAGE
         for start, end in notice.spans(words, places):
             matched = align(words[start:end], notice.words)
             coverage = len(matched) / len(notice.words)
-            if matched and coverage >= least:
+            if matched and coverage >= least and notice.fits(words[start:end], matched):
                 first, last = start + matched[0][0], start + matched[-1][0]
                 found.append((coverage, len(matched), notice.name, first, last - first + 1))
     kept: list[tuple[str, float, int, int]] = []
@@ -134,12 +178,17 @@ def find_notices(text: str, notices: list[Notice], least: float = LEAST_COVERAGE
     return sorted(kept, key=lambda f: f[2])
 
 
+def known_notices() -> list[Notice]:
+    """All short notices and license texts."""
+    return [Notice(name, text) for name, text in [*NOTICES.items(), *TEXTS]]
+
+
 def scan(docs: DataFrame, notices: dict[str, str] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
     """``(doc_id, license, coverage, first_word, n_words)`` for each notice in ``docs(doc_id, text)``.
 
     Null and empty texts have none. A notice that repeats is listed each time.
     """
-    known = [Notice(name, text) for name, text in (notices or NOTICES).items()]
+    known = [Notice(name, text) for name, text in notices.items()] if notices else known_notices()
     cues = "|".join(sorted({re.escape(w) for n in known for w in n.cues}))
     schema = "doc_id long, license string, coverage double, first_word long, n_words long"
 

@@ -211,3 +211,16 @@ def test_dictionary_counts_the_words_of_all_texts(spark):
     names = ["".join("abcdefghij"[int(d)] for d in f"{i:04}") for i in range(1500)]
     rows = [(i, names[i % 1500]) for i in range(3000)]
     assert secrets.dictionary(spark.createDataFrame(rows, "doc_id long, text string")) == names
+
+
+def test_license_texts_are_found_when_reworded_or_cut():
+    known, texts = licenses.known_notices(), {}
+    for name, text in licenses.TEXTS:
+        texts.setdefault(name, []).append(text)
+        assert [f[0] for f in licenses.find_notices(f"Copyright 2020 A. This file {text} and more", known)] == [name]
+    mit, bsd = texts["MIT"][0], texts["BSD-3-Clause"][0]
+    for name, text in [("MIT", mit.replace("any person", "anybody").replace("Software", "Library")),
+                       ("MIT", mit[:-60]), ("BSD-3-Clause", bsd.replace("copyright holder nor", "University nor")),
+                       ("BSD-3-Clause", bsd[:-70]),
+                       ("GPL-3.0", "Licensed under the GNU General Public License, version 3")]:
+        assert [f[0] for f in licenses.find_notices(text, known)] == [name]
