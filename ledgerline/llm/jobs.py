@@ -1,7 +1,7 @@
 """The text operators applied to whole tables.
 
 Each job takes ``(spark, root)``, the folder that holds ``documents``,
-``labels``, ``pages`` and ``embeddings``, and returns a DataFrame. Jobs that
+``labels``, ``pages``, ``benchmark`` and ``embeddings``, and returns a DataFrame. Jobs that
 tokenize read the vocabulary in the folder that TOKENIZER_DIR names.
 """
 
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (
     binary_search,
     bpe,
+    collocations,
+    decontamination,
+    hard_negatives,
     language,
     licenses,
     packing,
@@ -100,3 +103,30 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     return secrets.judged(docs).select(
         "doc_id", "place", F.length("found").alias("length"), F.sha2("found", 256).alias("found_sha256"), "score",
         "is_secret")
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases whose words occur together most out of proportion, for each language of the documents."""
+    return collocations.collocations(table(spark, root, "documents", "lang", "text"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Count the words of each document that repeat passages of benchmark items, and name these items by a hash."""
+    found = decontamination.contamination(table(spark, root, "documents", "doc_id", "text"),
+                                          table(spark, root, "benchmark", "item_id", "text"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def training_triples(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; vectors are rounded down to 256ths.
+
+    Every seventh row gets a wrong label on purpose, so that labels and clusters differ.
+    """
+    rows = table(spark, root, "embeddings", "vec_id", "label", "embedding").where(
+        F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.select(
+        F.col("vec_id").alias("id"), label.alias("label"), (F.col("vec_id") % 50 == 0).alias("is_anchor"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
