@@ -29,9 +29,11 @@ from ledgerline.llm.common import stored
 
 # Vectors in a block at most, about, and the fewest that are worth a block of their own.
 BLOCK, SMALL_BLOCK = 1 << 17, 1 << 10
-# Balls that one is split into at most, vectors in a leaf, balls opened at a time.
-FAN, LEAF, OPEN = 32, 64, 16
-LIMIT = float(1 << 53)
+# Balls that one is split into at most, vectors in a leaf, balls opened at first, queries asked together.
+FAN, LEAF, OPEN, TOGETHER = 32, 128, 8, 1 << 10
+# Inner products must stay below this, and their keys in 64 bits.
+LIMIT = float(1 << 45)
+NONE = -(1 << 63)
 
 
 class CoverTree:
@@ -40,7 +42,7 @@ class CoverTree:
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         squares = np.einsum("ij,ij->i", vectors, vectors)
         if squares.max(initial=0) >= LIMIT:
-            raise ValueError("inner products must stay below 2^53")
+            raise ValueError("inner products must stay below 2^45")
         self.length = float(np.sqrt(squares.max(initial=0)))
         sphere = np.column_stack((vectors, np.sqrt(squares.max(initial=0) - squares)))
         order, balls, at = np.arange(len(ids)), [(0, len(ids), 0)], 0
@@ -54,72 +56,83 @@ class CoverTree:
             radii.append(near.max())
             first = len(balls)
             if len(rows) > LEAF and radii[-1] > 1e-7 * self.length:
-                own, centres = np.zeros(len(rows), np.int64), [centre]
-                while len(centres) < FAN and near.max() > radii[-1] / 2:
-                    further = rows[near.argmax()]
-                    distances = self._distances(held, sphere[further])
-                    own[distances < near] = len(centres)
-                    near = np.minimum(near, distances)
-                    # The ball's own centre is at distance 0 whatever rounding says.
-                    own[rows == further], near[rows == further] = len(centres), 0
-                    centres.append(further)
+                # Its centre, the row furthest from it, and others spread over the ball.
+                spread = np.arange(1, min(FAN, 2 * len(rows) // LEAF)) * len(rows) // FAN
+                centres = np.unique([near.argmin(), near.argmax(), *spread])
+                own = np.argmax(held @ held[centres].T, axis=1)
                 order[begin:end] = rows[np.argsort(own, kind="stable")]
                 ends = begin + np.cumsum(np.bincount(own, minlength=len(centres)))
-                balls += [(int(a), int(b), c) for a, b, c in zip([begin, *ends[:-1]], ends, centres, strict=True) if b > a]
+                balls += [(int(a), int(b), rows[c]) for a, b, c in zip([begin, *ends[:-1]], ends, centres, strict=True) if b > a]
             children.append((first, len(balls)))
         self.begin, self.end, centres = (np.array(x, np.int64) for x in zip(*balls, strict=True))
         self.centres, self.children = vectors[centres], np.array(children)
         self.angles = 2 * np.arcsin(np.minimum(np.array(radii) / max(2 * self.length, 1e-300), 1))
-        self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
+        self.labels, self.vectors, self.scored = labels[order], vectors[order], 0
+        # Places by falling id, so that of equal scores the smaller id has the larger key.
+        falling = np.argsort(-ids, kind="stable")
+        self.by_place, places = ids[falling], np.empty(len(ids), np.int64)
+        places[falling] = np.arange(len(ids))
+        self.places = places[order]
         self.least = np.array([self.labels[a:b].min() for a, b in zip(self.begin, self.end, strict=True)])
         self.most = np.array([self.labels[a:b].max() for a, b in zip(self.begin, self.end, strict=True)])
 
     def _distances(self, points: np.ndarray, centre: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 * (self.length ** 2 - points @ centre), 0))
 
-    def _bounds(self, balls: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest inner product that each ball can hold, with room for rounding."""
-        scale = self.length * float(np.sqrt(query @ query))
-        angle = np.arccos(np.clip(self.centres[balls] @ query / max(scale, 1e-300), -1, 1))
+    def _bounds(self, balls: slice, queries: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest inner product that each ball can hold for each query, with room for rounding."""
+        angle = np.arccos(np.clip(queries @ self.centres[balls].T / np.maximum(scale, 1e-300), -1, 1))
         room = 0.5 + 1e-6 * scale
         return (scale * np.cos(np.minimum(angle + self.angles[balls], np.pi)) - room,
                 scale * np.cos(np.maximum(angle - self.angles[balls], 0)) + room)
 
-    def best(self, query: np.ndarray, label: int, same: bool, k: int, low: float = -np.inf,
-             high: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best rows with this label, or with any other, that score from ``low`` to ``high``.
+    def best(self, queries: np.ndarray, labels: np.ndarray, same: bool, k: int, low: np.ndarray,
+             high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of the query, id and score of the k best rows for each query, best first.
 
-        Of equal scores the smaller id comes first.
+        Rows have the query's label, or any other, and score from ``low`` to ``high``. Of equal scores the
+        smaller id comes first. All queries open their best balls, then twice as many, and so on; those
+        that open the same ball read it together.
         """
-        balls, tops = np.zeros(1, np.int64), np.full(1, np.inf)
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        while len(balls):
-            first = np.argsort(-tops, kind="stable")
-            opened, rest = balls[first[:OPEN]], first[OPEN:]
-            inner = self.children[opened, 0] < self.children[opened, 1]
-            rows = _ranges(self.begin[opened[~inner]], self.end[opened[~inner]])
-            if len(rows):
-                found = self.vectors[rows] @ query
-                fits = ((self.labels[rows] == label) == same) & (found >= low) & (found <= high)
-                ids, scores = np.append(ids, self.ids[rows[fits]]), np.append(scores, found[fits])
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-            new = _ranges(*self.children[opened[inner]].T)
-            lowest, highest = self._bounds(new, query)
-            wanted = (self.least[new] <= label) & (self.most[new] >= label) if same else (
-                (self.least[new] != label) | (self.most[new] != label))
-            wanted &= (highest >= low) & (lowest <= high)
-            balls, tops = np.append(balls[rest], new[wanted]), np.append(tops[rest], highest[wanted])
-            if len(ids) == k:
-                left = tops >= scores[-1]
-                balls, tops = balls[left], tops[left]
-        return ids, scores
-
-
-def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """All numbers from each begin to before its end."""
-    count = end - begin
-    return np.repeat(end - np.cumsum(count), count) + np.arange(count.sum())
+        n = len(self.places)
+        scale = self.length * np.sqrt(np.einsum("ij,ij->i", queries, queries))[:, None]
+        # A row's key orders by score, then by id.
+        keys = np.full((len(queries), k), NONE)
+        waiting = np.full((len(queries), len(self.begin)), -np.inf)
+        waiting[:, 0], opened = np.inf, OPEN
+        while True:
+            waiting[waiting < (keys[:, :1] // n)] = -np.inf
+            chosen = waiting > -np.inf
+            if not chosen.any():
+                break
+            if opened < waiting.shape[1]:
+                chosen &= waiting >= np.partition(waiting, -opened, axis=1)[:, -opened, None]
+            waiting[chosen] = -np.inf
+            opened *= 2
+            for ball in np.flatnonzero(chosen.any(axis=0)).tolist():
+                asks = np.flatnonzero(chosen[:, ball])
+                label, least, most = labels[asks, None], low[asks, None], high[asks, None]
+                inner = slice(*self.children[ball])
+                if inner.start < inner.stop:
+                    lowest, highest = self._bounds(inner, queries[asks], scale[asks])
+                    a, b = self.least[inner], self.most[inner]
+                    wanted = (a <= label) & (b >= label) if same else (a != label) | (b != label)
+                    wanted &= (highest >= least) & (lowest <= most)
+                    waiting[asks, inner] = np.where(wanted, highest, -np.inf)
+                else:
+                    rows = slice(self.begin[ball], self.end[ball])
+                    scores = queries[asks] @ self.vectors[rows].T
+                    self.scored += scores.size
+                    fits = ((self.labels[rows] == label) == same) & (scores >= least) & (scores <= most)
+                    better = np.flatnonzero((fits & (scores >= keys[asks, :1] // n)).any(axis=1))
+                    asks, fits, scores = asks[better], fits[better], scores[better]
+                    found = np.where(fits, scores.astype(np.int64) * n + self.places[rows], NONE)
+                    # The k-th best comes first, as the bound for what is still waiting.
+                    keys[asks] = np.partition(np.hstack((keys[asks], found)), -k, axis=1)[:, -k:]
+        keys = -np.sort(-keys, axis=1)
+        query, place = np.nonzero(keys > NONE)
+        found = keys[query, place]
+        return query, self.by_place[found % n], found // n
 
 
 def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
@@ -136,22 +149,21 @@ def _answers(same: bool, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, trees = {}, None
         for batch in batches:
-            asks, found = batch["query"].is_valid(), []
+            asks = batch["query"].is_valid()
             for size, rows, vectors in _by_length(batch.filter(pc.invert(asks))):
                 held.setdefault(size, []).append((rows["id"].to_numpy(), rows["label"].to_numpy(), vectors))
             for size, rows, vectors in _by_length(batch.filter(asks)):
                 if trees is None:
                     trees = {n: CoverTree(*map(np.concatenate, zip(*parts, strict=True))) for n, parts in held.items()}
                     held.clear()
-                asked = (rows[c].to_pylist() for c in ("query", "label", "positive_score", "low", "high"))
-                for query, label, score, low, high, vector in zip(*asked, vectors, strict=True):
-                    if size in trees:
-                        found.append((query, score, *trees[size].best(vector, label, same, k, low, high)))
-            counts = [len(f[2]) for f in found]
-            ids, scores = (np.concatenate([np.zeros(0, np.int64), *(f[i] for f in found)]).astype(np.int64) for i in (2, 3))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array([f[i] for f in found], np.int64), counts)) for i in (0, 1)]
-                + [pa.array(ids), pa.array(scores)], ["query", "positive_score", "id", "score"])
+                label, low, high = (rows[c].to_numpy() for c in ("label", "low", "high"))
+                for i in range(0, rows.num_rows if size in trees else 0, TOGETHER):
+                    part = slice(i, i + TOGETHER)
+                    query, ids, scores = trees[size].best(vectors[part], label[part], same, k, low[part], high[part])
+                    asked = pa.array(query + i)
+                    yield pa.RecordBatch.from_arrays(
+                        [rows["query"].take(asked), rows["positive_score"].take(asked), pa.array(ids), pa.array(scores)],
+                        ["query", "positive_score", "id", "score"])
 
     return run
 

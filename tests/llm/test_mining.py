@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import collocations, decontamination, hard_negatives
@@ -43,7 +44,7 @@ def best_phrases(docs, best, least):
 
 
 # With 7 bits nearly every fingerprint stands for several phrases.
-@pytest.mark.parametrize("bits", [64, 7])
+@pytest.mark.parametrize("bits", [40, 7])
 def test_phrases_equal_brute_force(spark, bits):
     rng = random.Random(1)
     texts = texts_of(rng, ["a", "B", "cé", "漢字", "x1", "Zz", " ", "\x00", "-"], [" ", " ", "\t ", ", ", "\n"], [0, 1, 100], 120)
@@ -127,19 +128,18 @@ def test_hard_negatives_equal_brute_force(spark):
 
 
 def test_cover_tree_finds_the_best_rows_and_skips_most(monkeypatch):
-    import numpy as np
-
+    # Leaves as small against these few rows as usual leaves are against a block.
+    monkeypatch.setattr(hard_negatives, "LEAF", 16)
     rng = np.random.default_rng(3)
     centres = rng.integers(-200, 200, (30, 8))
     vectors = (centres[rng.integers(0, 30, 6000)] + rng.integers(-9, 9, (6000, 8))).astype(float)
     labels, ids = rng.integers(0, 3, 6000), rng.permutation(6000)
-    tree, seen = hard_negatives.CoverTree(ids, labels, vectors), []
-    ranges = hard_negatives._ranges
-    monkeypatch.setattr(hard_negatives, "_ranges", lambda a, b: seen.append(len(ranges(a, b))) or ranges(a, b))
-    for i in range(0, 6000, 300):
-        scores = vectors @ vectors[i]
-        for same, low, high in ((True, -np.inf, np.inf), (False, scores[i] // 2, scores[i] * 0.9)):
-            fits = np.flatnonzero(((labels == labels[i]) == same) & (scores >= low) & (scores <= high))
-            want = fits[np.lexsort((ids[fits], -scores[fits]))][:4]
-            assert tree.best(vectors[i], labels[i], same, 4, low, high)[0].tolist() == ids[want].tolist()
-    assert sum(seen) < 0.3 * 40 * 6000
+    tree, asked = hard_negatives.CoverTree(ids, labels, vectors), np.arange(0, 6000, 60)
+    scores = vectors[asked] @ vectors.T
+    own = scores[np.arange(100), asked]
+    for same, low, high in ((True, own * 0 - np.inf, own * 0 + np.inf), (False, own // 2, own * 0.9)):
+        query, found, _ = tree.best(vectors[asked], labels[asked], same, 4, low, high)
+        for i, row in enumerate(asked):
+            fits = np.flatnonzero(((labels == labels[row]) == same) & (scores[i] >= low[i]) & (scores[i] <= high[i]))
+            assert found[query == i].tolist() == ids[fits[np.lexsort((ids[fits], -scores[i, fits]))][:4]].tolist()
+    assert tree.scored < 0.3 * 200 * 6000
