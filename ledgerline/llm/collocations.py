@@ -29,6 +29,8 @@ from ledgerline.llm.grams import BREAK, GAP, WORD, BitFilter, Words, mixed, run_
 LONGEST, LEAST, BEST = 5, 100, 2000
 # Fingerprints, and phrases, that a task adds up before it passes them on.
 HELD, PHRASES = 1 << 22, 1 << 19
+# Bits of a fingerprint that are counted: more than the filters tell apart, and fewer to shuffle than 64.
+BITS = 40
 UNKNOWN = "und"
 KINDS = np.full(256, WORD, np.uint8)
 KINDS[[0x20, 0x09]] = GAP
@@ -77,21 +79,22 @@ def _frequent(docs: DataFrame, lengths: tuple[int, ...], inner: BitFilter | None
                 held.append(_fingerprints(words, salts, n, bits)[_runs(words, n, passed, size)])
                 count += len(held[-1])
             if count >= HELD:
-                yield _added_up(held)
+                yield _added_up(held, bits)
                 held, count = [], 0
         if held:
-            yield _added_up(held)
+            yield _added_up(held, bits)
 
     counts = docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return BitFilter(counts.where(F.col("n") >= least).select("hash"))
+    return BitFilter(counts.where(F.col("n") >= least).select(
+        F.call_function("shiftleft", "hash", F.lit(64 - bits)).alias("hash")))
 
 
-def _added_up(hashes: list[np.ndarray]) -> pa.RecordBatch:
-    values, counts = np.unique(np.concatenate(hashes), return_counts=True)
+def _added_up(hashes: list[np.ndarray], bits: int) -> pa.RecordBatch:
+    values, counts = np.unique(np.concatenate(hashes) >> np.uint64(64 - bits), return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
 
-def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, bits: int = 64) -> DataFrame:
+def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, bits: int = BITS) -> DataFrame:
     """``(lang, phrase, size, a)`` for all phrases of ``docs(lang, text)`` that occur ``least`` times in their language.
 
     ``size`` counts a phrase's words. A row of size 0 has the number of all words of a language.
@@ -135,7 +138,7 @@ def _rows(held: Counter[tuple[str, str, int]]) -> pa.RecordBatch:
         pa.array([k[2] for k in held], pa.int32()), pa.array(held.values(), pa.int64())], ["lang", "phrase", "size", "a"])
 
 
-def collocations(docs: DataFrame, best: int = BEST, least: int = LEAST, longest: int = LONGEST, bits: int = 64) -> DataFrame:
+def collocations(docs: DataFrame, best: int = BEST, least: int = LEAST, longest: int = LONGEST, bits: int = BITS) -> DataFrame:
     """``(lang, rank, phrase, a, l, r, n, score)``: the ``best`` phrases of each language of ``docs(lang, text)``.
 
     A phrase has 2 to ``longest`` words in one piece of a text, between marks such as
