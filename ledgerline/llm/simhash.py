@@ -20,7 +20,7 @@ have fingerprint 0, which is linked like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -29,6 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.common import stored
 from ledgerline.llm.components import components
@@ -64,14 +65,18 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``(doc_id, bits)`` for every row of ``docs(doc_id, text)``."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, carry: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, bits)`` for every row of ``docs(doc_id, text)``, and the columns of ``docs`` named by ``carry``."""
+    kept = docs.select(F.col("doc_id").cast("long"), *carry)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [fingerprint(t.as_py(), shingle) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(bits, pa.int64())],
+                                             ["doc_id", *carry, "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), "text", *carry).mapInArrow(
+        run, T.StructType([*kept.schema.fields, T.StructField("bits", T.LongType())]))
 
 
 def _block_keys(bits: Column, distance: int) -> Column:
@@ -124,18 +129,22 @@ def near_links(prints: DataFrame, distance: int = DISTANCE, crowd: int = CROWD)
     return pairs if links is None else pairs.union(links)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """``(doc_id, bits, component_id)`` for every row of ``docs(doc_id, text)``.
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE,
+                    carry: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, bits, group, component_id)`` for every row of ``docs(doc_id, text)``, and the columns in ``carry``.
 
-    ``component_id`` is the smallest doc_id that a chain of fingerprints leads
-    to, each within ``distance`` bits of the one before. A row without a doc_id
-    joins the component of documents with its very fingerprint, if any, else
-    its ``component_id`` is null.
+    Rows of one ``group`` are linked by a chain of fingerprints, each within ``distance`` bits of the one
+    before. ``component_id`` is the group's smallest doc_id, or null if none of its rows has one. Groups
+    depend on the texts alone, so rows that share a doc_id can be in different ones.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
-    firsts = stored(prints.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("id")),
-                    "distinct-fingerprints")
-    groups = components(near_links(firsts, distance))
-    named = stored(firsts.join(groups, "id", "left").select(
-        "bits", F.coalesce("component_id", "id").alias("component_id")), "fingerprint-components")
-    return prints.join(named, "bits", "left").select("doc_id", "bits", "component_id")
+    prints = stored(fingerprints(docs, shingle, carry), "fingerprints")
+    firsts = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    linked = components(near_links(firsts.select(F.col("bits").alias("id"), "bits"), distance))
+    # Most fingerprints are alone in their group and need no sum.
+    grouped = firsts.join(linked.withColumnRenamed("id", "bits"), "bits")
+    first = stored(grouped.groupBy("component_id").agg(F.min("first").alias("least")), "first-of-group")
+    named = stored(firsts.join(linked.withColumnRenamed("id", "bits").join(first, "component_id"), "bits", "left").select(
+        "bits", F.coalesce("component_id", "bits").alias("group"),
+        F.when(F.col("component_id").isNull(), F.col("first")).otherwise(F.col("least")).alias("component_id")),
+        "fingerprint-components")
+    return prints.join(named, "bits", "left").select("doc_id", *carry, "bits", "group", "component_id")
