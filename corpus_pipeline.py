@@ -8,11 +8,11 @@ applies all of them and writes what each returns before the next one starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, language, packing, quality_rules, secrets, simhash
-from ledgerline.llm.common import stored, table
+from ledgerline.llm.common import stored, table, unused
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,22 +28,32 @@ def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id can't be told
-    apart and stay. The ids to drop are written first: Spark then knows their
-    size before it plans the join, and moves the texts only if they are too many
-    to broadcast.
+    Rows are told apart by their id and a hash of all their columns, so texts that share an id are judged
+    one by one, and reruns keep the same rows. Rows without an id come last. Of rows that are equal in all columns one
+    stays. The rows to drop are written first: Spark then knows their size before it plans the join, and
+    moves the texts only if they are too many to broadcast.
     """
-    found = stored(simhash.near_duplicates(docs, shingle=3, distance=3), "near-duplicates")
-    copies = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "ids-to-drop")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = stored(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
-                      .select("doc_id"), "repeated-ids")
+    row = unused(docs, "_row")
+    marked = docs.withColumn(row, F.xxhash64(*docs.columns))
+    found = stored(simhash.near_duplicates(marked, shingle=3, distance=3, carry=[row])
+                   .groupBy("group", "doc_id", row).agg(F.count(F.lit(1)).alias("copies")), "near-duplicates")
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", row)
+    crowded = stored(found.groupBy("group").agg(F.min(key).alias("kept"), F.sum("copies").alias("copies"))
+                     .where("copies > 1").select("group", "kept"), "groups-of-copies")
+    copies = stored(found.join(crowded, "group").where(key != F.col("kept")).select("doc_id", row), "rows-to-drop")
+
+    def among(rows: DataFrame) -> Column:
+        return marked["doc_id"].eqNullSafe(rows["doc_id"]) & (marked[row] == rows[row])
+
+    repeated = stored(found.join(crowded, "group").where((key == F.col("kept")) & (F.col("copies") > 1))
+                      .select("doc_id", row), "repeated-rows")
+    kept = marked.join(copies, among(copies), "left_anti")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+        return kept.select(*docs.columns)
+    once = kept.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", row])
+    return kept.join(repeated, among(repeated), "left_anti").unionByName(once).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
