@@ -8,20 +8,25 @@ changes in them, how much of them dictionary words cover, the path they came
 from and the words before them.
 
 The forest is trained on labelled findings. :func:`sure_label` labels those that
-need no judgement and keep their label: a value in quotes or with a digit that is
+need no judgement: a value in quotes or with a digit that is
 assigned to a credential's name, a web address's password, or an issuer's
 well-known prefix, is a secret; an e-mail address, a web address, a number or an
-expression in code is not. Each tree sees only some of the features, so findings that look
-like secrets are found without a name before them too.
+expression in code is not. :data:`EXAMPLES` adds some of each kind, so that small
+tables can be judged too. The labels are used for training only. There are
+two forests, each trained on half of all values, and every finding is scored by
+the forest that never saw its value.
 """
 
 from __future__ import annotations
 
+import random
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import bind, bounded_sample, stored, unused, words_of
@@ -48,19 +53,42 @@ PARTS = "|".join([
     r"""((?<=")(?:[^"\\\r\n]++|\\.)++(?=")|(?<=')(?:[^'\\\r\n]++|\\.)++(?=')|[^\s"'&,;]*[^\s"'&,;)\]}>.])""",
     rf"(?<![A-Za-z0-9+/_.@:~-])([\w.-]+:)({ISSUED}[A-Za-z0-9+/_.~-]+={{0,2}})",
     f"()({CANDIDATE})"])
-# Noncharacters, which texts don't hold: they stand before and after each candidate.
-START, END = "﷐", "﷑"
+# Noncharacters that stand before and after each candidate. Where a text holds them itself, ESCAPE and one of
+# CODES stand for them until the candidates have been found.
+START, END, ESCAPE = "\ufdd0", "\ufdd1", "\ufdd2"
+CODES = {ESCAPE: ESCAPE + "\ufdd3", START: ESCAPE + "\ufdd4", END: ESCAPE + "\ufdd5"}
 # Findings that the forest is trained on, and words in its dictionary, at most.
 TRAINING_ROWS, DICTIONARY_WORDS = 20_000, 2_000
 FEATURES = ("length", "changes", "digit_share", "hex_share", "upper_share", "sign_share", "dictionary_share",
-            "test_path", "quoted", "assigned", "named")
+            "test_path", "quoted", "assigned", "named", "issued", "url_user", "address", "code", "count")
+# Made up to train on: X stands for random letters and digits, w for a word, 9 for a random number.
+EXAMPLES = """
+token = "X" | password = "X" | secret: 'X' | api_key=X | db_password: "w w X" | pwd=X& | auth = 'X' | token=9X
+password: "w-9" | access_key: X | credential = "X" | TOKEN="X" | client_secret=X | passwd = 'w9w' | pwd=9& | ?token=wX&
+&pwd=99& | password=999 | passwd: 99 | secret=9 | ?user=w&pwd=999&w=9 | api_key=99999 | password = "9" | pwd='99'
+see postgres://w:X@w.example.org/w | amqp://w:w9@w.example.com | https://w:X@w.example.net/ | key ghp_X | use AKIAX
+w:ghp_X | token:ghp_X | glpat-X | xoxb-9-X | sk_live_X | id X | w X w | at X9X w | npm_XX | AIzaXX
+mail w@w9.example.org | mail w.w.w9@w.example.com | see https://w.example.org/w/w/9 | at https://w.example.com:8080/w9/w
+at www.w.example.org/w9 | 9999 | no 99999999 w | tel +9-9-9-9999 | 9.9.9.9:9999/99 | on 2024-01-01T00:00:00 | 99-99-99-99
+token = w_w() | password = None | secret = self.w | auth = w.w.w | password: str | tokens = 9 | max_tokens=9, | token: 9
+password = w(w) | secret = ${w} | token = <w> | api_key = true | total_tokens: 99 | auth_token = w[9] | secret: null
+"""
 
 
 def marked(text: Column) -> Column:
-    """``text`` with START and END around each candidate."""
+    """``text`` with START and END around each candidate, and its own START and END escaped."""
+    for sign, code in CODES.items():
+        text = F.replace(text, F.lit(sign), F.lit(code))
     return F.regexp_replace(text, F.lit(PARTS), F.lit(f"$1$3$5$7{START}$2$4$6$8{END}"))
 
 
+def unescaped(text: Column) -> Column:
+    """A part of a marked text as it was."""
+    for sign, code in reversed(CODES.items()):
+        text = F.replace(text, F.lit(code), F.lit(sign))
+    return text
+
+
 def findings(docs: DataFrame) -> DataFrame:
     """``(doc_id, path, place, found, before, after)`` for each candidate in ``docs(doc_id, text, path)``.
 
@@ -83,7 +111,7 @@ def findings(docs: DataFrame) -> DataFrame:
             .select("doc_id", "path", F.explode_outer(F.arrays_zip(
                 bind(words_of(F.col("text")), starts).alias("start"),
                 F.slice(values, F.lit(2), F.size(values)).alias("value"))).alias("hit")).where("hit is not null"))
-    return each.select("doc_id", "path", "hit.start.place", F.substring_index("hit.value", END, 1).alias("found"),
+    return each.select("doc_id", "path", "hit.start.place", unescaped(F.substring_index("hit.value", END, 1)).alias("found"),
                        "hit.start.before", F.substring(F.substring_index("hit.value", END, -1), 1, 8).alias("after"))
 
 
@@ -123,6 +151,11 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         "quoted": F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']"),
         "assigned": F.col("before").rlike(ASSIGNS),
         "named": F.col("before").rlike(NAME),
+        "issued": text.rlike("^" + ISSUED),
+        "url_user": F.col("before").rlike(URL_USER + "$"),
+        "address": text.rlike(HARMLESS),
+        "code": text.rlike(CODE),
+        "count": text.rlike("^[0-9.]+$") & F.col("before").rlike(COUNT),
     }
     return found.withColumns({
         "length": size.cast("double"), "changes": F.length(runs) / size, "digit_share": share("0-9"),
@@ -130,37 +163,52 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         "dictionary_share": covered / size, **{name: flag.cast("double") for name, flag in flags.items()}})
 
 
-def train(labelled: DataFrame, trees: int = 24, depth: int = 6, seed: int = 7) -> PipelineModel | None:
-    """A forest from findings with features and a ``label`` of 1 or 0; None unless there are both."""
-    sample = stored(bounded_sample(labelled.where("label is not null"), "found", TRAINING_ROWS)
-                    .select(*FEATURES, "label"), "labelled-findings")
-    if sample.select("label").distinct().count() < 2:
-        return None
-    forest = RandomForestClassifier(featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(sample)
+def examples(spark: SparkSession, times: int = 12, seed: int = 7) -> DataFrame:
+    """Texts from :data:`EXAMPLES`, each pattern filled in several ways."""
+    rng, words = random.Random(seed), ["item", "main", "value", "north", "data", "user", "river", "config"]
+    signs = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+
+    def fill(sign: str) -> str:
+        if sign == "X":
+            hexadecimal = rng.random() < 0.5
+            return "".join(rng.choice("0123456789abcdef" if hexadecimal else signs) for _ in range(rng.randint(14, 48))) + "7"
+        return rng.choice(words) if sign == "w" else str(rng.randint(10, 99999))
+
+    texts = [re.sub(r"X|(?<![A-Za-z])w(?![A-Za-z])|9", lambda m: fill(m[0]), pattern.strip())
+             for _ in range(times) for pattern in re.split(r" \| |\n", EXAMPLES.strip())]
+    return spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, path string")
+
+
+def train(labelled: DataFrame, trees: int = 24, depth: int = 8, seed: int = 7) -> PipelineModel:
+    """A forest from findings with features and a ``label`` of 1 or 0; both must occur."""
+    forest = RandomForestClassifier(featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed,
+                                    featureSubsetStrategy="0.7")
+    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(labelled)
 
 
 def judged(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``(doc_id, place, found, score, is_secret)`` for each finding in ``docs(doc_id, text, path)``.
 
-    ``score`` is the label of sure findings and the forest's probability that others are secrets. Without
-    labelled findings of both kinds no forest can be trained; then whatever isn't
-    surely harmless counts as a secret. Null and empty texts have no findings.
+    ``score`` is a forest's probability that the finding is a secret; the forest was trained without its
+    value. Null and empty texts have no findings.
     """
-    found = stored(with_features(findings(docs), dictionary(docs)).withColumn("label", sure_label()), "findings")
-    forest = train(found)
-    if forest is None:
-        scored = found.withColumn("score", F.coalesce("label", F.lit(1.0)))
-    else:
-        scored = forest.transform(found).withColumn("score", F.coalesce("label", vector_to_array("probability")[1]))
-    return scored.select("doc_id", "place", "found", "score", (F.col("score") > threshold).alias("is_secret"))
+    words, half = dictionary(docs), F.pmod(F.xxhash64("found"), F.lit(2))
+    found = stored(with_features(findings(docs), words).withColumn("half", half), "findings")
+    labelled = bounded_sample(found.withColumn("label", sure_label()).where("label is not null"), "found", TRAINING_ROWS)
+    made_up = with_features(findings(examples(docs.sparkSession)), words).withColumn("half", half).withColumn(
+        "label", sure_label()).where("label is not null")
+    columns = [*FEATURES, "label", "half"]
+    sample = stored(labelled.select(*columns).unionByName(made_up.select(*columns)), "labelled-findings")
+    scored = [train(sample.where(F.col("half") != n)).transform(found.where(F.col("half") == n)) for n in (0, 1)]
+    return scored[0].unionByName(scored[1]).withColumn("score", vector_to_array("probability")[1]).select(
+        "doc_id", "place", "found", "score", (F.col("score") > threshold).alias("is_secret"))
 
 
 def redact(docs: DataFrame, path: str = "source", mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mark``.
 
-    Short secrets are replaced only where they are candidates, long ones wherever
-    they stand. Only texts with a candidate are matched with findings. They are matched by
+    Secrets of 16 characters or more are replaced wherever they stand, those of 8 or more wherever they
+    are words of their own, and shorter ones only where they are candidates. Only texts with a candidate are matched with findings. They are matched by
     a hash of the text, so rows need no id, and rows with equal texts are
     treated alike.
     """
@@ -172,11 +220,17 @@ def redact(docs: DataFrame, path: str = "source", mark: str = "[SECRET]") -> Dat
         .alias(secrets)), "secrets")
     holds = F.coalesce(F.col("text").rlike(PARTS), F.lit(False))
     known = F.coalesce(secrets, F.array().cast("array<string>"))
-    in_place = F.array_join(F.transform(F.split(marked(F.col("text")), START), lambda part, i: F.when(
-        (i > 0) & F.array_contains(known, F.substring_index(part, END, 1)),
-        F.concat(F.lit(mark), F.substring_index(part, END, -1))).otherwise(F.replace(part, F.lit(END), F.lit("")))), "")
+    in_place = unescaped(F.array_join(F.transform(F.split(marked(F.col("text")), START), lambda part, i: F.when(
+        (i > 0) & F.array_contains(known, unescaped(F.substring_index(part, END, 1))),
+        F.concat(F.lit(mark), F.substring_index(part, END, -1))).otherwise(F.replace(part, F.lit(END), F.lit("")))), ""))
+
+    def as_word(secret: Column) -> Column:
+        quoted = F.replace(secret, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+        return F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), quoted, F.lit(r"\E(?![\p{L}\p{N}])"))
+
     clean = F.when(F.size(known) == 0, F.col("text")).otherwise(F.aggregate(
-        F.filter(known, lambda secret: F.length(secret) >= 16), in_place,
-        lambda text, secret: F.replace(text, secret, F.lit(mark))))
+        F.filter(known, lambda secret: F.length(secret) >= 8), in_place, lambda text, secret: F.when(
+            F.length(secret) >= 16, F.replace(text, secret, F.lit(mark))).otherwise(
+            F.regexp_replace(text, as_word(secret), F.lit(mark)))))
     changed = docs.where(holds).withColumn(key, hashed).join(by_text, key, "left").withColumn("text", clean)
     return docs.where(~holds).unionByName(changed.select(*docs.columns))

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from ledgerline.llm import (binary_search, bpe, language, licenses, packing, quality_rules, secrets, simhash, urls,
                             warc)
@@ -224,3 +225,28 @@ def test_license_texts_are_found_when_reworded_or_cut():
                        ("BSD-3-Clause", bsd[:-70]),
                        ("GPL-3.0", "Licensed under the GNU General Public License, version 3")]:
         assert [f[0] for f in licenses.find_notices(text, known)] == [name]
+
+
+def test_texts_with_noncharacters_change_only_where_a_secret_stood(spark):
+    # Made up for the test: this credential opens nothing.
+    texts = {'a\ufdd0b password = "Zx81kQpw12" \ufdd1 end': 'a\ufdd0b password = "[SECRET]" \ufdd1 end',
+             "\ufdd2\ufdd3 pwd=Zx\ufdd081kQ\\E12 and Zx\ufdd081kQ\\E12": "\ufdd2\ufdd3 pwd=[SECRET] and [SECRET]",
+             "no \ufdd0\ufdd1\ufdd2\ufdd4 secret": "no \ufdd0\ufdd1\ufdd2\ufdd4 secret",
+             "password = 'k8Jw02mQxPz4' then k8Jw02mQxPz4, not ak8Jw02mQxPz4": "password = '[SECRET]' then [SECRET], not ak8Jw02mQxPz4"}
+    rows = [(i, t, "src") for i, t in enumerate(texts)]
+    clean = {r.doc_id: r.text for r in secrets.redact(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [clean[i] for i in range(len(rows))] == list(texts.values())
+
+
+def test_the_forest_decides_every_finding(spark, monkeypatch):
+    # Made up for the test: random values that open nothing. No pattern labels the last two kinds.
+    rng, signs = random.Random(4), "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    keys = ["".join(rng.choice(signs) for _ in range(40)) for _ in range(60)]
+    texts = [('token = "{}"', "see https://example.org/{}", "key {} here")[i % 3].format(k) for i, k in enumerate(keys)]
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, path string")
+    found = {r.doc_id: r for r in secrets.judged(docs).collect()}
+    assert all(found[i].is_secret == (i % 3 != 1) for i in range(60))
+    train = secrets.train
+    monkeypatch.setattr(secrets, "train", lambda sample: train(sample.withColumn("label", 1 - F.col("label"))))
+    assert {r.doc_id: not r.is_secret for r in secrets.judged(docs).collect()} == {i: r.is_secret for i, r in found.items()}
