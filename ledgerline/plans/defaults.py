@@ -16,3 +16,7 @@ EXTRACT_UNTIL = dt.datetime(2024, 12, 31, 20, 0, 0)
 # Orders placed up to this wall-clock time are shipped by the bulk update job.
 SHIP_CUTOFF = dt.datetime(2024, 12, 20, 0, 0, 0)
 LATENESS = "2 days"
+# How long an order may stay pending before it is reported.
+WAIT = dt.timedelta(days=1)
+# Parts into which a new stream deals its state.
+STATE_PARTITIONS = 8

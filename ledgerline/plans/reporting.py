@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import categories, reports, sales
+from ledgerline.operators import baskets, categories, reports, sales
 from ledgerline.plans.defaults import AS_OF, EXTRACT_SINCE, EXTRACT_UNTIL
 from ledgerline.sources.sinks import overwrite_partitions, run_folder
 from ledgerline.sources.tables import load
@@ -161,3 +161,8 @@ def customer_lifetime_value(spark: SparkSession, tables: str) -> DataFrame:
 def sales_cube(spark: SparkSession, tables: str) -> DataFrame:
     """Sales by month, top product category and ship-to country, with every subtotal and the grand total."""
     return sales.sales_cube(order_line_fact(spark, tables))
+
+
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of products that were bought in one order, with how often and the lift over chance."""
+    return baskets.bought_together(load(spark, tables, "order_lines", ["sales_order_id", "product_id"]))

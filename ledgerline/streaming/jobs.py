@@ -10,6 +10,7 @@ same result as one uninterrupted run.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from ledgerline.operators.changes import apply_changes
 from ledgerline.sources.schemas import ORDER_CHANGES
 from ledgerline.streaming.feeds import (activity_stream, apply_changes_stream, dedupe_stream,
                                         distinct_buyers_stream, required_violation,
-                                        status_totals_stream)
+                                        status_totals_stream, stuck_orders_stream)
 from ledgerline.streaming.runner import (CORRUPT_RECORD, BatchTable, drain, feed_stream,
                                          prefer_rocksdb_state, text_feed_stream)
 
@@ -155,6 +156,17 @@ def dedupe_feed(spark: SparkSession, feed_path: str, work: str,
     return out.read(spark)
 
 
+def stuck_orders(spark: SparkSession, feed_path: str, work: str, wait: dt.timedelta = dt.timedelta(days=1),
+                 lateness: str = "2 days", max_files_per_trigger: int | None = None,
+                 state_partitions: int | None = None) -> DataFrame:
+    """All alerts raised so far for orders that stayed pending for ``wait``."""
+    prefer_rocksdb_state(spark)
+    alerts = stuck_orders_stream(feed_stream(spark, feed_path, ORDER_CHANGES, max_files_per_trigger), wait, lateness)
+    out = BatchTable(f"{work}/alerts", _schema_of(alerts))
+    drain(alerts, f"{work}/checkpoint", out.write, output_mode="append", state_partitions=state_partitions)
+    return out.read(spark).drop("batch_id")
+
+
 def land_feed(spark: SparkSession, feed_path: str, work: str, schema: T.StructType,
               required: Sequence[str], max_files_per_trigger: int | None = None,
               fmt: str = "parquet") -> DataFrame:

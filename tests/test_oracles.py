@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_for
-from ledgerline.operators import categories, changes, history, pricing, quality, reports, sales
-from ledgerline.plans import loading, reporting
+from ledgerline.operators import baskets, categories, changes, history, pricing, quality, reports, sales
+from ledgerline.plans import loading, reporting, streams
 
 CASES = [
     (reporting.database_status, reports.DATABASE_STATUS_SQL),
@@ -28,6 +28,8 @@ CASES = [
     (loading.check_integrity, quality.CHECK_INTEGRITY_SQL),
     (loading.orders_with_buyer_version, history.ORDERS_WITH_BUYER_VERSION_SQL),
     (reporting.sales_cube, sales.SALES_CUBE_SQL),
+    (reporting.products_bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    (streams.stream_stuck_orders, streams.STREAM_STUCK_ORDERS_SQL),
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from ledgerline.operators import changes
+from ledgerline.plans import streams
 from ledgerline.sources import schemas
 from ledgerline.sources.tables import load, table_path
 from ledgerline.streaming import jobs
@@ -200,3 +202,40 @@ def test_stream_landing_of_text_quarantines_unreadable_lines(spark, sf, scratch)
     quarantine = jobs.landed_quarantine(spark, f"{scratch}/work", schemas.ORDER_CHANGES)
     assert bronze.count() == 50
     assert quarantine.where(F.col("reject_reason") == "unreadable").count() == 2
+
+
+def test_stuck_orders_wait_for_late_settling_rows_and_alert_once(spark, scratch):
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    fields = {f.name: None for f in schemas.ORDER_CHANGES.fields}
+
+    def deliver(number, *rows):
+        full = [fields | {"sales_order_id": o, "_op": op, "_seq": seq, "status": status, "customer_id": 7 * o,
+                          "_ts": start + dt.timedelta(hours=hours)} for o, op, seq, status, hours in rows]
+        spark.createDataFrame([tuple(r.values()) for r in full], schemas.ORDER_CHANGES).coalesce(1).write.parquet(
+            f"{scratch}/made-{number}")
+        for name in os.listdir(f"{scratch}/made-{number}"):
+            if name.endswith(".parquet"):
+                os.makedirs(f"{scratch}/src", exist_ok=True)
+                os.symlink(f"{scratch}/made-{number}/{name}", f"{scratch}/src/{number}-{name}")
+        found = jobs.stuck_orders(spark, f"{scratch}/src", f"{scratch}/work", state_partitions=2).collect()
+        assert all(r.customer_id == 7 * r.sales_order_id and r.alert_at == r.placed_at + dt.timedelta(days=1) for r in found)
+        return sorted(r.sales_order_id for r in found)
+
+    # 1 is never settled, 2 in time, 3 too late, 4 in time by a row that comes a day and a half late, 5 is deleted.
+    assert deliver(1, *[(o, "insert", 1, 1, 0) for o in (1, 2, 3, 4, 5)], (2, "update_after", 2, 5, 20),
+                   (3, "update_after", 2, 1, 3), (5, "delete", 2, 1, 24)) == []
+    # 72 hours have passed since they were placed, but not more: nothing is certain yet.
+    assert deliver(2, (6, "insert", 1, 1, 72), (3, "update_after", 3, 5, 25), (4, "update_after", 2, 5, 24)) == []
+    assert deliver(3, (1, "insert", 1, 1, 0), (7, "insert", 1, 1, 73)) == [1, 3]
+    # A copy of an old row and a late settling raise or withdraw nothing.
+    assert deliver(4, (1, "update_after", 9, 5, 74), (2, "insert", 1, 1, 0), (8, "insert", 1, 1, 150)) == [1, 3, 6, 7]
+
+
+def test_ready_made_streams_go_on_in_their_folder(spark, sf, order_parts, scratch):
+    tables = f"{scratch}/tables"
+    staged(order_parts, f"{tables}/order_changes.parquet", 3)
+    first = streams.stream_order_status_totals(spark, tables, base_total=5, work=f"{scratch}/work").first()
+    staged(order_parts, f"{tables}/order_changes.parquet", 6)
+    second = streams.stream_order_status_totals(spark, tables, base_total=5, work=f"{scratch}/work").first()
+    whole = streams.stream_order_status_totals(spark, sf).first()
+    assert first != second and (second.total_orders, second.pending_orders) == (whole.total_orders + 5, whole.pending_orders)
