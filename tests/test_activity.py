@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,3 +210,29 @@ def test_cycle_receipts_match_table_changes(spark, sf, scratch):
     for rule, v in after_checks.items():
         if rule.startswith("duplicate_key"):
             assert v == before_checks[rule], rule
+
+
+def test_a_customer_with_half_of_all_orders_is_spread_over_tasks(spark):
+    orders = spark.range(20_000).select(F.col("id").alias("sales_order_id"), F.when(F.col("id") % 2 == 0, 1).otherwise(
+        F.col("id") % 997 + 2).alias("customer_id"))
+    links = spark.range(1, 900).select(F.col("id").alias("customer_id"), F.explode(F.array(
+        F.col("id") * 10, F.col("id") * 10 + 1)).alias("address_id"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = joins.lookup_with_fallback(orders, "sales_order_id", "customer_id", links, "address_id",
+                                           links.select("address_id"), "address_id", 42)
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len({r.sales_order_id for r in rows}) == len(rows) == 20_000
+    own = [r for r in rows if not r.from_fallback]
+    assert all(r.address_id // 10 == r.customer_id for r in own) and {r.customer_id > 899 for r in rows if r.from_fallback} == {True}
+    hot = sum(r.address_id == 10 for r in own)
+    assert 4_700 < hot < 5_300
+    sizes = sorted(Counter(r.task for r in own).values())
+    assert sizes[-1] < 3 * sizes[len(sizes) // 2]
