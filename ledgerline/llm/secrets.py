@@ -176,7 +176,8 @@ def examples(spark: SparkSession, times: int = 12, seed: int = 7) -> DataFrame:
 
     texts = [re.sub(r"X|(?<![A-Za-z])w(?![A-Za-z])|9", lambda m: fill(m[0]), pattern.strip())
              for _ in range(times) for pattern in re.split(r" \| |\n", EXAMPLES.strip())]
-    return spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, path string")
+    return spark.range(1).select("id", F.explode(F.split(F.lit("\n".join(texts)), "\n")).alias("text")).select(
+        F.col("id").alias("doc_id"), "text", F.lit(None).cast("string").alias("path"))
 
 
 def train(labelled: DataFrame, trees: int = 24, depth: int = 8, seed: int = 7) -> PipelineModel:
