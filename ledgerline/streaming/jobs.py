@@ -110,6 +110,21 @@ def order_activity(spark: SparkSession, feed_path: str, work: str, lateness: str
                      state_partitions)
 
 
+def final_order_activity(spark: SparkSession, feed_path: str, work: str, lateness: str = "2 days",
+                         every: str = "5 minutes", max_files_per_trigger: int | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
+    """Activity windows that no row can change any more, each written once.
+
+    A window appears when the watermark passes its end. Use :func:`order_activity`, with a work folder of
+    its own, for windows that are still open.
+    """
+    prefer_rocksdb_state(spark)
+    windows = activity_stream(feed_stream(spark, feed_path, ORDER_CHANGES, max_files_per_trigger), lateness, every)
+    out = BatchTable(f"{work}/final-windows", _schema_of(windows))
+    drain(windows, f"{work}/checkpoint", out.write, output_mode="append", state_partitions=state_partitions)
+    return out.read(spark).drop("batch_id")
+
+
 def hourly_distinct_buyers(spark: SparkSession, feed_path: str, work: str,
                            lateness: str = "2 days", max_files_per_trigger: int | None = None,
                            state_partitions: int | None = None) -> DataFrame:

@@ -239,3 +239,14 @@ def test_ready_made_streams_go_on_in_their_folder(spark, sf, order_parts, scratc
     second = streams.stream_order_status_totals(spark, tables, base_total=5, work=f"{scratch}/work").first()
     whole = streams.stream_order_status_totals(spark, sf).first()
     assert first != second and (second.total_orders, second.pending_orders) == (whole.total_orders + 5, whole.pending_orders)
+
+
+def test_final_windows_are_written_once_across_restarts(spark, sf, order_parts, scratch):
+    src = staged(order_parts, f"{scratch}/src", 3)
+    first = jobs.final_order_activity(spark, src, f"{scratch}/work", state_partitions=2).count()
+    staged(order_parts, src, 6)
+    got = rows_of_spark(jobs.final_order_activity(spark, src, f"{scratch}/work", state_partitions=2))
+    feed = load(spark, sf, "order_changes")
+    last = feed.agg(F.max("_ts") - F.expr("INTERVAL 2 DAYS")).first()[0]
+    assert 0 < first < len(got)
+    assert got == rows_of_spark(_batch_activity(feed).where(F.col("window_end") <= F.lit(last)))
