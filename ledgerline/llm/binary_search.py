@@ -8,24 +8,27 @@ within ``SEGMENTS * r + s`` bits has been met, counting s from 0: a code further
 off in each of them differs in more bits. The search ends as soon as k verified
 codes lie within that distance, so the result is exact.
 
-The codes are dealt into blocks of bounded size and the queries into chunks.
-Each block answers each chunk by itself, and the k best of all blocks remain.
+The codes are dealt into blocks of bounded size, each sent to one task once. The
+queries are copied to every block and pass through it in batches, and the k best
+of all blocks remain.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import stored
 
 SEGMENTS, WIDTH = 4, 16
-# Codes in a block and queries in a chunk, about.
-BLOCK, CHUNK = 1 << 18, 1 << 10
+# Codes in a block, about: a task holds some 60 bytes for each. Below that, a block for each core, but none smaller
+# than the second number.
+BLOCK, LEAST = 1 << 20, 1 << 12
 
 # By radius, all ways to change that many bits of a segment.
 FLIPS = [np.array([sum(1 << b for b in c) for c in combinations(range(WIDTH), r)], np.int64) for r in range(WIDTH + 1)]
@@ -47,7 +50,7 @@ class Tables:
         self.order, self.starts = [], []
         for s in range(SEGMENTS):
             values = self.segment(self.codes, s)
-            self.order.append(np.argsort(values, kind="stable"))
+            self.order.append(np.argsort(values, kind="stable").astype(np.int32))
             self.starts.append(np.concatenate(([0], np.cumsum(np.bincount(values, minlength=1 << WIDTH)))))
         self.met = np.zeros(len(codes), bool)
 
@@ -81,24 +84,35 @@ class Tables:
         return place[near], distance[near]
 
 
-def _search(k: int):
-    def run(codes: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        tables, ids, known, rows = Tables(codes["code"].to_numpy()), codes["id"].to_numpy(), {}, []
-        for query, code in zip(queries["query_id"].to_numpy(), queries["code"].to_numpy(), strict=True):
-            if code not in known:
-                place, distance = tables.nearest(code.view(np.uint64), k + 1)
-                best = np.lexsort((ids[place], distance))[:k + 1]
-                known[code] = ids[place][best], distance[best]
-            others = known[code][0] != query
-            rows.append(pd.DataFrame({"query_id": query, "neighbour_id": known[code][0][others][:k],
-                                      "distance": known[code][1][others][:k]}))
-        return pd.concat(rows) if rows else pd.DataFrame({"query_id": [], "neighbour_id": [], "distance": []}, dtype="int64")
+FOUND = "query_id long, neighbour_id long, distance long"
 
-    return run
 
+def _search(k: int):
+    """Answers the queries of one partition: the codes of its block come first, then the queries, equal ones together."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, tables, ids, last = [], None, None, None
+        for batch in batches:
+            given, codes, asked = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            block.append((given[~asked], codes[~asked]))
+            if not asked.any():
+                continue
+            if tables is None:
+                ids, known = (np.concatenate(parts) for parts in zip(*block, strict=True))
+                tables = Tables(known)
+            block.clear()
+            found = []
+            for query, code in zip(given[asked], codes[asked], strict=True):
+                if last is None or last[0] != code:
+                    place, distance = tables.nearest(code.view(np.uint64), k + 1)
+                    best = np.lexsort((ids[place], distance))[:k + 1]
+                    last = code, ids[place][best], distance[best]
+                others = np.flatnonzero(last[1] != query)[:k]
+                found.append((np.full(len(others), query), last[1][others], last[2][others]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part), pa.int64())
+                                              for part in zip(*found, strict=True)],
+                                             ["query_id", "neighbour_id", "distance"])
 
-def _numbers(n: int) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
+    return run
 
 
 def top_k(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -115,13 +129,12 @@ def top_k(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                    .select("id", "code"), "codes")
     asked = stored(queries.where("query_id is not null and code is not null").select("query_id", "code").distinct(),
                    "queries")
-    blocks, chunks = index.count() // BLOCK + 1, asked.count() // CHUNK + 1
-    dealt = index.select("id", "code", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
-                         F.explode(_numbers(chunks)).alias("chunk"))
-    sought = asked.select("query_id", "code", F.pmod(F.xxhash64("query_id"), F.lit(chunks)).alias("chunk"),
-                          F.explode(_numbers(blocks)).alias("block"))
-    found = dealt.groupBy("block", "chunk").cogroup(sought.groupBy("block", "chunk")).applyInPandas(
-        _search(k), "query_id long, neighbour_id long, distance long")
+    n, cores = index.count(), index.sparkSession.sparkContext.defaultParallelism
+    blocks = max(n // BLOCK, min(n // LEAST, cores - 1)) + 1
+    dealt = index.select("id", "code", F.lit(False).alias("asked"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+    sought = asked.select("query_id", "code", F.lit(True), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    found = dealt.union(sought).repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions(
+        "asked", "code").select("id", "code", "asked").mapInArrow(_search(k), FOUND)
     best = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "neighbour_id", "distance")

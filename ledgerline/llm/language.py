@@ -36,6 +36,9 @@ WIDTHS = (3, 4)
 SLICE = 1 << 20
 # Labelled documents that the model is trained and calibrated on, at most.
 TRAINING_ROWS = 5_000
+# Different subwords that training takes from one text, at most: the most frequent ones. With 8 bytes for each, the
+# sample takes up to 160 MB on the driver, however long its texts are.
+TRAINING_SUBWORDS = 4_000
 UNKNOWN = "und"
 
 # ASCII letters in lower case and all bytes of other characters stay; what else ASCII has is a blank.
@@ -84,18 +87,27 @@ def _softmax(logits: np.ndarray, temperature: float) -> tuple[int, float]:
     return int(p.argmax()), float(p.max() / p.sum())
 
 
+def _frequent(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent subwords of a whole text, and how large a share of them each is."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for buckets in subwords(text):
+        counts += np.bincount(buckets, minlength=BUCKETS)
+    found = np.flatnonzero(counts)
+    if len(found) > TRAINING_SUBWORDS:
+        found = np.sort(found[np.argsort(-counts[found], kind="stable")[:TRAINING_SUBWORDS]])
+    return found.astype(np.int32), (counts[found] / max(counts[found].sum(), 1)).astype(np.float32)
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     """``(lang, buckets, shares)``: which subwords each labelled text has, and how large a share each is."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
-                counts = [np.unique(np.concatenate([np.empty(0, np.uint32), *subwords(t.as_py())]),
-                                    return_counts=True) for t in rows.column(1)]
+                counts = [_frequent(t.as_py()) for t in rows.column(1)]
                 yield pa.RecordBatch.from_arrays([
-                    rows.column(0), pa.array([b.astype(np.int32) for b, _ in counts], pa.list_(pa.int32())),
-                    pa.array([(n / max(n.sum(), 1)).astype(np.float32) for _, n in counts], pa.list_(pa.float32()))],
-                    ["lang", "buckets", "shares"])
+                    rows.column(0), pa.array([b for b, _ in counts], pa.list_(pa.int32())),
+                    pa.array([shares for _, shares in counts], pa.list_(pa.float32()))], ["lang", "buckets", "shares"])
 
     return docs.select("lang", "text").mapInArrow(run, "lang string, buckets array<int>, shares array<float>")
 

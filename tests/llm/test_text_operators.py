@@ -114,7 +114,9 @@ def test_blank_and_equal_texts_are_near_duplicates(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_nearest_codes_equal_brute_force(spark):
+@pytest.mark.parametrize("least", [1 << 12, 60])
+def test_nearest_codes_equal_brute_force(spark, monkeypatch, least):
+    monkeypatch.setattr(binary_search, "LEAST", least)
     rng = random.Random(4)
     codes = [(i, rng.getrandbits(63) if i % 3 else 5) for i in range(200)]
     table = spark.createDataFrame(codes, "id long, code long")
@@ -148,6 +150,16 @@ def test_languages_are_learned_and_texts_without_letters_are_not_guessed(spark):
     assert (found[0][0], found[1][0]) == ("aa", "bb") and found[2] == found[3] == ("und", False)
 
 
+def test_training_takes_a_bounded_part_of_a_long_varied_text():
+    rng = random.Random(3)
+    text = "ever " * 50_000 + "".join(chr(rng.randrange(0x4e00, 0x9f00)) for _ in range(200_000))
+    assert len(np.unique(np.concatenate(list(language.subwords(text))))) > 50_000
+    buckets, shares = language._frequent(text)
+    assert len(buckets) == len(shares) == language.TRAINING_SUBWORDS and abs(shares.sum() - 1) < 1e-3
+    assert set(np.concatenate(list(language.subwords("ever ever")))) <= set(buckets)
+    assert [len(x) for x in language._frequent("")] == [0, 0]
+
+
 def test_one_wrong_label_rejects_no_clean_text():
     rng = random.Random(9)
     held = [(i % 2, np.array([1.0, -1.0]) * (-1) ** i * rng.uniform(4, 8)) for i in range(100)]
