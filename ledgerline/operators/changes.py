@@ -107,6 +107,36 @@ def apply_changes_tracked(target: DataFrame, applied: DataFrame | None, changes:
     return table, marks
 
 
+def with_marks(table: DataFrame) -> DataFrame:
+    """``table`` with the columns ``_seq`` and ``_deleted`` of rows that no change has touched yet."""
+    return table.withColumn("_seq", F.lit(None).cast("bigint")).withColumn("_deleted", F.lit(False))
+
+
+def merge_tracked(stored: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    """Merge the newest change of each key into a table whose rows carry their own marks.
+
+    ``stored`` has ``_seq`` and ``_deleted`` (see :func:`with_marks`), deleted
+    keys included, and ``latest`` comes from :func:`latest_changes`. For each
+    key the higher ``_seq`` wins, at equal ones the delete; a row without a
+    ``_seq`` loses. The result doesn't depend on how a feed was cut or in which
+    order its parts came.
+    """
+    columns = [c for c in stored.columns if c not in ("_seq", "_deleted")]
+    new = latest.select(*columns, "_seq", (F.col("_op") == OP_DELETE).alias("_deleted")).select(stored.columns)
+
+    def ranks(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("_seq").isNotNull()).select(
+            F.col(key).alias("_key"), F.col("_seq").alias("_other_seq"), F.col("_deleted").alias("_other_deleted"))
+
+    same = F.col(key) == F.col("_key")
+    later = F.col("_other_seq") > F.col("_seq")
+    equal = F.col("_other_seq") == F.col("_seq")
+    outdone = F.col("_seq").isNull() | later | (equal & F.col("_other_deleted") & ~F.col("_deleted"))
+    no_news = later | (equal & (F.col("_other_deleted") | ~F.col("_deleted")))
+    return stored.join(ranks(new), same & outdone, "left_anti").unionByName(
+        new.join(ranks(stored), same & no_news, "left_anti"))
+
+
 def state_as_of(changes: DataFrame, key: str | Sequence[str], columns: Sequence[str],
                 t: dt.datetime | Column) -> DataFrame:
     """The table as it stood at ``t``, rebuilt from the feed alone."""

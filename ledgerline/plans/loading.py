@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.timeutil import ntz
 from ledgerline.operators import changes, history, pricing, quality
 from ledgerline.operators.mutations import append_rows
+from ledgerline.operators.ranged import RangedTable
 from ledgerline.plans.defaults import (AS_OF, CURRENT_EXTRACT, EARLIER_EXTRACT, EXTRACT_SINCE,
                                        EXTRACT_UNTIL)
 from ledgerline.sources import schemas
@@ -143,6 +144,19 @@ def apply_order_changes(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def maintain_order_headers(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """Keep the header table in key ranges under ``work`` and apply the order feed to those that it touches.
+
+    The first call starts from the earlier header copy. Later calls with the same
+    ``work`` go on from the table that is there, whichever part of the feed they are given.
+    """
+    table = RangedTable(spark, work or run_folder(spark, "maintained_order_headers"), "sales_order_id")
+    if not table.exists():
+        table.create(load(spark, tables, "order_headers_earlier"))
+    table.apply(load(spark, tables, "order_changes"))
+    return table.read()
+
+
 def apply_buyer_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Bring the customer table up to date from its change feed; writes a new version."""
     result = changes.apply_changes(load(spark, tables, "buyers"),

@@ -31,20 +31,18 @@ ORDER_FEED_REQUIRED: tuple[str, ...] = ()
 FEED_COLUMNS = schemas.column_names(schemas.ORDER_CHANGES)
 
 
-def stream_apply_order_changes(spark: SparkSession, tables: str, work: str | None = None,
-                               state_partitions: int = STATE_PARTITIONS) -> DataFrame:
+def stream_apply_order_changes(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Keep the header table current from the order feed read as a stream."""
     return jobs.apply_feed(spark, table_path(tables, "order_changes"), schemas.ORDER_CHANGES,
                            load(spark, tables, "order_headers_earlier"), "sales_order_id",
-                           work or run_folder(spark, "stream_apply_orders"), state_partitions=state_partitions)
+                           work or run_folder(spark, "stream_apply_orders"))
 
 
-def stream_apply_buyer_changes(spark: SparkSession, tables: str, work: str | None = None,
-                               state_partitions: int = STATE_PARTITIONS) -> DataFrame:
+def stream_apply_buyer_changes(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Keep the customer table current from its feed read as a stream."""
     return jobs.apply_feed(spark, table_path(tables, "buyer_changes"), schemas.BUYER_CHANGES,
                            load(spark, tables, "buyers"), "customer_id",
-                           work or run_folder(spark, "stream_apply_buyers"), state_partitions=state_partitions)
+                           work or run_folder(spark, "stream_apply_buyers"))
 
 
 def stream_order_activity(spark: SparkSession, tables: str, lateness: str = LATENESS, work: str | None = None,

@@ -1,10 +1,8 @@
 """Structured Streaming jobs over change feeds.
 
-* :func:`apply_changes_stream` keeps a table current: a streaming
-  aggregation holds, per key, the change with the highest ``_seq`` seen so
-  far (deletes included) in the checkpointed state store; each micro-batch
-  writes the keys it touched, and the current table is the target with the
-  winning changes applied (:func:`ledgerline.operators.changes.apply_changes`).
+* :func:`applicable_changes` passes the changes that can set or remove a row.
+  The job that keeps a table current writes them out and merges them when the
+  table is read, so the stream itself holds no state.
 * :func:`activity_stream` and :func:`distinct_buyers_stream` count changes
   per event-time window with a watermark, after dropping redelivered copies
   within the watermark.
@@ -32,14 +30,10 @@ from ledgerline.operators.reports import THETA_LG_ENTRIES
 from ledgerline.sources.schemas import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER
 
 
-def apply_changes_stream(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per key, the winning change so far; run in update mode so each batch emits touched keys."""
-    usable = stream.where(F.col("_op").isin(OP_INSERT, OP_UPDATE_AFTER, OP_DELETE)
-                          & F.col(key).isNotNull() & F.col("_seq").isNotNull())
-    image = [c for c in columns if c != key] + ["_op", "_seq", "_ts"]
-    return (usable.groupBy(key)
-            .agg(F.max_by(F.struct(*image), F.struct(F.col("_seq"), op_rank())).alias("_w"))
-            .select(key, *[F.col(f"_w.{c}").alias(c) for c in image]))
+def applicable_changes(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Inserts, after-images and deletes with a key and a ``_seq``; before-images change nothing."""
+    return stream.where(F.col("_op").isin(OP_INSERT, OP_UPDATE_AFTER, OP_DELETE)
+                        & F.col(key).isNotNull() & F.col("_seq").isNotNull()).select(*columns, "_op", "_seq", "_ts")
 
 
 def activity_stream(stream: DataFrame, lateness: str, every: str = "5 minutes") -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from ledgerline.operators.changes import apply_changes
+from ledgerline.operators.changes import apply_changes, latest_changes, merge_tracked
+from ledgerline.operators.ranged import RangedTable
 from ledgerline.sources.schemas import ORDER_CHANGES
-from ledgerline.streaming.feeds import (activity_stream, apply_changes_stream, dedupe_stream,
+from ledgerline.streaming.feeds import (activity_stream, applicable_changes, dedupe_stream,
                                         distinct_buyers_stream, required_violation,
                                         status_totals_stream, stuck_orders_stream)
 from ledgerline.streaming.runner import (CORRUPT_RECORD, BatchTable, drain, feed_stream,
@@ -31,54 +32,54 @@ def _schema_of(df: DataFrame) -> T.StructType:
     return df.schema
 
 
-def _latest_base(spark: SparkSession, work: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted base under ``work`` and the last batch id folded into it."""
+def _folded_through(spark: SparkSession, work: str) -> int:
+    """The last micro-batch that the base under ``work`` includes, or -1."""
     try:
-        marks = spark.read.parquet(f"{work}/base").select("through_batch").distinct().collect()
+        last = spark.read.schema("through_batch bigint").parquet(f"{work}/folded").agg(F.max("through_batch"))
     except AnalysisException:
-        return None, -1
-    if not marks:
-        return None, -1
-    last = max(r[0] for r in marks)
-    return spark.read.parquet(f"{work}/base/through_batch={last}"), last
+        return -1
+    return last.first()[0]
 
 
 def apply_feed(spark: SparkSession, feed_path: str, feed_schema: T.StructType,
                target: DataFrame, key: str, work: str,
-               max_files_per_trigger: int | None = None,
-               state_partitions: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``target`` current from the feed; returns the current table.
 
-    The current table is the newest compacted base (or ``target`` before the
-    first compaction) with the winning changes of later micro-batches
-    applied; :func:`compact_applied_feed` folds those batches into a new base
-    so that reading the table stays proportional to the table, not the feed.
+    The stream has no state: each micro-batch writes its changes to a folder
+    of its own. The current table is the base (or ``target`` before the first
+    compaction) with the changes of later micro-batches merged in by ``_seq``.
+    The base keeps the last ``_seq`` of every changed key, deleted ones too, so
+    a late change never wins. :func:`compact_applied_feed` folds the batches
+    into the base, so that reading stays proportional to the table, not the feed.
     """
-    prefer_rocksdb_state(spark)
-    columns = target.columns
-    stream = feed_stream(spark, feed_path, feed_schema, max_files_per_trigger)
-    latest = apply_changes_stream(stream, key, columns)
-    deltas = BatchTable(f"{work}/changes", _schema_of(latest))
-    drain(latest, f"{work}/checkpoint", deltas.write, output_mode="update",
-          state_partitions=state_partitions)
-    base, through = _latest_base(spark, work)
-    pending = deltas.read(spark).where(F.col("batch_id") > through).drop("batch_id")
-    return apply_changes(base.select(*columns) if base is not None else target, pending, key)
+    usable = applicable_changes(feed_stream(spark, feed_path, feed_schema, max_files_per_trigger), key, target.columns)
+    deltas = BatchTable(f"{work}/changes", _schema_of(usable))
+    drain(usable, f"{work}/checkpoint", deltas.write)
+    pending = deltas.read(spark).where(F.col("batch_id") > _folded_through(spark, work)).drop("batch_id")
+    base = RangedTable(spark, f"{work}/base", key)
+    if not base.exists():
+        return apply_changes(target, pending, key)
+    return merge_tracked(base.rows(), latest_changes(pending, key), key).where(
+        ~F.col("_deleted")).select(*target.columns)
 
 
 def compact_applied_feed(spark: SparkSession, work: str, target: DataFrame, key: str) -> int:
-    """Write the current table as a new base; returns the last batch id it includes."""
-    deltas = spark.read.parquet(f"{work}/changes")
+    """Fold the micro-batches into the base; returns the last batch id it includes.
+
+    Only the key ranges that these batches touch are rewritten. If a run ends
+    before it notes how far it came, the next one folds the same batches again,
+    which changes nothing.
+    """
+    deltas, through = spark.read.parquet(f"{work}/changes"), _folded_through(spark, work)
     last = deltas.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return -1
-    base, through = _latest_base(spark, work)
-    if last <= through:
+    if last is None or last <= through:
         return through
-    start = base.select(*target.columns) if base is not None else target
-    folded = deltas.where((F.col("batch_id") > through) & (F.col("batch_id") <= last)).drop("batch_id")
-    apply_changes(start, folded, key).write.mode("overwrite").parquet(
-        f"{work}/base/through_batch={last}")
+    base = RangedTable(spark, f"{work}/base", key)
+    if not base.exists():
+        base.create(target)
+    base.apply(deltas.where((F.col("batch_id") > through) & (F.col("batch_id") <= last)).drop("batch_id"))
+    spark.createDataFrame([(last,)], "through_batch bigint").coalesce(1).write.mode("append").parquet(f"{work}/folded")
     return last
 
 
