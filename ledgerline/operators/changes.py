@@ -211,6 +211,37 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str, seq: int,
                     ntz(as_of).alias("_ts")))
 
 
+def differing_ranges(old: DataFrame, new: DataFrame, key: str, width: int) -> DataFrame:
+    """``(key_range)``: the ranges of ``width`` key values in which the two snapshots differ.
+
+    Each range is summed up as its number of rows and two sums of row hashes, so
+    the shuffle carries one row for each range and task. Which values are null
+    is hashed as well, since Spark's hash passes over nulls.
+    """
+    def sums(df: DataFrame, name: str) -> DataFrame:
+        cells = [F.col(c) for c in old.columns] + [F.col(c).isNull() for c in old.columns]
+        parts = [F.sum(F.xxhash64(F.lit(salt), *cells).cast("decimal(20,0)")) for salt in (1, 2)]
+        return df.where(F.col(key).isNotNull()).groupBy(key_range(key, width).alias("key_range")).agg(
+            F.struct(F.count(F.lit(1)), *parts).alias(name))
+
+    both = sums(old, "_old").join(sums(new, "_new"), "key_range", "full_outer")
+    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("key_range")
+
+
+def key_range(key: str, width: int) -> Column:
+    """The number of the range of ``width`` values that holds a whole-number key."""
+    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
+
+
+def rows_in_ranges(df: DataFrame, key: str, width: int, ranges: DataFrame) -> DataFrame:
+    """The rows whose key lies in one of ``ranges(key_range)``, found without a shuffle of ``df``.
+
+    The ranges are broadcast: 8 bytes for each ``width`` key values.
+    """
+    return df.withColumn("key_range", key_range(key, width)).join(F.broadcast(ranges), "key_range", "left_semi").drop(
+        "key_range")
+
+
 def extract_incremental(df: DataFrame, since: dt.datetime, until: dt.datetime,
                         cursor: str = "modified_date") -> DataFrame:
     """Rows with since < cursor <= until; the range reaches the scan as pushed filters."""

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.changes import latest_changes, merge_tracked, with_marks
+from ledgerline.operators.changes import key_range, latest_changes, merge_tracked, with_marks
 from ledgerline.sources.sinks import materialized, run_folder
 
 RANGES = "step bigint, key_range bigint, write string"
@@ -45,7 +45,7 @@ class RangedTable:
 
     def _range(self) -> Column:
         """Rows without a key lie in range 0, where no change reaches them."""
-        return F.coalesce(F.floor(F.col(self.key) / F.lit(self.width)).cast("bigint"), F.lit(0).cast("bigint"))
+        return F.coalesce(key_range(self.key, self.width), F.lit(0).cast("bigint"))
 
     def exists(self) -> bool:
         try:

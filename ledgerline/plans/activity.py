@@ -13,6 +13,7 @@ from ledgerline.plans.defaults import AS_OF, SEED, SHIP_CUTOFF
 from ledgerline.sources.sinks import (run_folder, write_receipt,
                                       write_version)
 from ledgerline.sources.tables import load
+from ledgerline.streaming.runner import BatchTable
 
 
 def sample_pending_fraction(spark: SparkSession, tables: str, percent: float = 50,
@@ -133,18 +134,25 @@ def _tables(spark: SparkSession, tables: str, names) -> dict[str, DataFrame]:
 
 
 def generate_orders(spark: SparkSession, tables: str, n: int = 100, seed: int = SEED,
-                    as_of=AS_OF) -> DataFrame:
-    """New orders and lines, appended to new versions of the order tables, with a receipt."""
+                    as_of=AS_OF, folder: str | None = None, run: int = 0) -> DataFrame:
+    """New orders and lines, appended to the order tables, with a receipt; returns the new headers.
+
+    ``folder`` holds what was appended to each table so far, a part for each
+    run, and new keys follow on the largest of earlier runs. Repeating a run
+    makes the same orders again, in place of its own part, and leaves another receipt.
+    """
     t = _tables(spark, tables, ["buyers", "buyer_address_links", "street_addresses", "products",
                                 "order_headers", "order_lines"])
+    out = folder or run_folder(spark, "generate_orders")
+    parts = {name: BatchTable(f"{out}/{name}", t[name].schema, "run") for name in ("order_headers", "order_lines")}
+    for name, part in parts.items():
+        t[name] = t[name].unionByName(part.read(spark).where(F.col("run") < run).drop("run"))
     made = activity.build_orders(spark, n, t["buyers"], t["buyer_address_links"],
                                  t["street_addresses"], t["products"], t["order_headers"],
                                  t["order_lines"], seed, as_of)
-    out = run_folder(spark, "generate_orders")
-    write_version(made.tables["order_headers"], f"{out}/new_order_headers")
-    write_version(made.tables["order_lines"], f"{out}/new_order_lines")
-    headers = spark.read.parquet(f"{out}/new_order_headers")
-    lines = spark.read.parquet(f"{out}/new_order_lines")
+    for name, part in parts.items():
+        part.write(made.tables[name], run)
+    headers = parts["order_headers"].read(spark).where(F.col("run") == run).drop("run")
     write_receipt(spark, f"{out}/receipts", {"OrdersCreated": headers.count()}, as_of)
     return headers
 

@@ -21,9 +21,9 @@ from ledgerline.operators.ranged import RangedTable
 from ledgerline.plans.defaults import (AS_OF, CURRENT_EXTRACT, EARLIER_EXTRACT, EXTRACT_SINCE,
                                        EXTRACT_UNTIL)
 from ledgerline.sources import schemas
-from ledgerline.sources.sinks import (record_mark, append_rows_to, run_folder,
-                                      write_version)
+from ledgerline.sources.sinks import materialized, record_mark, run_folder, write_version
 from ledgerline.sources.tables import load
+from ledgerline.streaming.runner import BatchTable
 
 HEADER_COLUMNS = schemas.column_names(schemas.ORDER_HEADERS)
 BUYER_COLUMNS = schemas.column_names(schemas.BUYERS)
@@ -167,27 +167,37 @@ def apply_buyer_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def diff_order_snapshots(spark: SparkSession, tables: str, seq: int = 1,
-                         as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Feed from the earlier to the current header extract, written for apply jobs."""
-    feed = changes.diff_snapshots(load(spark, tables, "order_headers_earlier"),
-                                  load(spark, tables, "order_headers"), "sales_order_id", seq,
-                                  as_of)
+                         as_of: dt.datetime = AS_OF, width: int = 1 << 16) -> DataFrame:
+    """Feed from the earlier to the current header extract, written for apply jobs.
+
+    Checksums of ``width`` keys each tell where the extracts differ; only the
+    orders of those ranges are joined.
+    """
+    old, new = load(spark, tables, "order_headers_earlier"), load(spark, tables, "order_headers")
     out = run_folder(spark, "order_header_diff")
-    write_version(feed, out)
-    return spark.read.parquet(out)
+    ranges = materialized(changes.differing_ranges(old, new, "sales_order_id", width), f"{out}/ranges")
+    old, new = (changes.rows_in_ranges(side, "sales_order_id", width, ranges) for side in (old, new))
+    write_version(changes.diff_snapshots(old, new, "sales_order_id", seq, as_of), f"{out}/feed")
+    return spark.read.parquet(f"{out}/feed")
 
 
-def append_order_rows(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Append the earlier extract's orders missing from the current one, with insert defaults."""
-    target = load(spark, tables, "order_headers")
+def append_order_rows(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF, folder: str | None = None,
+                      run: int = 0) -> DataFrame:
+    """Append the earlier extract's orders missing from the current one, with insert defaults.
+
+    ``folder`` holds the rows appended to the table so far, a part for each run.
+    Repeating a run writes its own part again, so its rows are there once.
+    """
+    original = load(spark, tables, "order_headers")
+    parts = BatchTable(folder or run_folder(spark, "order_headers_appended"), original.schema, "run")
+    present = original.select("sales_order_id").union(
+        parts.read(spark).where(F.col("run") < run).select("sales_order_id"))
     earlier = load(spark, tables, "order_headers_earlier")
-    rows = (earlier.join(target.select("sales_order_id"), "sales_order_id", "left_anti")
+    rows = (earlier.join(present, "sales_order_id", "left_anti")
             .select("sales_order_id", "order_date", "due_date", "customer_id", "ship_to_address_id",
                     "bill_to_address_id", "account_number", "ship_method"))
-    appended = append_rows(target.limit(0), rows, HEADER_DEFAULTS, as_of)
-    out = run_folder(spark, "order_headers_appended")
-    append_rows_to(appended, out)
-    return target.unionByName(spark.read.parquet(out).select(*target.columns))
+    parts.write(append_rows(original.limit(0), rows, HEADER_DEFAULTS, as_of), run)
+    return original.unionByName(parts.read(spark).drop("run"))
 
 
 def order_audit_trail(spark: SparkSession, tables: str) -> DataFrame:

@@ -76,12 +76,6 @@ def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return path
 
 
-def append_rows_to(df: DataFrame, path: str) -> str:
-    """Add ``df`` as new files in the table folder, leaving existing files as they are."""
-    df.write.mode("append").parquet(path)
-    return path
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
     """Rewrite only the partitions present in ``df``; other partitions stay."""
     (df.write.mode("overwrite")

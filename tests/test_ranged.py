@@ -1,7 +1,8 @@
-"""A table in key ranges: only touched ranges are written, and the result equals a full rewrite."""
+"""Work on key ranges and runs: only what differs is read or written, and the result equals that of the whole job."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of_spark
 from ledgerline.operators import changes
 from ledgerline.operators.ranged import RangedTable
-from ledgerline.plans import loading
+from ledgerline.plans import activity, loading
 from ledgerline.sources.tables import load
 
 FEED = "k bigint, v string, _op string, _seq bigint, _ts timestamp"
@@ -71,3 +72,36 @@ def test_maintained_headers_equal_a_full_rewrite(spark, data_root, scratch, fold
                                                load(spark, tables, "order_changes"), "sales_order_id"))
     for _ in range(2):
         assert rows_of_spark(loading.maintain_order_headers(spark, tables, f"{scratch}/headers")) == want
+
+
+def test_only_differing_ranges_are_compared(spark):
+    old = spark.range(1000).select(F.col("id").alias("k"), F.lit(None).cast("long").alias("a"), F.col("id").alias("b"))
+    # The one value of row 205 moves to the other column; row 999 is gone, and so is a copy of row 1.
+    new = old.where("k < 999").withColumn("a", F.when(F.col("k") == 205, F.col("b"))).withColumn(
+        "b", F.when(F.col("k") != 205, F.col("b")))
+    old = old.union(old.where("k = 1"))
+    ranges = changes.differing_ranges(old, new, "k", 100)
+    assert sorted(r.key_range for r in ranges.collect()) == [0, 2, 9]
+    parts = [changes.rows_in_ranges(side, "k", 100, ranges) for side in (old, new)]
+    assert [part.count() for part in parts] == [301, 299]
+    at = dt.datetime(2025, 1, 1)
+    assert rows_of_spark(changes.diff_snapshots(*parts, "k", 1, at)) == rows_of_spark(
+        changes.diff_snapshots(old, new, "k", 1, at))
+    assert changes.differing_ranges(old, old, "k", 100).count() == 0
+
+
+def test_a_repeated_append_adds_its_rows_once(spark, sf, scratch):
+    once = rows_of_spark(loading.append_order_rows(spark, sf, folder=f"{scratch}/a"))
+    files = files_under(f"{scratch}/a/run=0")
+    assert rows_of_spark(loading.append_order_rows(spark, sf, folder=f"{scratch}/a", run=1)) == once
+    assert files == files_under(f"{scratch}/a/run=0")
+    assert rows_of_spark(loading.append_order_rows(spark, sf, folder=f"{scratch}/a")) == once
+
+
+def test_runs_of_new_orders_follow_each_other(spark, sf, scratch):
+    runs = [{r.sales_order_id: r.sub_total for r in activity.generate_orders(
+        spark, sf, 20, folder=f"{scratch}/new", run=run).collect()} for run in (0, 1, 0)]
+    assert runs[0] == runs[2] and min(runs[1]) == max(runs[0]) + 1 and len(runs[1]) == 20
+    lines = spark.read.parquet(f"{scratch}/new/order_lines")
+    assert lines.select("sales_order_detail_id").distinct().count() == lines.count()
+    assert lines.select("sales_order_id").distinct().count() == 40
