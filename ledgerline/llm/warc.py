@@ -40,7 +40,9 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     """``pages(page_id, url, html)`` with payload, digest and the page that a repeated payload refers to.
 
     Of equal payloads of at least 100 bytes the one with the smallest page_id
-    is the response; the others refer to it. Only repeated digests are joined,
+    is the response; the others refer to it, those without a page_id too. Copies
+    that share the smallest page_id, or have none at all, are all responses, since
+    nothing else could name one of them. Only repeated digests are joined,
     from a written table, so Spark can broadcast a small one and split the
     copies of a page that fill one key of a large one.
     """
@@ -52,7 +54,7 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
         "digest", "first"), "repeated-payloads")
     return hashed.join(repeated, "digest", "left").select(
         "page_id", "url", "payload", "digest", "payload_bytes",
-        F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:

@@ -138,6 +138,15 @@ def test_archives_survive_records_inside_pages(spark):
         assert (got[page].record_type, got[page].refers_to) == (("revisit", 1) if page == 4 else ("response", None))
 
 
+def test_repeated_pages_without_an_id_or_with_the_same_one(spark):
+    pages = [(None, "a" * 100), (3, "a" * 100), (4, "a" * 100), (3, "a" * 100), (None, "b" * 100), (None, "b" * 100),
+             (1, "c" * 99), (2, "c" * 99)]
+    got = warc.archived(spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit("a://b")))
+    assert sorted(((r.page_id or 0, r.record_type, r.refers_to or 0) for r in got.collect())) == [
+        (0, "response", 0), (0, "response", 0), (0, "revisit", 3), (1, "response", 0), (2, "response", 0),
+        (3, "response", 0), (3, "response", 0), (4, "revisit", 3)]
+
+
 def test_languages_are_learned_and_texts_without_letters_are_not_guessed(spark):
     rng = random.Random(6)
     words = {"aa": ["banu", "tiko", "melu"], "bb": ["schra", "wurtz", "pfelk"]}
