@@ -72,12 +72,18 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str | Sequence[str
     Keys without changes keep their target row; the feed always wins for its
     keys. Feed order, batching and replaying the same feed do not matter.
     """
+    return apply_latest(target, latest_changes(changes, key), key)
+
+
+def apply_latest(target: DataFrame, latest: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """:func:`apply_changes` for the result of :func:`latest_changes`.
+
+    ``latest`` is read twice. Where finding it is dear, pass it written out:
+    Spark then also knows whether it is small enough to broadcast.
+    """
     keys = _cols(key)
-    columns = target.columns
-    latest = latest_changes(changes, keys)
     kept = target.join(latest.select(*keys), keys, "left_anti")
-    upserts = latest.where(F.col("_op") != OP_DELETE).select(*columns)
-    return kept.unionByName(upserts)
+    return kept.unionByName(latest.where(F.col("_op") != OP_DELETE).select(*target.columns))
 
 
 def apply_changes_tracked(target: DataFrame, applied: DataFrame | None, changes: DataFrame,

@@ -135,13 +135,16 @@ def merge_order_increment(spark: SparkSession, tables: str,
     return spark.read.parquet(f"{out}/table")
 
 
+def _applied(target: DataFrame, feed: DataFrame, key: str, out: str) -> DataFrame:
+    """``target`` with the feed applied, written to ``out``; the feed is read once."""
+    latest = materialized(changes.latest_changes(feed, key), f"{out}/newest_changes")
+    return target.sparkSession.read.parquet(write_version(changes.apply_latest(target, latest, key), f"{out}/table"))
+
+
 def apply_order_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the order feed into the earlier header copy; writes a new version."""
-    result = changes.apply_changes(load(spark, tables, "order_headers_earlier"),
-                                   load(spark, tables, "order_changes"), "sales_order_id")
-    out = run_folder(spark, "order_headers_applied")
-    write_version(result, out)
-    return spark.read.parquet(out)
+    return _applied(load(spark, tables, "order_headers_earlier"), load(spark, tables, "order_changes"),
+                    "sales_order_id", run_folder(spark, "order_headers_applied"))
 
 
 def maintain_order_headers(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -159,11 +162,8 @@ def maintain_order_headers(spark: SparkSession, tables: str, work: str | None =
 
 def apply_buyer_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Bring the customer table up to date from its change feed; writes a new version."""
-    result = changes.apply_changes(load(spark, tables, "buyers"),
-                                   load(spark, tables, "buyer_changes"), "customer_id")
-    out = run_folder(spark, "buyers_applied")
-    write_version(result, out)
-    return spark.read.parquet(out)
+    return _applied(load(spark, tables, "buyers"), load(spark, tables, "buyer_changes"), "customer_id",
+                    run_folder(spark, "buyers_applied"))
 
 
 def diff_order_snapshots(spark: SparkSession, tables: str, seq: int = 1,
@@ -287,14 +287,17 @@ def cycle_receipts(spark: SparkSession, tables: str) -> DataFrame:
                                   load(spark, tables, "buyer_changes"))
 
 
+def _rejected(checked: DataFrame, out: str) -> DataFrame:
+    """Write accepted and rejected rows in one pass, to ``accepted=true`` and ``accepted=false``; returns the latter."""
+    parted = checked.withColumn("accepted", F.col("reject_reason").isNull())
+    write_version(parted, out, ["accepted"])
+    return checked.sparkSession.read.schema(parted.schema).parquet(out).where(~F.col("accepted")).drop("accepted")
+
+
 def quarantine_bad_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected feed rows with reasons; accepted rows go onward unchanged."""
     checked = changes.classify_changes(load(spark, tables, "order_changes"), "sales_order_id")
-    out = run_folder(spark, "order_changes_checked")
-    write_version(checked.where(F.col("reject_reason").isNull()).drop("reject_reason"),
-                  f"{out}/accepted")
-    write_version(checked.where(F.col("reject_reason").isNotNull()), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    return _rejected(checked, run_folder(spark, "order_changes_checked"))
 
 
 def reconcile_feed_with_snapshot(spark: SparkSession, tables: str,
@@ -310,11 +313,7 @@ def validate_order_lines(spark: SparkSession, tables: str) -> DataFrame:
     checked = quality.validate_order_lines(load(spark, tables, "order_lines"),
                                            load(spark, tables, "order_headers"),
                                            load(spark, tables, "products"))
-    out = run_folder(spark, "order_lines_checked")
-    write_version(checked.where(F.col("reject_reason").isNull()).drop("reject_reason"),
-                  f"{out}/accepted")
-    write_version(checked.where(F.col("reject_reason").isNotNull()), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    return _rejected(checked, run_folder(spark, "order_lines_checked"))
 
 
 def check_integrity(spark: SparkSession, tables: str) -> DataFrame:
