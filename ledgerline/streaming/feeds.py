@@ -8,22 +8,19 @@
   within the watermark.
 * :func:`status_totals_stream` maintains running signed totals.
 * :func:`dedupe_stream` passes each distinct change once.
-* :func:`stuck_orders_stream` emits orders that nothing settled in time, as
-  soon as the watermark proves it.
+* :func:`follow_orders` keeps when each order was placed and settled, from
+  which the job in :mod:`ledgerline.streaming.jobs` finds those that are stuck.
 * :func:`required_violation` names the first missing required value, which
   the landing job in :mod:`ledgerline.streaming.jobs` uses to quarantine rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.operators.changes import op_rank, sign
 from ledgerline.operators.reports import THETA_LG_ENTRIES
@@ -105,50 +102,27 @@ def dedupe_stream(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     return complete.unionByName(partial)
 
 
-def stuck_orders_stream(stream: DataFrame, wait: dt.timedelta, lateness: str) -> DataFrame:
-    """Orders that are still pending ``wait`` after they were placed, each once.
+FOLLOWED_ORDERS = T.StructType([T.StructField(c, T.LongType()) for c in (
+    "sales_order_id", "seq", "placed_us", "customer_id", "settled_us")])
+
+
+def follow_orders(known: DataFrame, changes: DataFrame) -> DataFrame:
+    """When each order was placed and first settled: ``known`` (:data:`FOLLOWED_ORDERS`) with ``changes`` taken in.
 
     An order is placed by its insert (the one with the lowest ``_seq``) and settled by a delete or by an update to
-    another status than pending. The state keeps one small row per order: when it was placed and first
-    settled. A timer ends it when the watermark passes the alert time. By then every settling row that
-    may still count has been read, and later copies of the order's rows are dropped as late. An id that
-    returns after that is a new order.
+    another status than pending. Copies of a row change nothing.
     """
-    wait_us = wait // dt.timedelta(microseconds=1)
     placing = F.col("_op") == OP_INSERT
     settling = (F.col("_op") == OP_DELETE) | ((F.col("_op") == OP_UPDATE_AFTER) & (F.col("status") != 1))
-    rows = (stream.withWatermark("_ts", lateness)
-            .where(F.col("sales_order_id").isNotNull() & F.col("_ts").isNotNull() & (placing | settling))
-            .select("sales_order_id", "_ts", F.unix_micros("_ts").alias("at"),
-                    F.when(placing, F.coalesce("_seq", F.lit((1 << 63) - 1))).alias("seq"), "customer_id"))
-
-    def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seq, placed, customer, settled = state.get if state.exists else (None, None, None, None)
-        watermark = state.getCurrentWatermarkMs()
-        if not state.hasTimedOut:
-            for part in parts:
-                for at, new_seq, buyer in part[["at", "seq", "customer_id"]].itertuples(index=False, name=None):
-                    if pd.isna(new_seq):
-                        settled = int(at) if settled is None else min(settled, int(at))
-                    elif seq is None or (int(new_seq), int(at)) < (seq, placed):
-                        seq, placed, customer = int(new_seq), int(at), None if pd.isna(buyer) else int(buyer)
-        alert = (settled if placed is None else placed) + wait_us
-        if alert // 1000 >= watermark:
-            state.update((seq, placed, customer, settled))
-            # A timer must lie after the watermark.
-            state.setTimeoutTimestamp(max(alert // 1000, watermark + 1))
-            return
-        if state.exists:
-            state.remove()
-        if placed is not None and (settled is None or settled > alert):
-            yield pd.DataFrame({"sales_order_id": [key[0]], "customer_id": pd.array([customer], "Int64"),
-                                "placed_us": [placed], "alert_us": [alert]})
-
-    found = rows.groupBy("sales_order_id").applyInPandasWithState(
-        follow, "sales_order_id long, customer_id long, placed_us long, alert_us long",
-        "seq long, placed long, customer long, settled long", "append", GroupStateTimeout.EventTimeTimeout)
-    return found.select("sales_order_id", "customer_id", F.timestamp_micros("placed_us").alias("placed_at"),
-                        F.timestamp_micros("alert_us").alias("alert_at"))
+    at = F.unix_micros("_ts")
+    new = changes.where(F.col("sales_order_id").isNotNull() & at.isNotNull() & (placing | settling)).select(
+        "sales_order_id", F.when(placing, F.coalesce("_seq", F.lit((1 << 63) - 1))).alias("seq"),
+        F.when(placing, at).alias("placed_us"), F.when(placing, F.col("customer_id")).alias("customer_id"),
+        F.when(settling, at).alias("settled_us"))
+    placed = F.when(F.col("placed_us").isNotNull(), F.struct("seq", "placed_us", "customer_id"))
+    return (known.unionByName(new).groupBy("sales_order_id")
+            .agg(F.min(placed).alias("first"), F.min("settled_us").alias("settled_us"))
+            .select("sales_order_id", "first.*", "settled_us"))
 
 
 def required_violation(schema: T.StructType, required: Sequence[str]) -> F.Column:

@@ -21,12 +21,17 @@ from pyspark.sql.utils import AnalysisException
 from ledgerline.operators.changes import apply_changes, latest_changes, merge_tracked
 from ledgerline.operators.ranged import RangedTable
 from ledgerline.sources.schemas import ORDER_CHANGES
-from ledgerline.streaming.feeds import (activity_stream, applicable_changes, dedupe_stream,
-                                        distinct_buyers_stream, required_violation,
-                                        status_totals_stream, stuck_orders_stream)
+from ledgerline.streaming.feeds import (FOLLOWED_ORDERS, activity_stream, applicable_changes, dedupe_stream,
+                                        distinct_buyers_stream, follow_orders, required_violation,
+                                        status_totals_stream)
 from ledgerline.streaming.runner import (CORRUPT_RECORD, BatchTable, drain, feed_stream,
                                          prefer_rocksdb_state, text_feed_stream)
 
+STUCK_ORDERS = T.StructType([T.StructField("sales_order_id", T.LongType()), T.StructField("customer_id", T.LongType()),
+                             T.StructField("placed_at", T.TimestampType()), T.StructField("alert_at", T.TimestampType())])
+# Microseconds before any time that a feed can hold.
+BEFORE_ALL = -(1 << 62)
+
 
 def _schema_of(df: DataFrame) -> T.StructType:
     return df.schema
@@ -175,12 +180,40 @@ def dedupe_feed(spark: SparkSession, feed_path: str, work: str,
 def stuck_orders(spark: SparkSession, feed_path: str, work: str, wait: dt.timedelta = dt.timedelta(days=1),
                  lateness: str = "2 days", max_files_per_trigger: int | None = None,
                  state_partitions: int | None = None) -> DataFrame:
-    """All alerts raised so far for orders that stayed pending for ``wait``."""
-    prefer_rocksdb_state(spark)
-    alerts = stuck_orders_stream(feed_stream(spark, feed_path, ORDER_CHANGES, max_files_per_trigger), wait, lateness)
-    out = BatchTable(f"{work}/alerts", _schema_of(alerts))
-    drain(alerts, f"{work}/checkpoint", out.write, output_mode="append", state_partitions=state_partitions)
-    return out.read(spark).drop("batch_id")
+    """All alerts raised so far for orders that stayed pending for ``wait``, each once.
+
+    An alert is certain when the feed has come ``lateness`` further than its time: by then every settling row that
+    may still count has been read. Each micro-batch writes the alerts that became certain, the orders that are
+    still undecided and how far the feed has come; the next one goes on from there. Rows that are later than
+    ``lateness`` are dropped, so copies of a decided order's rows raise nothing. An id that returns after that is
+    a new order.
+    """
+    feed = feed_stream(spark, feed_path, ORDER_CHANGES, max_files_per_trigger).select(
+        "sales_order_id", "customer_id", "status", "_op", "_seq", "_ts")
+    undecided = BatchTable(f"{work}/undecided", FOLLOWED_ORDERS)
+    reached = BatchTable(f"{work}/reached", T.StructType([T.StructField("at_us", T.LongType())]))
+    alerts = BatchTable(f"{work}/alerts", STUCK_ORDERS)
+    late_us = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL '{lateness}'"))
+    alert_us = F.coalesce("placed_us", "settled_us") + wait // dt.timedelta(microseconds=1)
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = reached.read_batch(session, batch_id - 1).first()[0] if batch_id else BEFORE_ALL
+        newest = batch.agg(F.max(F.unix_micros("_ts"))).first()[0]
+        now = before if newest is None else max(before, newest)
+        orders = follow_orders(undecided.read_batch(session, batch_id - 1),
+                               batch.where(F.unix_micros("_ts") >= before - late_us)).persist()
+        certain = alert_us + late_us < now
+        undecided.write(orders.where(~certain), batch_id)
+        stuck = F.col("placed_us").isNotNull() & (F.col("settled_us").isNull() | (F.col("settled_us") > alert_us))
+        alerts.write(orders.where(certain & stuck).select(
+            "sales_order_id", "customer_id", F.timestamp_micros("placed_us").alias("placed_at"),
+            F.timestamp_micros(alert_us).alias("alert_at")), batch_id)
+        reached.write(session.range(1).coalesce(1).select(F.lit(now).alias("at_us")), batch_id)
+        orders.unpersist()
+
+    drain(feed, f"{work}/checkpoint", follow, state_partitions=state_partitions)
+    return alerts.read(spark).drop("batch_id")
 
 
 def land_feed(spark: SparkSession, feed_path: str, work: str, schema: T.StructType,

@@ -14,7 +14,7 @@ from ledgerline.operators import changes
 from ledgerline.plans import streams
 from ledgerline.sources import schemas
 from ledgerline.sources.tables import load, table_path
-from ledgerline.streaming import jobs
+from ledgerline.streaming import jobs, runner
 
 KEY = "sales_order_id"
 
@@ -231,6 +231,30 @@ def test_stuck_orders_wait_for_late_settling_rows_and_alert_once(spark, scratch)
     assert deliver(4, (1, "update_after", 9, 5, 74), (2, "insert", 1, 1, 0), (8, "insert", 1, 1, 150)) == [1, 3, 6, 7]
 
 
+def test_stuck_orders_are_the_same_in_any_batches(spark, sf, order_parts, scratch):
+    src = staged(order_parts, f"{scratch}/src", 3)
+    first = jobs.stuck_orders(spark, src, f"{scratch}/work", max_files_per_trigger=1, state_partitions=2).count()
+    staged(order_parts, src, 6)
+    got = rows_of_spark(jobs.stuck_orders(spark, src, f"{scratch}/work", max_files_per_trigger=2, state_partitions=2))
+    assert 0 < first < len(got)
+    assert got == rows_of_spark(streams.stream_stuck_orders(spark, sf))
+
+
+def test_stuck_orders_call_no_python_for_each_order(spark, sf, scratch, monkeypatch):
+    plans = []
+
+    def noted(stream, checkpoint, on_batch, **options):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        runner.drain(stream, checkpoint, on_batch, **options)
+
+    write = runner.BatchTable.write
+    monkeypatch.setattr(jobs, "drain", noted)
+    monkeypatch.setattr(runner.BatchTable, "write", lambda table, df, batch_id: (
+        plans.append(df._jdf.queryExecution().analyzed().toString()), write(table, df, batch_id)))
+    jobs.stuck_orders(spark, table_path(sf, "order_changes"), f"{scratch}/work", state_partitions=2)
+    assert len(plans) > 1 and not [p for p in plans if "Pandas" in p or "Python" in p or "Arrow" in p]
+
+
 def test_ready_made_streams_go_on_in_their_folder(spark, sf, order_parts, scratch):
     tables = f"{scratch}/tables"
     staged(order_parts, f"{tables}/order_changes.parquet", 3)
