@@ -94,6 +94,20 @@ def _added_up(hashes: list[np.ndarray], bits: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
 
+def _candidates(words: Words, salts: np.ndarray, filters: list[BitFilter], bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, the fingerprints of all runs and the first words of those that may be frequent.
+
+    Such a run passes its filter, and so do all runs inside it. Its own filter alone would let more
+    infrequent runs pass the more texts there are, since there are then more runs and the filter is fuller.
+    """
+    passed = None
+    for n, known in enumerate(filters, 1):
+        prints = _fingerprints(words, salts, n, bits)
+        has = known.has(prints)
+        passed = has if passed is None else has & passed[:-1] & passed[1:]
+        yield n, prints, _runs(words, n, passed, n)
+
+
 def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, bits: int = BITS) -> DataFrame:
     """``(lang, phrase, size, a)`` for all phrases of ``docs(lang, text)`` that occur ``least`` times in their language.
 
@@ -111,9 +125,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, b
         for words, salts, langs in _parts(batches):
             for row, n in enumerate(np.bincount(words.row).tolist()):
                 held[langs[row], "", 0] += n
-            for n, known in enumerate(filters[:longest], 1):
-                prints = _fingerprints(words, salts, n, bits)
-                first = _runs(words, n, known.has(prints), n)
+            for n, prints, first in _candidates(words, salts, filters[:longest], bits):
                 # The second hash is independent of the first: it starts from the words' hashes mixed anew.
                 second = run_hashes(mixed(words.hash + np.uint64(1)), n)[first] ^ salts[words.row[first]]
                 order = np.lexsort((second, prints[first]))

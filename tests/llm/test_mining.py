@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import collocations, decontamination, hard_negatives
@@ -55,6 +56,23 @@ def test_phrases_equal_brute_force(spark, bits):
     assert sorted(map(tuple, got)) == best_phrases(docs, 50, 12)
 
 
+def test_phrases_around_infrequent_words_are_no_candidates():
+    class Filter:
+        def __init__(self, held=None):
+            self.held = held
+
+        def has(self, hashes):
+            return np.ones(len(hashes), bool) if self.held is None else np.isin(hashes, self.held)
+
+    salts = np.zeros(2, np.uint64)
+    [words] = collocations.words_in(pa.array(["a b rare a b a, b", "a"]), collocations.KINDS)
+    known = collocations._fingerprints(words, salts, 1, 40)[:2]
+    # The filters of longer runs are so full that every run passes.
+    found = {n: words.phrases(first, n) for n, _, first in collocations._candidates(
+        words, salts, [Filter(known), Filter(), Filter(), Filter(), Filter()], 40)}
+    assert found == {1: ["a", "b", "a", "b", "a", "b", "a"], 2: ["a b", "a b", "b a"], 3: ["a b a"], 4: [], 5: []}
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
