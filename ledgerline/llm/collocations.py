@@ -1,20 +1,17 @@
 """Phrase collocation mining with Rabin-Karp fingerprints.
 
-Prefix polynomials hash every run of up to :data:`LONGEST` words. A shuffle adds
-up how often each fingerprint occurs, first for words, then for pairs, then for
-longer runs. A run can only be frequent if the runs inside it are, so most long
-ones never leave their task. Frequent fingerprints are kept in filters of fixed
-size.
-
-What passes is only a candidate, since two phrases can share a fingerprint. A
-last pass keeps, with each candidate's fingerprint, a pointer to where it first
-occurs, tells phrases that share one apart by a second hash, reads the words
-there, and adds up the phrases themselves. Infrequent phrases are never written out.
+Prefix polynomials hash every word and every run of up to :data:`LONGEST` words.
+A first pass over the texts counts the words. Each frequent word then gets a
+number, by which tasks know it from its fingerprint of 64 bits.
+
+The passes for pairs and for longer runs count the words' numbers, so different
+phrases never share a count. A run can only be frequent if the runs inside it are,
+so most long ones never leave their task: the fingerprints of frequent pairs are
+kept in a filter of fixed size. Only frequent phrases are spelled out, once each, by a join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +24,9 @@ from ledgerline.llm.common import stored
 from ledgerline.llm.grams import BREAK, GAP, WORD, BitFilter, Words, mixed, run_hashes, words_in
 
 LONGEST, LEAST, BEST = 5, 100, 2000
-# Fingerprints, and phrases, that a task adds up before it passes them on.
-HELD, PHRASES = 1 << 22, 1 << 19
-# Bits of a fingerprint that are counted: more than the filters tell apart, and fewer to shuffle than 64.
+# Runs that a task adds up before it passes them on.
+HELD = 1 << 22
+# Bits of a pair's fingerprint that count: more than the filter tells apart.
 BITS = 40
 UNKNOWN = "und"
 KINDS = np.full(256, WORD, np.uint8)
@@ -37,11 +34,23 @@ KINDS[[0x20, 0x09]] = GAP
 KINDS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = BREAK
 
 
+class Vocabulary:
+    """Numbers from 1 on for words of all languages, known by their whole fingerprints; 8 bytes a word."""
+
+    def __init__(self, prints: np.ndarray):
+        self.prints = np.append(np.uint64(0), np.unique(prints))
+
+    def numbers(self, prints: np.ndarray) -> np.ndarray:
+        """The number of each word, 0 if it has none."""
+        at = np.searchsorted(self.prints, prints, "right") - 1
+        return np.where(self.prints[at] == prints, at, 0).astype(np.uint64)
+
+
 def _fingerprints(words: Words, salts: np.ndarray, n: int, bits: int) -> np.ndarray:
     """The fingerprint of each run of n words by its first; only the upper ``bits`` bits count."""
-    hashes = run_hashes(words.hash, n)
+    hashes = mixed(words.hash ^ salts[words.row])
     unused = np.uint64(64 - bits)
-    return mixed(hashes ^ salts[words.row[:len(hashes)]]) >> unused << unused
+    return (hashes if n == 1 else run_hashes(hashes, n)) >> unused << unused
 
 
 def _runs(words: Words, n: int, passed: np.ndarray | None = None, size: int = 1) -> np.ndarray:
@@ -64,90 +73,134 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarra
             yield words, salts, langs
 
 
-def _frequent(docs: DataFrame, lengths: tuple[int, ...], inner: BitFilter | None, least: int, bits: int) -> BitFilter:
-    """A filter of the fingerprints of ``lengths`` words that occur ``least`` times.
+def _added_up(held: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each column of the arrays in ``held`` occurs: ``(k0, k1, ..., a)``."""
+    keys = np.concatenate(held, axis=1)
+    keys = keys[:, np.lexsort(keys[::-1])]
+    new = np.ones(keys.shape[1], bool)
+    new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    first = np.flatnonzero(new)
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(k[first].view(np.int64)) for k in keys), pa.array(np.diff(np.append(first, len(new))))],
+        [*(f"k{i}" for i in range(len(keys))), "a"])
 
-    Only runs whose inner runs, of one word less than the shortest length, pass ``inner`` are counted.
+
+def _candidates(words: Words, salts: np.ndarray, filters: list[BitFilter | None], bits: int,
+                frequent: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray | None, np.ndarray]]:
+    """For each length, the fingerprints of all runs and the first words of those that may be frequent.
+
+    Such a run passes its filter, if there is one, and so do all runs inside it; ``frequent`` says which words may
+    be in it. Its own filter alone would let more infrequent runs pass the more texts there are, since there are
+    then more runs and the filter is fuller.
     """
-    size = lengths[0] - 1
+    passed = frequent
+    for n, known in enumerate(filters, 1):
+        if n > 1:
+            passed = passed[:-1] & passed[1:]
+        prints = None if known is None else _fingerprints(words, salts, n, bits)
+        if known is not None:
+            has = known.has(prints)
+            passed = has if passed is None else has & passed
+        yield n, prints, _runs(words, n, passed, n)
+
+
+def _word_counts(docs: DataFrame, least: int) -> DataFrame:
+    """``(lang, phrase, size, a)`` for all words that occur ``least`` times; size 0 has the number of all words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, salts, langs in _parts(batches):
+            _, first, counts = np.unique(_fingerprints(words, salts, 1, 64), return_index=True, return_counts=True)
+            texts, lengths = np.unique(words.row, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(langs, pa.string()).take(pa.array(np.concatenate([words.row[first], texts]))),
+                 pa.array(words.phrases(first, 1) + [""] * len(texts), pa.string()),
+                 pa.array(np.concatenate([counts, lengths]))], ["lang", "phrase", "a"])
+
+    counts = docs.mapInArrow(run, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return counts.where((F.col("a") >= least) | (F.col("phrase") == "")).select(
+        "lang", "phrase", (F.col("phrase") != "").cast("int").alias("size"), "a")
+
+
+def _run_counts(docs: DataFrame, lengths: range, vocabulary: Vocabulary, pairs: BitFilter | None, least: int, bits: int) -> DataFrame:
+    """``(k0, k1, ..., a)`` for all runs of ``lengths`` words that occur ``least`` times; each k has two words' numbers."""
+    filters = [None, pairs, *[None] * (lengths[-1] - 2)]
+    width = (lengths[-1] + 1) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for words, salts, _ in _parts(batches):
-            passed = None if inner is None else inner.has(_fingerprints(words, salts, size, bits))
-            for n in lengths:
-                held.append(_fingerprints(words, salts, n, bits)[_runs(words, n, passed, size)])
-                count += len(held[-1])
+            numbers = vocabulary.numbers(_fingerprints(words, salts, 1, 64))
+            for n, _, first in _candidates(words, salts, filters, bits, numbers > 0):
+                if n in lengths:
+                    found = np.zeros((2 * width, len(first)), np.uint64)
+                    for j in range(n):
+                        found[j] = numbers[first + j]
+                    held.append(found[::2] << np.uint64(32) | found[1::2])
+                    count += len(first)
             if count >= HELD:
-                yield _added_up(held, bits)
+                yield _added_up(held)
                 held, count = [], 0
         if held:
-            yield _added_up(held, bits)
+            yield _added_up(held)
 
-    counts = docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return BitFilter(counts.where(F.col("n") >= least).select(
-        F.call_function("shiftleft", "hash", F.lit(64 - bits)).alias("hash")))
+    names = [f"k{i}" for i in range(width)]
+    counts = docs.mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "a"]))
+    return counts.groupBy(*names).agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 
-def _added_up(hashes: list[np.ndarray], bits: int) -> pa.RecordBatch:
-    values, counts = np.unique(np.concatenate(hashes) >> np.uint64(64 - bits), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["hash", "n"])
+def _pair_filter(pairs: DataFrame, vocabulary: Vocabulary, bits: int) -> BitFilter:
+    """A filter of the fingerprints of ``pairs(k0)``, of which the upper ``bits`` bits count."""
+    unused = np.uint64(64 - bits)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # In memory, the second word's number comes first.
+            numbers = batch.column(0).to_numpy().astype("<i8").view("<u4").reshape(-1, 2)[:, ::-1]
+            hashes = run_hashes(vocabulary.prints[numbers.ravel()], 2)[::2] >> unused << unused
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
 
-def _candidates(words: Words, salts: np.ndarray, filters: list[BitFilter], bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, the fingerprints of all runs and the first words of those that may be frequent.
+    return BitFilter(pairs.select("k0").mapInArrow(run, "hash long"))
 
-    Such a run passes its filter, and so do all runs inside it. Its own filter alone would let more
-    infrequent runs pass the more texts there are, since there are then more runs and the filter is fuller.
-    """
-    passed = None
-    for n, known in enumerate(filters, 1):
-        prints = _fingerprints(words, salts, n, bits)
-        has = known.has(prints)
-        passed = has if passed is None else has & passed[:-1] & passed[1:]
-        yield n, prints, _runs(words, n, passed, n)
+
+def _spelled(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """``(lang, phrase, size, a)`` for ``runs(k0, k1, ..., a)``, with the numbers in ``words(lang, phrase, number)``."""
+    keys = [F.col(name) for name in runs.columns if name != "a"]
+    numbers = F.filter(F.flatten(F.array(*[F.array(F.shiftright(k, 32), k.bitwiseAND(0xFFFFFFFF)) for k in keys])), lambda x: x > 0)
+    return runs.select("a", numbers.alias("run")).select("a", "run", F.posexplode("run").alias("at", "number")).join(
+        words, "number").groupBy("run", "a").agg(
+            F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "phrase")))["phrase"].alias("words")).select(
+        "lang", F.array_join("words", " ").alias("phrase"), F.size("run").alias("size"), "a")
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, bits: int = BITS) -> DataFrame:
     """``(lang, phrase, size, a)`` for all phrases of ``docs(lang, text)`` that occur ``least`` times in their language.
 
-    ``size`` counts a phrase's words. A row of size 0 has the number of all words of a language.
+    ``size`` counts a phrase's words. A row of size 0 has the number of all words of a language. With fewer
+    ``bits`` of a pair's fingerprint, more infrequent runs are counted before they are left out.
     """
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    words = _frequent(docs, (1,), None, least, bits)
-    pairs = _frequent(docs, (2,), words, least, bits)
-    filters = [words, pairs]
-    if longest > 2:
-        filters += [_frequent(docs, tuple(range(3, longest + 1)), pairs, least, bits)] * (longest - 2)
+    counts = stored(_word_counts(docs, least), "word-counts")
+    frequent = counts.where("size = 1").select("lang", "phrase")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[tuple[str, str, int]] = Counter()
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, salts, _ in _parts(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(_fingerprints(words, salts, 1, 64).view(np.int64))], ["hash"])
+
+    vocabulary = Vocabulary(frequent.mapInArrow(prints, "hash long").toArrow().column(0).to_numpy().view(np.uint64))
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, salts, langs in _parts(batches):
-            for row, n in enumerate(np.bincount(words.row).tolist()):
-                held[langs[row], "", 0] += n
-            for n, prints, first in _candidates(words, salts, filters[:longest], bits):
-                # The second hash is independent of the first: it starts from the words' hashes mixed anew.
-                second = run_hashes(mixed(words.hash + np.uint64(1)), n)[first] ^ salts[words.row[first]]
-                order = np.lexsort((second, prints[first]))
-                new = np.ones(len(order), bool)
-                new[1:] = (np.diff(prints[first][order]) != 0) | (np.diff(second[order]) != 0)
-                pointers, counts = first[order][new], np.diff(np.append(np.flatnonzero(new), len(order)))
-                for row, phrase, count in zip(words.row[pointers].tolist(), words.phrases(pointers, n), counts.tolist(),
-                                              strict=True):
-                    held[langs[row], phrase, n] += count
-            if len(held) >= PHRASES:
-                yield _rows(held)
-                held.clear()
-        yield _rows(held)
-
-    found = docs.mapInArrow(run, "lang string, phrase string, size int, a long")
-    return found.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where((F.col("a") >= least) | (F.col("size") == 0))
-
-
-def _rows(held: Counter[tuple[str, str, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([
-        pa.array([k[0] for k in held], pa.string()), pa.array([k[1] for k in held], pa.string()),
-        pa.array([k[2] for k in held], pa.int32()), pa.array(held.values(), pa.int64())], ["lang", "phrase", "size", "a"])
+            numbers = vocabulary.numbers(_fingerprints(words, salts, 1, 64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([langs[row] for row in words.row.tolist()], pa.string()),
+                 pa.array(words.phrases(np.arange(len(numbers)), 1), pa.string()), pa.array(numbers)], ["lang", "phrase", "number"])
+
+    names = frequent.mapInArrow(numbered, "lang string, phrase string, number long")
+    pairs = stored(_run_counts(docs, range(2, 3), vocabulary, None, least, bits), "frequent-pairs")
+    counts = counts.unionByName(_spelled(pairs, names))
+    if longest > 2:
+        longer = _run_counts(docs, range(3, longest + 1), vocabulary, _pair_filter(pairs, vocabulary, bits), least, bits)
+        counts = counts.unionByName(_spelled(longer, names))
+    return counts
 
 
 def collocations(docs: DataFrame, best: int = BEST, least: int = LEAST, longest: int = LONGEST, bits: int = BITS) -> DataFrame:

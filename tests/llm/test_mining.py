@@ -73,6 +73,23 @@ def test_phrases_around_infrequent_words_are_no_candidates():
     assert found == {1: ["a", "b", "a", "b", "a", "b", "a"], 2: ["a b", "a b", "b a"], 3: ["a b a"], 4: [], 5: []}
 
 
+def test_tasks_pass_on_no_spelled_out_phrases(spark, monkeypatch):
+    kind, passed_on = type(spark.range(0)), []
+    through = kind.mapInArrow
+
+    def watched(self, run, schema, *args, **more):
+        passed_on.append(through(self, run, schema, *args, **more))
+        return passed_on[-1]
+
+    monkeypatch.setattr(kind, "mapInArrow", watched)
+    docs = spark.createDataFrame([("en", "a b c d e f")] * 40, "lang string, text string").repartition(8)
+    counts = collocations.phrase_counts(docs, 40)
+    assert {(r.phrase, r.a) for r in counts.where("size > 3").collect()} == {
+        (p, 40) for p in ["a b c d", "b c d e", "c d e f", "a b c d e", "b c d e f"]}
+    # However many tasks there are, a phrase is spelled out once, after its occurrences are added up.
+    assert not [r for df in passed_on if "phrase" in df.columns for r in df.where("phrase like '% %'").collect()]
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
