@@ -7,12 +7,15 @@ number, by which tasks know it from its fingerprint of 64 bits.
 The passes for pairs and for longer runs count the words' numbers, so different
 phrases never share a count. A run can only be frequent if the runs inside it are,
 so most long ones never leave their task: the fingerprints of frequent pairs are
-kept in a filter of fixed size. Only frequent phrases are spelled out, once each, by a join.
+kept in a filter of fixed size. Of the runs that begin with the same word of a text only
+the longest leaves it, since the others are its beginnings: runs with the same first three
+words meet in one place, where their beginnings are counted too. Only frequent phrases
+are spelled out, once each, by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +46,7 @@ class Vocabulary:
     def numbers(self, prints: np.ndarray) -> np.ndarray:
         """The number of each word, 0 if it has none."""
         at = np.searchsorted(self.prints, prints, "right") - 1
-        return np.where(self.prints[at] == prints, at, 0).astype(np.uint64)
+        return np.where(self.prints[at] == prints, at, 0)
 
 
 def _fingerprints(words: Words, salts: np.ndarray, n: int, bits: int) -> np.ndarray:
@@ -81,7 +84,7 @@ def _added_up(held: list[np.ndarray]) -> pa.RecordBatch:
     new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
     first = np.flatnonzero(new)
     return pa.RecordBatch.from_arrays(
-        [*(pa.array(k[first].view(np.int64)) for k in keys), pa.array(np.diff(np.append(first, len(new))))],
+        [*(pa.array(k[first]) for k in keys), pa.array(np.diff(np.append(first, len(new))))],
         [*(f"k{i}" for i in range(len(keys))), "a"])
 
 
@@ -120,31 +123,60 @@ def _word_counts(docs: DataFrame, least: int) -> DataFrame:
         "lang", "phrase", (F.col("phrase") != "").cast("int").alias("size"), "a")
 
 
-def _run_counts(docs: DataFrame, lengths: range, vocabulary: Vocabulary, pairs: BitFilter | None, least: int, bits: int) -> DataFrame:
-    """``(k0, k1, ..., a)`` for all runs of ``lengths`` words that occur ``least`` times; each k has two words' numbers."""
-    filters = [None, pairs, *[None] * (lengths[-1] - 2)]
-    width = (lengths[-1] + 1) // 2
-
+def _added_up_by_task(docs: DataFrame, vocabulary: Vocabulary, schema: str,
+                      keys: Callable[[Words, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """``(k0, k1, ..., a)``: how often each column of ``keys(words, salts, numbers)`` occurs, as counted by each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for words, salts, _ in _parts(batches):
-            numbers = vocabulary.numbers(_fingerprints(words, salts, 1, 64))
-            for n, _, first in _candidates(words, salts, filters, bits, numbers > 0):
-                if n in lengths:
-                    found = np.zeros((2 * width, len(first)), np.uint64)
-                    for j in range(n):
-                        found[j] = numbers[first + j]
-                    held.append(found[::2] << np.uint64(32) | found[1::2])
-                    count += len(first)
+            held.append(keys(words, salts, vocabulary.numbers(_fingerprints(words, salts, 1, 64))))
+            count += held[-1].shape[1]
             if count >= HELD:
                 yield _added_up(held)
                 held, count = [], 0
-        if held:
+        if count:
             yield _added_up(held)
 
-    names = [f"k{i}" for i in range(width)]
-    counts = docs.mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "a"]))
-    return counts.groupBy(*names).agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+    return docs.mapInArrow(run, schema)
+
+
+def _pair_counts(docs: DataFrame, vocabulary: Vocabulary, least: int) -> DataFrame:
+    """``(k0, a)`` for all pairs of words that occur ``least`` times; k0 has both words' numbers."""
+    def pairs(words: Words, salts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        first = _runs(words, 2, numbers > 0)
+        return (numbers[first] << 32 | numbers[first + 1])[None]
+
+    return _added_up_by_task(docs, vocabulary, "k0 long, a long", pairs).groupBy("k0").agg(
+        F.sum("a").alias("a")).where(F.col("a") >= least)
+
+
+def _longer_counts(docs: DataFrame, longest: int, vocabulary: Vocabulary, pairs: BitFilter, least: int, bits: int) -> DataFrame:
+    """``(run, a)`` for all runs of 3 to ``longest`` words that occur ``least`` times; ``run`` has the words' numbers."""
+    filters = [None, pairs, *[None] * (longest - 2)]
+
+    def runs(words: Words, salts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        size = np.zeros(len(numbers), np.int32)
+        for n, _, first in _candidates(words, salts, filters, bits, numbers > 0):
+            size[first] = n
+        first = np.flatnonzero(size > 2)
+        found = np.zeros((longest, len(first)), np.int32)
+        for j in range(longest):
+            has = size[first] > j
+            found[j, has] = numbers[first[has] + j]
+        return found
+
+    keys = [f"k{i}" for i in range(longest)]
+    counts = _added_up_by_task(docs, vocabulary, ", ".join([*(f"{k} int" for k in keys), "a long"]), runs)
+    found = []
+    for n in range(3, longest + 1):
+        # All windows have the same order, so the runs are dealt out and sorted once. Most go after the first window.
+        alike = Window.partitionBy(*keys[:n]).orderBy(*keys[n:], "a")
+        whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        counts = counts.withColumn(f"a{n}", F.sum("a").over(whole)).withColumn(f"at{n}", F.row_number().over(alike)).where(
+            F.col("a3") >= least)
+        found.append(F.when((F.col(f"at{n}") == 1) & (F.col(f"a{n}") >= least) & (F.col(keys[n - 1]) > 0),
+                            F.struct(F.array(*keys[:n]).alias("run"), F.col(f"a{n}").alias("a"))))
+    return counts.select(F.explode(F.array_compact(F.array(*found))).alias("found")).select("found.*")
 
 
 def _pair_filter(pairs: DataFrame, vocabulary: Vocabulary, bits: int) -> BitFilter:
@@ -162,10 +194,8 @@ def _pair_filter(pairs: DataFrame, vocabulary: Vocabulary, bits: int) -> BitFilt
 
 
 def _spelled(runs: DataFrame, words: DataFrame) -> DataFrame:
-    """``(lang, phrase, size, a)`` for ``runs(k0, k1, ..., a)``, with the numbers in ``words(lang, phrase, number)``."""
-    keys = [F.col(name) for name in runs.columns if name != "a"]
-    numbers = F.filter(F.flatten(F.array(*[F.array(F.shiftright(k, 32), k.bitwiseAND(0xFFFFFFFF)) for k in keys])), lambda x: x > 0)
-    return runs.select("a", numbers.alias("run")).select("a", "run", F.posexplode("run").alias("at", "number")).join(
+    """``(lang, phrase, size, a)`` for ``runs(run, a)``, with the numbers in ``words(lang, phrase, number)``."""
+    return runs.select("a", "run", F.posexplode("run").alias("at", "number")).join(
         words, "number").groupBy("run", "a").agg(
             F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "phrase")))["phrase"].alias("words")).select(
         "lang", F.array_join("words", " ").alias("phrase"), F.size("run").alias("size"), "a")
@@ -189,16 +219,17 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, b
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, salts, langs in _parts(batches):
-            numbers = vocabulary.numbers(_fingerprints(words, salts, 1, 64)).view(np.int64)
+            numbers = vocabulary.numbers(_fingerprints(words, salts, 1, 64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([langs[row] for row in words.row.tolist()], pa.string()),
                  pa.array(words.phrases(np.arange(len(numbers)), 1), pa.string()), pa.array(numbers)], ["lang", "phrase", "number"])
 
     names = frequent.mapInArrow(numbered, "lang string, phrase string, number long")
-    pairs = stored(_run_counts(docs, range(2, 3), vocabulary, None, least, bits), "frequent-pairs")
-    counts = counts.unionByName(_spelled(pairs, names))
+    pairs = stored(_pair_counts(docs, vocabulary, least), "frequent-pairs")
+    both = F.array(F.shiftright("k0", 32), F.col("k0").bitwiseAND(0xFFFFFFFF))
+    counts = counts.unionByName(_spelled(pairs.select(both.alias("run"), "a"), names))
     if longest > 2:
-        longer = _run_counts(docs, range(3, longest + 1), vocabulary, _pair_filter(pairs, vocabulary, bits), least, bits)
+        longer = _longer_counts(docs, longest, vocabulary, _pair_filter(pairs, vocabulary, bits), least, bits)
         counts = counts.unionByName(_spelled(longer, names))
     return counts
 

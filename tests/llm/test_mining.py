@@ -90,6 +90,24 @@ def test_tasks_pass_on_no_spelled_out_phrases(spark, monkeypatch):
     assert not [r for df in passed_on if "phrase" in df.columns for r in df.where("phrase like '% %'").collect()]
 
 
+def test_tasks_pass_on_one_run_for_each_first_word(spark, monkeypatch):
+    kind, passed_on = type(spark.range(0)), []
+    through = kind.mapInArrow
+
+    def watched(self, run, schema, *args, **more):
+        passed_on.append(through(self, run, schema, *args, **more))
+        return passed_on[-1]
+
+    monkeypatch.setattr(kind, "mapInArrow", watched)
+    docs = spark.createDataFrame([("en", "a b c d e f g")] * 40 + [("en", "a b c d x")] * 2, "lang string, text string").coalesce(1)
+    counts = collocations.phrase_counts(docs, 40)
+    assert {(r.phrase, r.a) for r in counts.where("size > 2").collect()} == {
+        ("a b c", 42), ("b c d", 42), ("c d e", 40), ("d e f", 40), ("e f g", 40), ("a b c d", 42), ("b c d e", 40),
+        ("c d e f", 40), ("d e f g", 40), ("a b c d e", 40), ("b c d e f", 40), ("c d e f g", 40)}
+    # The last pass over the texts: five words of the first text begin a run of 3 words or more, two of the second.
+    assert passed_on[-1].count() == 7
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
